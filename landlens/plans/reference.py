@@ -1,0 +1,104 @@
+"""Jobs over reference tables: addresses, points of interest, geocoding, publishing."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from landlens.functions.text import extract_bracketed, extract_numbers, remove_brackets
+from landlens.operators import geocode as G
+from landlens.operators import names as N
+from landlens.operators.quality import length_filter, text_case_audit
+from landlens.plans.locations import sale_zone_lookup
+from landlens.plans.sales import sale_records_load
+from landlens.session import fresh_path
+from landlens.sinks.publish import gated_publish, non_empty_without_null_key, parquet_writer
+from landlens.sources.tables import read_table
+
+# Schema of the address file as it is stored in CSV form.
+ADDRESS_CSV_SCHEMA = ("address_dwid BIGINT, address_text STRING, postal_code STRING, zone STRING, "
+                      "region STRING, latitude DOUBLE, longitude DOUBLE")
+CSV_WRITE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
+                     "ignoreTrailingWhiteSpace": "false"}
+
+
+def read_address_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Address CSV (with header) read with its declared schema; id renamed to ``poi_b``."""
+    df = spark.read.schema(ADDRESS_CSV_SCHEMA).option("header", "true").option("mode", "FAILFAST").csv(path)
+    return df.select(F.col("address_dwid").alias("poi_b"), "zone", "region", "latitude", "longitude")
+
+
+def address_csv_scan(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Write the address table as CSV with a header, then scan it back for pair joins."""
+    out = out or fresh_path(spark, "address_csv")
+    read_table(spark, data_dir, "address_point").write.options(**CSV_WRITE_OPTIONS).csv(out)
+    return read_address_csv(spark, out)
+
+
+def address_case_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    df = read_table(spark, data_dir, "address_point")
+    return text_case_audit(df, "address_dwid", ["zone", "region", "address_text"], "lower")
+
+
+def poi_long_names(spark: SparkSession, data_dir: str, length: int = 25) -> DataFrame:
+    return length_filter(read_table(spark, data_dir, "poi_point"), "poi_id", "poi_name", length)
+
+
+def poi_bracketed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "poi_point").select("poi_id", extract_bracketed("poi_name").alias("groups"))
+
+
+def poi_without_brackets(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "poi_point").select(
+        "poi_id", remove_brackets("poi_name").alias("no_brackets"),
+        remove_brackets("poi_name", remove_content=True).alias("no_groups"))
+
+
+def station_codes(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.station_line_codes(read_table(spark, data_dir, "poi_point"))
+
+
+def station_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return N.station_line_counts(station_codes(spark, data_dir))
+
+
+def address_closest_name(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Most similar known address text for each requested address (score >= 0.7)."""
+    requests = read_table(spark, data_dir, "geocode_request", ["address"])
+    known = read_table(spark, data_dir, "address_point", ["address_text"])
+    return N.closest_name(requests, known, "address", "address_text")
+
+
+def request_address_numbers(spark: SparkSession, data_dir: str, keep: str = "1-3") -> DataFrame:
+    return read_table(spark, data_dir, "geocode_request").select(
+        "request_id", extract_numbers("address", keep=keep).alias("numbers"))
+
+
+def geocode_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return G.geocode_lookup(read_table(spark, data_dir, "geocode_request"),
+                            read_table(spark, data_dir, "gazetteer_hit"))
+
+
+def geocode_batch(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Geocode every request and write the geocoded table."""
+    result = G.geocode_batch(read_table(spark, data_dir, "geocode_request"),
+                             read_table(spark, data_dir, "gazetteer_hit"))
+    out = out or fresh_path(spark, "geocoded")
+    result.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
+def reference_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the reference tables behind fixed gates and return the manifest."""
+    root = root or fresh_path(spark, "published")
+    frames = [read_table(spark, data_dir, t) for t in ("address_point", "poi_point", "geocode_request")]
+    return gated_publish(spark, frames, ["address_ref", "poi_ref", "geocode_req"], [True, False, True],
+                         parquet_writer(root))
+
+
+def sale_records_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish prepared sale records and their zone table where each passes its gate."""
+    root = root or fresh_path(spark, "published")
+    frames = [sale_records_load(spark, data_dir), sale_zone_lookup(spark, data_dir)]
+    return gated_publish(spark, frames, ["gls_sale", "gls_sale_zone"],
+                         [non_empty_without_null_key, non_empty_without_null_key], parquet_writer(root))
