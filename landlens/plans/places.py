@@ -1,4 +1,4 @@
-"""Jobs over reference tables: addresses, points of interest, geocoding, publishing."""
+"""Jobs over the address, point-of-interest and geocoding tables, and publishing."""
 
 from __future__ import annotations
 
@@ -88,8 +88,8 @@ def geocode_batch(spark: SparkSession, data_dir: str, out: str | None = None) ->
     return spark.read.parquet(out)
 
 
-def reference_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish the reference tables behind fixed gates and return the manifest."""
+def lookup_tables_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Publish the address, point-of-interest and request tables behind fixed gates; return the manifest."""
     root = root or fresh_path(spark, "published")
     frames = [read_table(spark, data_dir, t) for t in ("address_point", "poi_point", "geocode_request")]
     return gated_publish(spark, frames, ["address_ref", "poi_ref", "geocode_req"], [True, False, True],

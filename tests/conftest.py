@@ -9,6 +9,7 @@ import tempfile
 
 import duckdb
 import numpy as np
+import pandas as pd
 import pytest
 
 from landlens.session import build_session
@@ -48,12 +49,8 @@ def _norm(v):
         return None
     if v is None:
         return None
-    try:
-        import pandas as pd
-        if v is pd.NaT:
-            return None
-    except ImportError:
-        pass
+    if v is pd.NaT or v is pd.NA:
+        return None
     return v
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from landlens.plans import locations, reference, sales, tenders
+from landlens.plans import locations, places, sales, tenders
 from landlens.plans.checks import check_sql
 
 from conftest import SF, assert_same_rows
@@ -29,11 +29,11 @@ CASES = [
     (sales.project_type_group, "project_type_groups"),
     (sales.balance_metrics, "balanced_metrics"),
     (sales.sale_text_length_profile, "sale_text_lengths"),
-    (reference.poi_long_names, "poi_long_names"),
-    (reference.address_case_audit, "address_lower_case_starts"),
-    (reference.geocode_lookup, "request_best_location"),
-    (reference.address_closest_name, "request_closest_address"),
-    (reference.station_codes, "station_codes"),
+    (places.poi_long_names, "poi_long_names"),
+    (places.address_case_audit, "address_lower_case_starts"),
+    (places.geocode_lookup, "request_best_location"),
+    (places.address_closest_name, "request_closest_address"),
+    (places.station_codes, "station_codes"),
     (tenders.page_scan, "pages_after_first"),
     (tenders.row_split_score, "row_blank_share"),
     (tenders.split_rows_merged, "split_rows_appended"),
@@ -50,5 +50,5 @@ def test_job_matches_brute_force(spark, duck, job, sql_name):
 
 
 def test_geocode_batch_matches(spark, duck, tmp_dir):
-    got = reference.geocode_batch(spark, SF, out=tmp_dir + "/geo")
+    got = places.geocode_batch(spark, SF, out=tmp_dir + "/geo")
     assert_same_rows(got, duck.sql(check_sql("request_geocodes")).df()[got.columns])
