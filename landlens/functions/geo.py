@@ -6,16 +6,25 @@ Two formulations are provided:
   straight-line chord into an arc on a sphere of the mean radius. Below 20 km it agrees
   with the ellipsoidal geodesic to well under a millimetre, compiles into whole-stage
   code and is what the radius joins use.
-* ``geodesic_distance`` runs Vincenty's inverse formula (1975) with a fixed iteration
-  budget inside a Spark higher-order ``aggregate``; it is exact at any range except for
-  nearly antipodal points, where the iteration may not converge.
+* ``geodesic_distance`` runs Vincenty's inverse formula (1975), vectorised with NumPy
+  over Arrow batches; it is exact at any range except for nearly antipodal points,
+  where the iteration may not converge.
 """
 
 from __future__ import annotations
 
+import sys
 
+import numpy as np
+import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+# The vectorised function below is sent to the workers together with this module's code,
+# so workers need NumPy and pandas but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # WGS-84 ellipsoid: semi-major axis (m), flattening, derived semi-minor axis and
 # first eccentricity squared; mean Earth radius (m) for the arc from a chord.
@@ -75,62 +84,65 @@ def chord_distance(x1, y1, z1, x2, y2, z2) -> Column:
     return chord_to_arc(F.sqrt(dx * dx + dy * dy + dz * dz))
 
 
-def _let(value: Column, body) -> Column:
-    """Evaluate ``value`` once and pass it to ``body`` (a one-element array binding)."""
-    return F.get(F.transform(F.array(value), body), 0)
-
+def vincenty_inverse(lat1: np.ndarray, lon1: np.ndarray, lat2: np.ndarray, lon2: np.ndarray,
+                     tolerance: float = 1e-12, max_iterations: int = 200) -> np.ndarray:
+    """Metres between points on the WGS-84 ellipsoid by Vincenty's inverse formula (1975).
 
-def geodesic_distance(lat1, lon1, lat2, lon2, iterations: int = 30) -> Column:
+    Vectorised over arrays of degrees. Pairs that do not converge (nearly antipodal
+    points) give NaN.
+    """
+    f, a, b = WGS84_F, WGS84_A, WGS84_B
+    big_l = np.radians(lon2 - lon1)
+    u1 = np.arctan((1 - f) * np.tan(np.radians(lat1)))
+    u2 = np.arctan((1 - f) * np.tan(np.radians(lat2)))
+    su1, cu1, su2, cu2 = np.sin(u1), np.cos(u1), np.sin(u2), np.cos(u2)
+    lam = big_l.copy()
+    converged = np.zeros(lam.shape, dtype=bool)
+    with np.errstate(invalid="ignore", divide="ignore"):
+        for _ in range(max_iterations):
+            sin_lam, cos_lam = np.sin(lam), np.cos(lam)
+            sin_sigma = np.hypot(cu2 * sin_lam, cu1 * su2 - su1 * cu2 * cos_lam)
+            cos_sigma = su1 * su2 + cu1 * cu2 * cos_lam
+            sigma = np.arctan2(sin_sigma, cos_sigma)
+            sin_alpha = np.where(sin_sigma == 0, 0.0, cu1 * cu2 * sin_lam / sin_sigma)
+            cos2_alpha = 1 - sin_alpha * sin_alpha
+            cos_2sm = np.where(cos2_alpha == 0, 0.0, cos_sigma - 2 * su1 * su2 / cos2_alpha)
+            c = f / 16 * cos2_alpha * (4 + f * (4 - 3 * cos2_alpha))
+            previous = lam
+            lam = big_l + (1 - c) * f * sin_alpha * (
+                sigma + c * sin_sigma * (cos_2sm + c * cos_sigma * (-1 + 2 * cos_2sm * cos_2sm)))
+            converged = np.abs(lam - previous) <= tolerance
+            if converged.all():
+                break
+        u_sq = cos2_alpha * (a * a - b * b) / (b * b)
+        big_a = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
+        big_b = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
+        d_sigma = big_b * sin_sigma * (cos_2sm + big_b / 4 * (
+            cos_sigma * (-1 + 2 * cos_2sm * cos_2sm)
+            - big_b / 6 * cos_2sm * (-3 + 4 * sin_sigma * sin_sigma) * (-3 + 4 * cos_2sm * cos_2sm)))
+        dist = b * big_a * (sigma - d_sigma)
+    dist = np.where(sin_sigma == 0, 0.0, dist)
+    return np.where(converged, dist, np.nan)
+
+
+@F.pandas_udf(T.DoubleType())
+def _vincenty_udf(lat1: pd.Series, lon1: pd.Series, lat2: pd.Series, lon2: pd.Series) -> pd.Series:
+    out = vincenty_inverse(lat1.to_numpy(dtype=float), lon1.to_numpy(dtype=float),
+                           lat2.to_numpy(dtype=float), lon2.to_numpy(dtype=float))
+    return pd.Series(out).where(~np.isnan(out), None)
+
+
+def geodesic_distance(lat1, lon1, lat2, lon2) -> Column:
     """Metres between two points on the WGS-84 ellipsoid (Vincenty's inverse formula).
 
-    NULL when either point is invalid (see ``valid_point``). Coincident points give 0.
+    NULL when either point is invalid (see ``valid_point``) or, for nearly antipodal
+    points, when the iteration does not converge. Coincident points give 0. Runs as an
+    Arrow-batched vectorised function; radius joins up to 20 km use ``chord_distance``.
     """
     lat1, lon1, lat2, lon2 = _col(lat1), _col(lon1), _col(lat2), _col(lon2)
-    f = WGS84_F
-    u1 = F.atan((1 - f) * F.tan(F.radians(lat1)))
-    u2 = F.atan((1 - f) * F.tan(F.radians(lat2)))
-    big_l = F.radians(lon2 - lon1)
-    s_u1, c_u1, s_u2, c_u2 = F.sin(u1), F.cos(u1), F.sin(u2), F.cos(u2)
-
-    def step(lam):
-        # Quantities of one Vincenty iteration for longitude difference ``lam``.
-        def with_sigma(sig):
-            sin_sigma, cos_sigma = sig["s"], sig["c"]
-            sin_alpha = F.coalesce(F.try_divide(c_u1 * c_u2 * F.sin(lam), sin_sigma), F.lit(0.0))
-            cos2_alpha = 1 - sin_alpha * sin_alpha
-            cos_2sm = F.coalesce(F.try_divide(2 * s_u1 * s_u2, cos2_alpha).__neg__() + cos_sigma,
-                                 F.lit(0.0))
-            sigma = F.atan2(sin_sigma, cos_sigma)
-            big_c = f / 16 * cos2_alpha * (4 + f * (4 - 3 * cos2_alpha))
-            new_lam = big_l + (1 - big_c) * f * sin_alpha * (
-                sigma + big_c * sin_sigma * (cos_2sm + big_c * cos_sigma * (-1 + 2 * cos_2sm * cos_2sm)))
-            return F.struct(new_lam.alias("lam"), sin_sigma.alias("sin_sigma"),
-                            cos_sigma.alias("cos_sigma"), sigma.alias("sigma"),
-                            cos2_alpha.alias("cos2_alpha"), cos_2sm.alias("cos_2sm"))
-
-        sin_sigma = F.sqrt(F.pow(c_u2 * F.sin(lam), 2)
-                           + F.pow(c_u1 * s_u2 - s_u1 * c_u2 * F.cos(lam), 2))
-        cos_sigma = s_u1 * s_u2 + c_u1 * c_u2 * F.cos(lam)
-        return _let(F.struct(sin_sigma.alias("s"), cos_sigma.alias("c")), with_sigma)
-
-    init = step(big_l)
-
-    # A fixed budget: once converged, further steps reproduce the same state.
-    final = F.aggregate(F.sequence(F.lit(1), F.lit(iterations)), init,
-                        lambda acc, _i: step(acc["lam"]))
-
-    def finish(st):
-        u_sq = st["cos2_alpha"] * (WGS84_A ** 2 - WGS84_B ** 2) / (WGS84_B ** 2)
-        a_k = 1 + u_sq / 16384 * (4096 + u_sq * (-768 + u_sq * (320 - 175 * u_sq)))
-        b_k = u_sq / 1024 * (256 + u_sq * (-128 + u_sq * (74 - 47 * u_sq)))
-        c2 = st["cos_2sm"]
-        d_sigma = b_k * st["sin_sigma"] * (c2 + b_k / 4 * (
-            st["cos_sigma"] * (-1 + 2 * c2 * c2)
-            - b_k / 6 * c2 * (-3 + 4 * st["sin_sigma"] * st["sin_sigma"]) * (-3 + 4 * c2 * c2)))
-        return F.when(st["sin_sigma"] == 0, F.lit(0.0)).otherwise(WGS84_B * a_k * (st["sigma"] - d_sigma))
-
-    dist = _let(final, finish)
-    return F.when(valid_point(lat1, lon1) & valid_point(lat2, lon2), dist)
+    ok = valid_point(lat1, lon1) & valid_point(lat2, lon2)
+    return F.when(ok, _vincenty_udf(lat1.cast("double"), lon1.cast("double"),
+                                    lat2.cast("double"), lon2.cast("double")))
 
 
 def distance_m(lat1, lon1, lat2, lon2) -> Column:
@@ -139,4 +151,4 @@ def distance_m(lat1, lon1, lat2, lon2) -> Column:
 
 
 __all__ = ["valid_point", "in_box", "ecef", "chord_distance", "chord_to_arc",
-           "geodesic_distance", "distance_m", "CHORD_MAX_M", "MEAN_RADIUS"]
+           "geodesic_distance", "vincenty_inverse", "distance_m", "CHORD_MAX_M", "MEAN_RADIUS"]
