@@ -17,6 +17,13 @@ from landlens.functions.text import double_text, hash_id, slug_id
 SALE_ORDER = ("ingested_at", "source_file", "land_parcel_name")
 
 
+def version_ranking(cols: Sequence[str], key: str = "row_id", order: Sequence[str] = SALE_ORDER) -> Column:
+    """Ordering of the versions of one record: ``order`` first, then every other column
+    except the key, so that only identical rows tie (NULLs lowest)."""
+    rest = [c for c in cols if c not in order and c != key]
+    return F.struct(*[F.col(c) for c in list(order) + rest])
+
+
 def latest_versions(rows: DataFrame, key: str = "row_id", order: Sequence[str] = SALE_ORDER,
                     versions_col: str | None = "versions") -> DataFrame:
     """One row per ``key``: the version greatest by ``order`` (NULLs lowest).
@@ -28,9 +35,7 @@ def latest_versions(rows: DataFrame, key: str = "row_id", order: Sequence[str] =
     then combined map-side.
     """
     cols = rows.columns
-    rest = [c for c in cols if c not in order and c != key]
-    ranking = F.struct(*[F.col(c) for c in list(order) + rest])
-    aggs = [F.max_by(F.struct(*[F.col(c) for c in cols]), ranking).alias("w")]
+    aggs = [F.max_by(F.struct(*[F.col(c) for c in cols]), version_ranking(cols, key, order)).alias("w")]
     if versions_col:
         aggs.append(F.count(F.lit(1)).alias(versions_col))
     out = rows.dropDuplicates().groupBy(key).agg(*aggs)

@@ -92,7 +92,9 @@ def tender_tables_ingest(spark: SparkSession, data_dir: str, out: str | None = N
     repaired = TB.merge_split_rows(_rows(spark, data_dir), 0.7, drop=True)
     combined = TB.combine_tables(repaired, keep_source=True)
     out = out or fresh_path(spark, "tender_tables")
-    combined.write.mode("overwrite").partitionBy("doc_id").parquet(out)
+    # Rebalancing on the document gives each document's folder few files, while adaptive
+    # execution still splits a document too large for one task.
+    combined.hint("rebalance", "doc_id").write.mode("overwrite").partitionBy("doc_id").parquet(out)
     return spark.read.parquet(out).select(
         F.col("doc_id").cast("bigint"), "row_no", "cells", "source_page_no", "source_table_no", "source_row_no")
 

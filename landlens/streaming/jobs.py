@@ -1,4 +1,12 @@
-"""Structured Streaming jobs that upsert keyed tables from arriving input files."""
+"""Structured Streaming jobs that keep keyed tables current as input files arrive.
+
+The latest version of each key is held in Spark's checkpointed state store by a
+streaming aggregation (update mode), so a micro-batch costs in proportion to its own
+rows, not to the size of the table. Each batch's changed keys are prepared and stored
+as that batch's change set (``ChangeLog``); a batch replayed after a failure rewrites
+the same change set from the same state, so nothing is lost or counted twice. No
+watermark is set: late rows are never discarded.
+"""
 
 from __future__ import annotations
 
@@ -6,9 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from landlens.operators.records import SALE_ORDER, latest_versions, preprocess_sales
+from landlens.operators.records import SALE_ORDER, preprocess_sales, version_ranking
 from landlens.operators.tender import tender_summary
-from landlens.streaming.store import SnapshotTable
+from landlens.streaming.store import ChangeLog
 
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType,
@@ -27,56 +35,48 @@ def stream_source(spark: SparkSession, path: str, schema: T.StructType,
 
 
 def _run(stream: DataFrame, handler, checkpoint: str) -> None:
-    query = (stream.writeStream.foreachBatch(handler)
+    query = (stream.writeStream.outputMode("update").foreachBatch(handler)
              .option("checkpointLocation", checkpoint)
              .trigger(availableNow=True).start())
     query.awaitTermination()
 
 
 def sale_records_upsert(spark: SparkSession, source: DataFrame, root: str, schema: T.StructType,
-                        checkpoint: str) -> SnapshotTable:
-    """Keep ``root/records`` equal to the prepared latest version of each sale record.
+                        checkpoint: str) -> ChangeLog:
+    """Keep the prepared latest version of each sale record under ``root/records``.
 
-    ``root/latest`` holds the raw winning version per ``row_id``; each batch merges into
-    it with the same ordering as ``latest_versions``, so a late, older version changes
-    nothing and arrival order does not matter. Records are re-derived from the merged
-    versions, one row per ``row_id``.
+    The state store holds the winning raw version per ``row_id``, ranked as in
+    ``latest_versions``: a late, older version changes nothing and arrival order does
+    not matter. Each batch prepares only the records whose winner it touched.
     """
-    latest = SnapshotTable(spark, f"{root}/latest")
-    records = SnapshotTable(spark, f"{root}/records")
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        prev = latest.read(before=epoch)
-        rows = batch if prev is None else prev.unionByName(batch)
-        merged = latest_versions(rows, "row_id", SALE_ORDER, versions_col=None)
-        latest.write(merged, epoch)
-        current = latest.read(before=epoch + 1)
-        records.write(preprocess_sales(current, schema, cast=True), epoch)
-
-    _run(source, handle, checkpoint)
+    cols = source.columns
+    latest = (source.groupBy("row_id")
+                    .agg(F.max_by(F.struct(*[F.col(c) for c in cols]), version_ranking(cols, "row_id", SALE_ORDER))
+                         .alias("w"))
+                    .select(*[F.col(f"w.{c}").alias(c) for c in cols]))
+    records = ChangeLog(spark, f"{root}/records", "row_id")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        records.write(preprocess_sales(batch, schema, cast=True), batch_id)
+
+    _run(latest, handle, checkpoint)
     return records
 
 
-def tender_summary_upsert(spark: SparkSession, source: DataFrame, root: str, checkpoint: str) -> SnapshotTable:
-    """Keep ``root/summary`` equal to the header summary of each document's page 1.
+def tender_summary_upsert(spark: SparkSession, source: DataFrame, root: str, checkpoint: str) -> ChangeLog:
+    """Keep the header summary of each document's page 1 under ``root/summary``.
 
-    ``root/state`` holds, per document, the page-1 row with the latest extraction time
-    (then the greatest text); a document seen only through other pages has an empty
-    state and is summarised from ''.
+    The state store holds, per document, the page-1 row with the latest extraction time
+    (then the greatest text); a document seen only through other pages is summarised
+    from ''. Each batch re-summarises only the documents it touched.
     """
-    state = SnapshotTable(spark, f"{root}/state")
-    summary = SnapshotTable(spark, f"{root}/summary")
-
-    def handle(batch: DataFrame, epoch: int) -> None:
-        contrib = batch.select("doc_id", F.when(F.col("page_no") == 1, F.struct(
-            F.col("extracted_at").alias("t"), F.col("text").alias("x"))).alias("best"))
-        prev = state.read(before=epoch)
-        rows = contrib if prev is None else prev.unionByName(contrib)
-        merged = rows.groupBy("doc_id").agg(F.max("best").alias("best"))
-        state.write(merged, epoch)
-        current = state.read(before=epoch + 1)
-        pages = current.select("doc_id", F.coalesce(F.col("best.x"), F.lit("")).alias("text"))
-        summary.write(tender_summary(pages, keys=("doc_id",)), epoch)
-
-    _run(source, handle, checkpoint)
+    page_one = F.when(F.col("page_no") == 1, F.struct(F.col("extracted_at").alias("t"), F.col("text").alias("x")))
+    state = source.groupBy("doc_id").agg(F.max(page_one).alias("best"))
+    summary = ChangeLog(spark, f"{root}/summary", "doc_id")
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        pages = batch.select("doc_id", F.coalesce(F.col("best.x"), F.lit("")).alias("text"))
+        summary.write(tender_summary(pages, keys=("doc_id",)), batch_id)
+
+    _run(state, handle, checkpoint)
     return summary

@@ -1,14 +1,15 @@
-"""A keyed table kept as a series of committed snapshots.
+"""Stored forms of keyed tables that jobs keep current.
 
-Every micro-batch writes a complete new snapshot under ``root/epoch=<id>`` and marks it
-committed with Spark's ``_SUCCESS`` file. A batch only ever reads the newest committed
-snapshot older than itself, so replaying a batch after a failure rewrites the same
-snapshot from the same inputs: no row is lost or counted twice.
+``SnapshotTable`` keeps complete, committed snapshots of a table, one per run.
+``ChangeLog`` keeps, per micro-batch, only the rows of the keys that batch changed; the
+current table is the row of each key from its latest batch. Writing a batch replaces
+that batch's folder, so replaying a batch after a failure leaves the same contents.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from landlens.session import list_dirs, path_exists
 
@@ -40,3 +41,31 @@ class SnapshotTable:
 
     def write(self, df: DataFrame, epoch: int) -> None:
         df.write.mode("overwrite").parquet(f"{self.root}/epoch={epoch}")
+
+
+class ChangeLog:
+    """A keyed table stored as the changed rows of each micro-batch under ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str, key: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.key = key
+
+    def write(self, changes: DataFrame, batch_id: int) -> None:
+        """Store the rows of the keys changed by one batch (replacing an earlier attempt)."""
+        changes.write.mode("overwrite").parquet(f"{self.root}/batch={batch_id}")
+
+    def batches(self) -> list[int]:
+        return sorted(int(name.split("=", 1)[1]) for name in list_dirs(self.spark, self.root)
+                      if name.startswith("batch=") and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"))
+
+    def read(self) -> DataFrame | None:
+        """Current table: for each key, its row from the latest batch that changed it."""
+        batches = self.batches()
+        if not batches:
+            return None
+        paths = [f"{self.root}/batch={b}" for b in batches]
+        log = self.spark.read.option("basePath", self.root).parquet(*paths)
+        cols = [c for c in log.columns if c != "batch"]
+        latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch")).alias("r")
+        return log.groupBy(self.key).agg(latest).select(*[F.col(f"r.{c}").alias(c) for c in cols])
