@@ -69,6 +69,22 @@ def address_closest_name(spark: SparkSession, data_dir: str) -> DataFrame:
     return N.closest_name(requests, known, "address", "address_text")
 
 
+def station_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rail-station points matched to the closest canonical station name (score >= 0.7).
+
+    Canonical names are the station names (bracket groups removed) of the points named
+    with a line-code group. Every rail-station point's name, with its bracket groups
+    (exits, codes) removed, is matched to them; points without a close name are absent.
+    """
+    canonical = N.station_line_counts(station_codes(spark, data_dir)).select("station")
+    stations = (read_table(spark, data_dir, "poi_point", ["poi_id", "poi_name", "poi_type"])
+                .where(F.col("poi_type") == "mrt_station")
+                .select("poi_id", remove_brackets("poi_name", remove_content=True).alias("station"))
+                .where(F.col("station").isNotNull()))
+    matches = N.closest_name(stations, canonical, "station", "station")
+    return stations.join(matches, "station").select("poi_id", "station", "match", "score")
+
+
 def request_address_numbers(spark: SparkSession, data_dir: str, keep: str = "1-3") -> DataFrame:
     return read_table(spark, data_dir, "geocode_request").select(
         "request_id", extract_numbers("address", keep=keep).alias("numbers"))

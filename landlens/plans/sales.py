@@ -10,12 +10,15 @@ from landlens.functions.dates import (parse_date, parse_form, reformat_date, tim
                                       time_index_inferred)
 from landlens.functions.text import hash_id, reduce_space, slug_id
 from landlens.operators import records as R
+from landlens.operators.quality import text_length_findings
 from landlens.operators.quality import text_length_profile as length_profile
 from landlens.session import fresh_path
 from landlens.sources.tables import read_table, require_columns, schema_of
 from landlens.streaming.jobs import sale_records_upsert, stream_source
 from landlens.streaming.store import SnapshotTable
 
+# Text columns of sale rows covered by the length audits.
+AUDITED_TEXT = ["land_parcel_name", "land_use_type", "project_type"]
 # Columns every sale-record load needs.
 SALE_REQUIRED = ["row_id", "land_parcel_name", "latitude", "longitude", "date_award", "site_area_sqm",
                  "gpr", "gfa_sqm", "land_use_type", "ingested_at", "source_file"]
@@ -172,4 +175,14 @@ def tender_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sale_text_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return length_profile(_sales(spark, data_dir), "row_id", ["land_parcel_name", "land_use_type", "project_type"])
+    return length_profile(_sales(spark, data_dir), "row_id", AUDITED_TEXT)
+
+
+def sale_text_length_findings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per (column, extreme, record) whose text length is the column's min or max.
+
+    The same audit as the length profile, kept in long form so that any number of
+    records at an extreme stays spread over tasks.
+    """
+    _, findings = text_length_findings(_sales(spark, data_dir), "row_id", AUDITED_TEXT)
+    return findings.withColumnRenamed("id", "row_id")

@@ -60,6 +60,16 @@ def ambiguous_summaries(summary: DataFrame) -> DataFrame:
     return summary.where(F.size("ambiguous_fields") > 0).select("doc_id", "ambiguous_fields")
 
 
+def tender_ambiguous_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Documents whose page-1 header matched a field more than once, with those fields.
+
+    These are the summaries a person should check: the first match was used, but a
+    later one may be the intended value.
+    """
+    firsts = TD.first_page_text(_pages(spark, data_dir))
+    return ambiguous_summaries(TD.tender_summary(firsts, keys=("doc_id",)))
+
+
 def tender_summary_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Document summaries kept current while tender pages arrive as a stream."""
     root = root or fresh_path(spark, "tender_summary_stream")

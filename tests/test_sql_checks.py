@@ -29,6 +29,7 @@ CASES = [
     (sales.project_type_group, "project_type_groups"),
     (sales.balance_metrics, "balanced_metrics"),
     (sales.sale_text_length_profile, "sale_text_lengths"),
+    (sales.sale_text_length_findings, "sale_text_length_extremes"),
     (places.poi_long_names, "poi_long_names"),
     (places.address_case_audit, "address_lower_case_starts"),
     (places.geocode_lookup, "request_best_location"),
