@@ -43,6 +43,29 @@ def latest_versions(rows: DataFrame, key: str = "row_id", order: Sequence[str] =
                       *([versions_col] if versions_col else []))
 
 
+def merge_versions(new_rows: DataFrame, previous: DataFrame | None, key: str = "row_id",
+                   order: Sequence[str] = SALE_ORDER, versions_col: str = "versions") -> DataFrame:
+    """Current rows of the keys touched by ``new_rows``, merged with ``previous``.
+
+    ``new_rows`` are distinct rows not delivered before; ``previous`` is the current
+    table (the input's columns plus ``versions_col``) or None. For each touched key the
+    greater of the stored winner and the best new row wins, and the version count grows
+    by the number of new rows.
+    """
+    cols = new_rows.columns
+    fresh = latest_versions(new_rows, key, order, versions_col)
+    if previous is None:
+        return fresh
+    old = previous.select(*[F.col(c).alias(f"__old_{c}") for c in [*cols, versions_col]])
+    joined = fresh.join(old, fresh[key] == old[f"__old_{key}"], "left")
+    new_rank = version_ranking(cols, key, order)
+    old_rank = F.struct(*[F.col(f"__old_{c}") for c in [*order, *[c for c in cols if c not in order and c != key]]])
+    keep_old = F.col(f"__old_{key}").isNotNull() & (old_rank > new_rank)
+    picked = [F.when(keep_old, F.col(f"__old_{c}")).otherwise(F.col(c)).alias(c) for c in cols]
+    count = (F.col(versions_col) + F.coalesce(F.col(f"__old_{versions_col}"), F.lit(0))).alias(versions_col)
+    return joined.select(*picked, count)
+
+
 def _nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 

@@ -15,7 +15,7 @@ from landlens.operators.quality import text_length_profile as length_profile
 from landlens.session import fresh_path
 from landlens.sources.tables import read_table, require_columns, schema_of
 from landlens.streaming.jobs import sale_records_upsert, stream_source
-from landlens.streaming.store import SnapshotTable
+from landlens.streaming.store import ChangeLog, Commits
 
 # Text columns of sale rows covered by the length audits.
 AUDITED_TEXT = ["land_parcel_name", "land_use_type", "project_type"]
@@ -41,29 +41,49 @@ def latest_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    """(row_id, latitude, longitude) of each record's latest version."""
-    return R.latest_versions(_sales(spark, data_dir), versions_col=None).select("row_id", "latitude", "longitude")
+    """(row_id, latitude, longitude) of each record's latest version.
 
+    Versions are ranked as in ``latest_versions``, whose ranking starts with the
+    ordering columns and then the coordinates, so the winner's coordinates are decided
+    by that prefix alone: only six columns are read, and repeats need no removal
+    because they do not change a maximum.
+    """
+    rank = [*R.SALE_ORDER, "latitude", "longitude"]
+    rows = read_table(spark, data_dir, "land_sale", ["row_id", *rank])
+    best = F.max_by(F.struct("latitude", "longitude"), F.struct(*rank))
+    return rows.groupBy("row_id").agg(best.alias("b")).select("row_id", "b.latitude", "b.longitude")
 
-def sale_latest_versions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Merge deliveries into the current table of latest versions and return it.
 
-    The current table is a committed snapshot; merging new deliveries into it keeps the
-    newer version of each record, and the count of distinct versions is kept exact by
-    re-deriving it from the distinct delivered rows.
+def sale_latest_versions(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Merge land-sale deliveries into the current table of latest versions; return it.
+
+    Each run stores only the rows not delivered before (an anti-join on every column,
+    NULLs equal), and upserts the records they touch: a newer version replaces the
+    stored one, an older one changes nothing, and the version count grows by the new
+    distinct rows. Both writes of a run become visible together when the run is marked
+    committed, so a stopped run is redone without loss or double counting, and running
+    again over the same input changes nothing.
     """
     root = root or fresh_path(spark, "sale_latest_versions")
-    store = SnapshotTable(spark, f"{root}/current")
-    rows = _sales(spark, data_dir)
-    prev_epoch = store.latest_epoch()
-    epoch = 0 if prev_epoch is None else prev_epoch + 1
-    delivered = SnapshotTable(spark, f"{root}/delivered")
-    prev_rows = delivered.read()
-    all_rows = rows if prev_rows is None else prev_rows.unionByName(rows)
-    delivered.write(all_rows.dropDuplicates(), epoch)
-    current = R.latest_versions(delivered.read())
-    store.write(current, epoch)
-    return store.read()
+    commits = Commits(spark, f"{root}/_commits")
+    done = commits.committed()
+    batch = commits.next_batch()
+    delivered = ChangeLog(spark, f"{root}/delivered", "row_id")
+    current = ChangeLog(spark, f"{root}/current", "row_id")
+    rows = _sales(spark, data_dir).dropDuplicates()
+    if done:
+        seen = spark.read.option("basePath", f"{root}/delivered").parquet(
+            *[f"{root}/delivered/batch={b}" for b in done]).drop("batch")
+        same = [rows[c].eqNullSafe(seen[c]) for c in rows.columns]
+        cond = same[0]
+        for c in same[1:]:
+            cond = cond & c
+        rows = rows.join(seen, cond, "left_anti")
+    delivered.write(rows, batch)
+    new_rows = spark.read.parquet(f"{root}/delivered/batch={batch}")
+    current.write(R.merge_versions(new_rows, current.read(done) if done else None), batch)
+    commits.commit(batch)
+    return current.read([*done, batch])
 
 
 def sale_records_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:

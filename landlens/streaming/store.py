@@ -59,9 +59,12 @@ class ChangeLog:
         return sorted(int(name.split("=", 1)[1]) for name in list_dirs(self.spark, self.root)
                       if name.startswith("batch=") and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"))
 
-    def read(self) -> DataFrame | None:
-        """Current table: for each key, its row from the latest batch that changed it."""
-        batches = self.batches()
+    def read(self, batches: list[int] | None = None) -> DataFrame | None:
+        """Current table: for each key, its row from the latest batch that changed it.
+
+        ``batches`` limits the read to those batches (default: every written batch).
+        """
+        batches = self.batches() if batches is None else batches
         if not batches:
             return None
         paths = [f"{self.root}/batch={b}" for b in batches]
@@ -69,3 +72,35 @@ class ChangeLog:
         cols = [c for c in log.columns if c != "batch"]
         latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col("batch")).alias("r")
         return log.groupBy(self.key).agg(latest).select(*[F.col(f"r.{c}").alias(c) for c in cols])
+
+
+class Commits:
+    """Batch ids committed under ``root``, one empty marker file per batch.
+
+    A job writes all of a batch's outputs first and marks the batch last; readers use
+    only marked batches, so a run stopped part-way is redone from scratch.
+    """
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+
+    def _fs(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        jpath = jvm.org.apache.hadoop.fs.Path(path)
+        return jpath, jpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+
+    def committed(self) -> list[int]:
+        jpath, fs = self._fs(self.root)
+        if not fs.exists(jpath):
+            return []
+        return sorted(int(st.getPath().getName()) for st in fs.listStatus(jpath)
+                      if st.getPath().getName().isdigit())
+
+    def next_batch(self) -> int:
+        done = self.committed()
+        return done[-1] + 1 if done else 0
+
+    def commit(self, batch_id: int) -> None:
+        jpath, fs = self._fs(f"{self.root}/{batch_id}")
+        fs.create(jpath, True).close()

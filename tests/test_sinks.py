@@ -140,3 +140,23 @@ def test_tender_summary_load_reports_ambiguous_documents(spark):
     assert got.count() == pages["doc_id"].nunique()
     ambiguous = tenders.ambiguous_summaries(got).collect()
     assert all(len(r["ambiguous_fields"]) > 0 for r in ambiguous)
+
+
+def test_latest_versions_merge_in_deliveries_equals_one_merge(spark, tmp_path):
+    import pyarrow.parquet as pq
+    full = pq.read_table(os.path.join(SF, "land_sale.parquet"))
+    ordered = full.sort_by([("ingested_at", "descending")])
+    half = ordered.slice(0, full.num_rows // 2)
+    first_dir, second_dir = tmp_path / "first", tmp_path / "second"
+    first_dir.mkdir()
+    second_dir.mkdir()
+    pq.write_table(half, str(first_dir / "land_sale.parquet"))
+    # The second delivery repeats every row of the first, newer and older versions alike.
+    pq.write_table(full, str(second_dir / "land_sale.parquet"))
+    root = str(tmp_path / "merged")
+    sales.sale_latest_versions(spark, str(first_dir), root=root)
+    got = sales.sale_latest_versions(spark, str(second_dir), root=root)
+    once = sales.sale_latest_versions(spark, SF, root=str(tmp_path / "once"))
+    assert_same_rows(got, once.toPandas())
+    again = sales.sale_latest_versions(spark, str(second_dir), root=root)
+    assert_same_rows(again, once.toPandas())
