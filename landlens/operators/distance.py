@@ -84,6 +84,10 @@ def distance_pairs(master: DataFrame, ref: DataFrame, master_id: str, ref_id: st
               .drop("salts"))
         keys = keys + ["salt"]
 
+    # The join's output can be far larger than its inputs, so the master side is spread
+    # over a fixed number of partitions by cube, which adaptive execution does not merge
+    # into a few tasks the way it does for small inputs.
+    a = a.repartition(int(master.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
     pairs = a.join(b, keys, "inner")
     if limit_m <= CHORD_MAX_M:
         dist = chord_distance("a_x", "a_y", "a_z", "b_x", "b_y", "b_z")
