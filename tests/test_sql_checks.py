@@ -30,6 +30,20 @@ CASES = [
     (sales.balance_metrics, "balanced_metrics"),
     (sales.sale_text_length_profile, "sale_text_lengths"),
     (sales.sale_text_length_findings, "sale_text_length_extremes"),
+    (sales.name_slug_id, "sale_name_slug"),
+    (sales.name_reduce_space, "sale_name_spaces"),
+    (places.poi_bracketed, "poi_bracket_groups"),
+    (places.poi_without_brackets, "poi_names_unbracketed"),
+    (sales.rename_columns, "sale_columns_renamed"),
+    (sales.align_columns, "sale_columns_aligned"),
+    (places.request_address_numbers, "request_numbers_kept"),
+    (tenders.cell_numbers, "cell_number_lists"),
+    (tenders.cell_numbers_joined, "cell_numbers_joined"),
+    (tenders.fifth_cell_gfa_gpr, "fifth_cell_split"),
+    (sales.tender_lead_time, "tender_lead_days"),
+    (places.station_counts, "station_code_totals"),
+    (sales.parcel_id, "sale_parcel_ids"),
+    (sales.sale_id, "sale_ids"),
     (places.poi_long_names, "poi_long_names"),
     (places.address_case_audit, "address_lower_case_starts"),
     (places.geocode_lookup, "request_best_location"),
