@@ -14,7 +14,7 @@ from landlens.operators.quality import text_length_findings
 from landlens.operators.quality import text_length_profile as length_profile
 from landlens.session import fresh_path
 from landlens.sources.tables import read_table, require_columns, schema_of
-from landlens.streaming.jobs import sale_records_upsert, stream_source
+from landlens.streaming.jobs import COMPACT_EVERY, sale_records_upsert, stream_source
 from landlens.streaming.store import ChangeLog, Commits
 
 # Text columns of sale rows covered by the length audits.
@@ -83,6 +83,7 @@ def sale_latest_versions(spark: SparkSession, data_dir: str, root: str | None =
     new_rows = spark.read.parquet(f"{root}/delivered/batch={batch}")
     current.write(R.merge_versions(new_rows, current.read(done) if done else None), batch)
     commits.commit(batch)
+    current.compact_every(batch, COMPACT_EVERY)
     return current.read([*done, batch])
 
 

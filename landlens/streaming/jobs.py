@@ -4,8 +4,10 @@ The latest version of each key is held in Spark's checkpointed state store by a
 streaming aggregation (update mode), so a micro-batch costs in proportion to its own
 rows, not to the size of the table. Each batch's changed keys are prepared and stored
 as that batch's change set (``ChangeLog``); a batch replayed after a failure rewrites
-the same change set from the same state, so nothing is lost or counted twice. No
-watermark is set: late rows are never discarded.
+the same change set from the same state, so nothing is lost or counted twice. Every
+``COMPACT_EVERY`` batches the table is compacted into a base snapshot, so reading it
+costs in proportion to the table plus the recent batches. No watermark is set: late
+rows are never discarded.
 """
 
 from __future__ import annotations
@@ -18,6 +20,9 @@ from landlens.operators.records import SALE_ORDER, preprocess_sales, version_ran
 from landlens.operators.tender import tender_summary
 from landlens.streaming.store import ChangeLog
 
+# Batches written between two compactions of a streamed table.
+COMPACT_EVERY = 16
+
 
 def stream_source(spark: SparkSession, path: str, schema: T.StructType,
                   max_files_per_trigger: int | None = None) -> DataFrame:
@@ -42,7 +47,7 @@ def _run(stream: DataFrame, handler, checkpoint: str) -> None:
 
 
 def sale_records_upsert(spark: SparkSession, source: DataFrame, root: str, schema: T.StructType,
-                        checkpoint: str) -> ChangeLog:
+                        checkpoint: str, compact_every: int = COMPACT_EVERY) -> ChangeLog:
     """Keep the prepared latest version of each sale record under ``root/records``.
 
     The state store holds the winning raw version per ``row_id``, ranked as in
@@ -58,12 +63,14 @@ def sale_records_upsert(spark: SparkSession, source: DataFrame, root: str, schem
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         records.write(preprocess_sales(batch, schema, cast=True), batch_id)
+        records.compact_every(batch_id, compact_every)
 
     _run(latest, handle, checkpoint)
     return records
 
 
-def tender_summary_upsert(spark: SparkSession, source: DataFrame, root: str, checkpoint: str) -> ChangeLog:
+def tender_summary_upsert(spark: SparkSession, source: DataFrame, root: str, checkpoint: str,
+                          compact_every: int = COMPACT_EVERY) -> ChangeLog:
     """Keep the header summary of each document's page 1 under ``root/summary``.
 
     The state store holds, per document, the page-1 row with the latest extraction time
@@ -77,6 +84,7 @@ def tender_summary_upsert(spark: SparkSession, source: DataFrame, root: str, che
     def handle(batch: DataFrame, batch_id: int) -> None:
         pages = batch.select("doc_id", F.coalesce(F.col("best.x"), F.lit("")).alias("text"))
         summary.write(tender_summary(pages, keys=("doc_id",)), batch_id)
+        summary.compact_every(batch_id, compact_every)
 
     _run(state, handle, checkpoint)
     return summary

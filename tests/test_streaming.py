@@ -93,3 +93,21 @@ def test_tender_summary_stream_equals_batch(spark):
     got = log.read()
     assert got.columns == expected.columns
     assert_same_rows(got, expected.toPandas())
+
+
+def test_compaction_keeps_the_table(spark):
+    expected, schema = _expected_records(spark)
+    folder, frames = _split("land_sale", "ingested_at", 7, reverse=True)
+    root = tempfile.mkdtemp(prefix="records-")
+    checkpoint = os.path.join(root, "_checkpoint")
+    _deliver(folder, frames[:4], 0)
+    source = stream_source(spark, folder, schema_of("land_sale"), max_files_per_trigger=1)
+    sale_records_upsert(spark, source, root, schema, checkpoint, compact_every=2)
+    _deliver(folder, frames[4:], 4)
+    source = stream_source(spark, folder, schema_of("land_sale"), max_files_per_trigger=1)
+    log = sale_records_upsert(spark, source, root, schema, checkpoint, compact_every=2)
+    assert len(log.bases()) >= 3
+    assert_same_rows(log.read(), expected.toPandas())
+    # Reading as of an earlier batch ignores the bases written after it.
+    first = log.read([0])
+    assert first.count() == spark.read.parquet(os.path.join(root, "records", "batch=0")).count()
