@@ -129,6 +129,16 @@ def nearest_distance(pairs: DataFrame, rename: str | None = None) -> DataFrame:
     return pairs.groupBy(first).agg(F.min(last).alias(rename or last))
 
 
+def nearest_partner(pairs: DataFrame) -> DataFrame:
+    """The nearest partner of each first-side id of a pair table, ties to the smaller id.
+
+    ``poi_a``, ``poi_b`` and ``distance_m`` of the closest pair; a map-side combined
+    ``min`` per id, so an id with very many partners is reduced before the shuffle.
+    """
+    best = F.min(F.struct("distance_m", "poi_b")).alias("b")
+    return pairs.groupBy("poi_a").agg(best).select("poi_a", "b.poi_b", "b.distance_m")
+
+
 def nearest_with_count(pairs: DataFrame, group_cols: list[str], distance_name: str = "distance_m",
                        count_name: str = "n_in_range") -> DataFrame:
     """Nearest distance and number of in-range partners per group of a pair table."""

@@ -48,6 +48,23 @@ def sale_poi_nearest(spark: SparkSession, data_dir: str) -> DataFrame:
     return D.nearest_distance(sale_poi_pairs(spark, data_dir))
 
 
+def sale_nearest_poi(spark: SparkSession, data_dir: str, limit_m: float = 1000.0) -> DataFrame:
+    """Nearest point of interest within ``limit_m`` of each sale record, with its id.
+
+    Unlike the nearest-distance reduction this keeps the neighbour's id; equally near
+    points go to the smaller id. Records with nothing in range are absent.
+    """
+    out = D.nearest_partner(sale_poi_pairs(spark, data_dir, limit_m))
+    return out.select(F.col("poi_a").alias("row_id"), F.col("poi_b").alias("poi_id"), "distance_m")
+
+
+def sale_zone_first(spark: SparkSession, data_dir: str, limit_m: float = 3000.0) -> DataFrame:
+    """Region and zone of each sale record from the first address (smallest id) in range."""
+    addresses = _addresses(spark, data_dir, ("address_dwid", "region", "zone", "latitude", "longitude"))
+    out = D.region_zone(latest_sites(spark, data_dir), addresses, "row_id", limit_m, first_only=True)
+    return out.select("row_id", "address_dwid", "region", "zone")
+
+
 def poi_region_zone(spark: SparkSession, data_dir: str, limit_m: float = 3000.0) -> DataFrame:
     """Region and zone of each point of interest from its first address in range."""
     addresses = _addresses(spark, data_dir, ("address_dwid", "region", "zone", "latitude", "longitude"))

@@ -160,3 +160,17 @@ def test_latest_versions_merge_in_deliveries_equals_one_merge(spark, tmp_path):
     assert_same_rows(got, once.toPandas())
     again = sales.sale_latest_versions(spark, str(second_dir), root=root)
     assert_same_rows(again, once.toPandas())
+
+
+def test_zoned_records_fill_zone_and_region_from_first_address(spark):
+    from landlens.plans import locations
+    zoned = sales.sale_records_zoned(spark, SF, out=os.path.join(_fresh(), "zoned")).toPandas().set_index("row_id")
+    plain = sales.sale_records_load(spark, SF, out=os.path.join(_fresh(), "plain")).toPandas().set_index("row_id")
+    first = locations.sale_zone_first(spark, SF).toPandas().set_index("row_id")
+    assert list(zoned.columns) == list(plain.columns) and len(zoned) == len(plain)
+    other = [c for c in plain.columns if c not in ("zone", "region")]
+    assert_same_rows(spark.createDataFrame(zoned[other].reset_index()), plain[other].reset_index())
+    joined = zoned[["zone", "region"]].join(first[["zone", "region"]], rsuffix="_first")
+    both = joined.dropna(subset=["zone_first"])
+    assert (both["zone"] == both["zone_first"]).all()
+    assert joined.loc[~joined.index.isin(first.index), ["zone", "region"]].isna().all().all()

@@ -13,6 +13,7 @@ CASES = [
     (locations.site_nearest_address, "poi_nearest_address"),
     (locations.sale_poi_pairs, "sale_poi_pairs"),
     (locations.sale_poi_nearest, "sale_poi_nearest"),
+    (locations.sale_nearest_poi, "sale_nearest_poi_ids"),
     (locations.sale_poi_first, "sale_poi_first"),
     (locations.poi_region_zone, "poi_first_address_zone"),
     (locations.sale_zone_pairs, "sale_zone_pairs"),
