@@ -90,7 +90,16 @@ def test_station_names_match_brute_force(spark):
         assert got[k][:2] == want[k][:2] and abs(got[k][2] - want[k][2]) < 1e-12
 
 
-@pytest.mark.parametrize("cutoff", [0.5, 0.9])
-def test_other_cutoffs_are_refused(spark, cutoff):
+@pytest.mark.parametrize("cutoff", [0.7, 0.8, 0.9, 1.0])
+def test_other_cutoffs_match_brute_force(spark, cutoff):
+    # Made-up texts of many lengths, differing by a few edits.
+    names = ["Abc Road", "Abd Road", "abc road", "", "x", "X", "12 Main St", "12 Main Street", "Lorong 1",
+             "Lorong 12", "Jalan Besar", "Jalan Bésar", "ab", "abc", "abcd"]
+    queries = ["Abe Road", "", "x", "y", "ABC ROAD", "12 Main St.", "Lorong 2", "Jalan Besr", "ac", "abd", "abce"]
+    _same(_run(spark, queries, names, cutoff=cutoff), brute_closest(queries, names, cutoff))
+
+
+@pytest.mark.parametrize("cutoff", [0.6, 0.5, 0.3])
+def test_cutoffs_without_an_exact_filter_are_refused(spark, cutoff):
     with pytest.raises(ValueError):
         _run(spark, ["a"], ["a"], cutoff=cutoff)
