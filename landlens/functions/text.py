@@ -141,17 +141,31 @@ def split_gfa_gpr(nums, threshold: float = 200.0) -> Column:
     return F.struct(gfa.alias("gfa_sqm"), gpr.alias("gpr"))
 
 
+def _zeros(n: Column) -> Column:
+    """``n`` zero characters (none when ``n`` is not positive)."""
+    return F.array_join(F.array_repeat(F.lit("0"), F.greatest(n, F.lit(0))), "")
+
+
 def double_text(c) -> Column:
     """Shortest decimal text of a double that reads back as the same value.
 
     Always has a digit after the point and never an exponent (``1.3``, ``0.0``,
-    ``0.0001``); infinities read ``inf`` and ``-inf``.
+    ``0.0001``, ``0.00001``); infinities read ``inf`` and ``-inf``. Values Spark prints in
+    scientific notation are rewritten by moving the point, digit for digit.
     """
     c = _col(c)
     s = c.cast("string")
-    plain = F.regexp_replace(F.regexp_replace(s.try_cast("decimal(38,18)").cast("string"), "0+$", ""),
-                             r"\.$", ".0")
+    sci = r"^(-?)([0-9])\.([0-9]+)E(-?[0-9]+)$"
+    sign = F.regexp_extract(s, sci, 1)
+    lead = F.regexp_extract(s, sci, 2)
+    frac = F.regexp_replace(F.regexp_extract(s, sci, 3), "0+$", "")
+    exp = F.regexp_extract(s, sci, 4).cast("int")
+    small = F.concat(sign, F.lit("0."), _zeros(-exp - 1), lead, frac)
+    whole = F.concat(sign, lead, frac, _zeros(exp - F.length(frac)), F.lit(".0"))
+    split = F.concat(sign, lead, F.substr(frac, F.lit(1), exp), F.lit("."), F.substr(frac, exp + 1))
     return (F.when(c == F.lit(float("inf")), F.lit("inf"))
              .when(c == F.lit(float("-inf")), F.lit("-inf"))
-             .when(s.contains("E"), plain)
-             .otherwise(s))
+             .when(~s.contains("E"), s)
+             .when(exp < 0, small)
+             .when(F.length(frac) <= exp, whole)
+             .otherwise(split))
