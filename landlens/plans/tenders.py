@@ -24,6 +24,18 @@ def _rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "tender_row", ROW_KEYS + ["cells"])
 
 
+def _distinct_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distinct (doc_id, page_no, text) rows, spread over the session's partition count.
+
+    Removing repeats needs a shuffle anyway; making it an explicit one by page keeps the
+    regular-expression work that follows on as many tasks as the session allows, where
+    adaptive coalescing would otherwise merge the (small) deduplicated pages into a few.
+    """
+    pages = _pages(spark, data_dir).select("doc_id", "page_no", "text")
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return pages.repartition(parts, "doc_id", "page_no").distinct()
+
+
 def page_scan(spark: SparkSession, data_dir: str, spec: str = "2-end") -> DataFrame:
     """Distinct pages selected by a page spec (default: page 2 to the end)."""
     return TD.select_pages(_pages(spark, data_dir), spec)
@@ -31,8 +43,7 @@ def page_scan(spark: SparkSession, data_dir: str, spec: str = "2-end") -> DataFr
 
 def page_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the ruled tables in every distinct page."""
-    pages = _pages(spark, data_dir).select("doc_id", "page_no", "text").distinct()
-    return TB.extract_tables(pages)
+    return TB.extract_tables(_distinct_pages(spark, data_dir))
 
 
 def table_export(spark: SparkSession, data_dir: str, out: str | None = None, fmt: str = "csv") -> DataFrame:
@@ -43,8 +54,7 @@ def table_export(spark: SparkSession, data_dir: str, out: str | None = None, fmt
 
 def page_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header fields of every distinct page."""
-    pages = _pages(spark, data_dir).select("doc_id", "page_no", "text").distinct()
-    return TD.tender_summary(pages)
+    return TD.tender_summary(_distinct_pages(spark, data_dir))
 
 
 def tender_summary_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
