@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from landlens.functions.geo import distance_m, in_box
 from landlens.operators import distance as D
+from landlens.operators import records as R
 from landlens.plans.sales import latest_sites
 from landlens.session import fresh_path
 from landlens.sources.tables import read_table
@@ -65,6 +66,27 @@ def sale_zone_first(spark: SparkSession, data_dir: str, limit_m: float = 3000.0)
     return out.select("row_id", "address_dwid", "region", "zone")
 
 
+def sale_records_zoned(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Prepared sale records with zone and region filled from the first address in range.
+
+    The same table as the sale-record load, except that ``zone`` and ``region`` come
+    from the address with the smallest id within 3,000 m of the record's latest site
+    (NULL when there is none). Written as a table and read back.
+    """
+    sales = read_table(spark, data_dir, "land_sale")
+    schema = R.master_schema(read_table(spark, data_dir, "master_column"))
+    records = R.preprocess_sales(R.latest_versions(sales, versions_col=None), schema, cast=True)
+    zones = sale_zone_first(spark, data_dir).select("row_id", F.col("zone").alias("__zone"),
+                                                    F.col("region").alias("__region"))
+    cols = [F.col("__zone").alias(c) if c == "zone" else F.col("__region").alias(c) if c == "region" else F.col(c)
+            for c in records.columns]
+    zoned = records.join(zones, "row_id", "left").select(
+        *[c.cast(records.schema[name].dataType).alias(name) for c, name in zip(cols, records.columns)])
+    out = out or fresh_path(spark, "sale_records_zoned")
+    zoned.write.mode("overwrite").parquet(out)
+    return spark.read.parquet(out)
+
+
 def poi_region_zone(spark: SparkSession, data_dir: str, limit_m: float = 3000.0) -> DataFrame:
     """Region and zone of each point of interest from its first address in range."""
     addresses = _addresses(spark, data_dir, ("address_dwid", "region", "zone", "latitude", "longitude"))

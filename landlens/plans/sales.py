@@ -100,27 +100,6 @@ def sale_records_load(spark: SparkSession, data_dir: str, out: str | None = None
     return spark.read.parquet(out)
 
 
-def sale_records_zoned(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Prepared sale records with zone and region filled from the first address in range.
-
-    The same table as the sale-record load, except that ``zone`` and ``region`` come
-    from the address with the smallest id within 3,000 m of the record's latest site
-    (NULL when there is none). Written as a table and read back.
-    """
-    from landlens.plans.locations import sale_zone_first
-    records = R.preprocess_sales(R.latest_versions(_sales(spark, data_dir), versions_col=None),
-                                 _master(spark, data_dir), cast=True)
-    zones = sale_zone_first(spark, data_dir).select("row_id", F.col("zone").alias("__zone"),
-                                                    F.col("region").alias("__region"))
-    cols = [F.col("__zone").alias(c) if c == "zone" else F.col("__region").alias(c) if c == "region" else F.col(c)
-            for c in records.columns]
-    zoned = records.join(zones, "row_id", "left").select(
-        *[c.cast(records.schema[name].dataType).alias(name) for c, name in zip(cols, records.columns)])
-    out = out or fresh_path(spark, "sale_records_zoned")
-    zoned.write.mode("overwrite").parquet(out)
-    return spark.read.parquet(out)
-
-
 def sale_records_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
     """Prepared sale records kept current from land_sale read as a stream."""
     root = root or fresh_path(spark, "sale_records_stream")

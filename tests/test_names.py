@@ -7,6 +7,8 @@ import re
 
 import pandas as pd
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
 from conftest import SF
 from landlens.operators.names import closest_name
@@ -103,3 +105,13 @@ def test_other_cutoffs_match_brute_force(spark, cutoff):
 def test_cutoffs_without_an_exact_filter_are_refused(spark, cutoff):
     with pytest.raises(ValueError):
         _run(spark, ["a"], ["a"], cutoff=cutoff)
+
+
+SHORT = st.text(alphabet="abAB 1", min_size=0, max_size=10)
+
+
+@settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
+@given(queries=st.lists(SHORT, min_size=1, max_size=12), names=st.lists(SHORT, min_size=1, max_size=15),
+       cutoff=st.sampled_from([0.7, 0.75, 0.9]))
+def test_generated_texts_match_brute_force(spark, queries, names, cutoff):
+    _same(_run(spark, queries, names, cutoff=cutoff), brute_closest(queries, names, cutoff))

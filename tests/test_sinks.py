@@ -164,7 +164,7 @@ def test_latest_versions_merge_in_deliveries_equals_one_merge(spark, tmp_path):
 
 def test_zoned_records_fill_zone_and_region_from_first_address(spark):
     from landlens.plans import locations
-    zoned = sales.sale_records_zoned(spark, SF, out=os.path.join(_fresh(), "zoned")).toPandas().set_index("row_id")
+    zoned = locations.sale_records_zoned(spark, SF, out=os.path.join(_fresh(), "zoned")).toPandas().set_index("row_id")
     plain = sales.sale_records_load(spark, SF, out=os.path.join(_fresh(), "plain")).toPandas().set_index("row_id")
     first = locations.sale_zone_first(spark, SF).toPandas().set_index("row_id")
     assert list(zoned.columns) == list(plain.columns) and len(zoned) == len(plain)
