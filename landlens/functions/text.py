@@ -146,60 +146,47 @@ def _zeros(n: Column) -> Column:
     return F.array_join(F.array_repeat(F.lit("0"), F.greatest(n, F.lit(0))), "")
 
 
-def _bind(value: Column, body) -> Column:
-    """``body(value)`` with ``value`` computed once (a one-element higher-order binding)."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
 def _plain_from_scientific(text: Column) -> Column:
-    """``d.ddde[+-]xx`` written out without an exponent, with a digit after the point."""
-    pattern = r"^(-?)([0-9])(?:\.([0-9]*))?e([+-][0-9]+)$"
-    parts = F.struct(F.regexp_extract(text, pattern, 1).alias("sign"),
-                     F.regexp_extract(text, pattern, 2).alias("lead"),
-                     F.regexp_replace(F.regexp_extract(text, pattern, 3), "0+$", "").alias("frac"),
-                     F.regexp_extract(text, pattern, 4).cast("int").alias("exp"))
-
-    def write(p: Column) -> Column:
-        sign, lead, frac, exp = p["sign"], p["lead"], p["frac"], p["exp"]
-        small = F.concat(sign, F.lit("0."), _zeros(-exp - 1), lead, frac)
-        whole = F.concat(sign, lead, frac, _zeros(exp - F.length(frac)), F.lit(".0"))
-        split = F.concat(sign, lead, F.substr(frac, F.lit(1), exp), F.lit("."), F.substr(frac, exp + 1))
-        return F.when(exp < 0, small).when(F.length(frac) <= exp, whole).otherwise(split)
-
-    return _bind(parts, write)
+    """``d.ddd[eE][+-]xx`` written out without an exponent, with a digit after the point."""
+    pattern = r"^(-?)([0-9])(?:\.([0-9]*))?[eE]([+-]?[0-9]+)$"
+    sign = F.regexp_extract(text, pattern, 1)
+    lead = F.regexp_extract(text, pattern, 2)
+    frac = F.regexp_replace(F.regexp_extract(text, pattern, 3), "0+$", "")
+    exp = F.regexp_extract(text, pattern, 4).cast("int")
+    small = F.concat(sign, F.lit("0."), _zeros(-exp - 1), lead, frac)
+    whole = F.concat(sign, lead, frac, _zeros(exp - F.length(frac)), F.lit(".0"))
+    split = F.concat(sign, lead, F.substr(frac, F.lit(1), exp), F.lit("."), F.substr(frac, exp + 1))
+    return F.when(exp < 0, small).when(F.length(frac) <= exp, whole).otherwise(split)
 
 
 def double_text(c) -> Column:
     """Shortest decimal text of a double that reads back as the same value.
 
     Always has a digit after the point and never an exponent (``1.3``, ``0.0``,
-    ``0.0001``, ``0.00001``); infinities read ``inf`` and ``-inf``.
+    ``0.0001``, ``0.00001``); infinities read ``inf`` and ``-inf``; NULL gives NULL.
 
-    Spark's own text of a double carries its significant digits; where it has 16 or 17
-    of them a shorter rounding may also read back as the same value, so those are tried
-    first. The chosen digits are then written out by moving the point.
+    Spark's own text of a double carries its significant digits. With at most 15 of
+    them it is already the shortest form (written out without the exponent when it has
+    one). With 16 or 17, a rounding to 15 or 16 digits may also read back as the same
+    value, so the shortest such rounding is taken. Everything stays a native expression.
     """
     c = _col(c)
     s = c.cast("string")
-    mantissa = F.regexp_extract(s, r"^-?([0-9.]+)", 1)
-    digits = F.length(F.regexp_replace(F.regexp_replace(F.replace(mantissa, F.lit("."), F.lit("")), "^0+", ""),
-                                       "0+$", ""))
+    # At most 16 characters before any exponent, sign aside: at most 15 digits.
+    short = F.length(F.replace(F.substring_index(s, "E", 1), F.lit("-"), F.lit(""))) <= 16
+    scientific = s.contains("E")
+    rounded = {p: F.format_string(f"%.{p - 1}e", c) for p in (15, 16, 17)}
 
     def reads_back(text: Column) -> Column:
-        return text.cast("double") == c
-
-    def choose(n: Column) -> Column:
-        sci = {p: F.format_string(f"%.{p - 1}e", c) for p in range(1, 18)}
-        chosen = F.when(n <= 1, sci[1])
-        for p in range(2, 16):
-            chosen = chosen.when(n == p, sci[p])
-        chosen = (chosen.when(n == 16, F.when(reads_back(sci[15]), sci[15]).otherwise(sci[16]))
-                        .otherwise(F.when(reads_back(sci[15]), sci[15]).when(reads_back(sci[16]), sci[16])
-                                   .otherwise(sci[17])))
-        return _bind(chosen, _plain_from_scientific)
-
-    return (F.when(c == F.lit(float("inf")), F.lit("inf"))
+        return text.try_cast("double") == c
+
+    shortest = (F.when(reads_back(rounded[15]), rounded[15])
+                 .when(reads_back(rounded[16]), rounded[16])
+                 .otherwise(rounded[17]))
+    return (F.when(c.isNull(), F.lit(None).cast("string"))
+             .when(c == F.lit(float("inf")), F.lit("inf"))
              .when(c == F.lit(float("-inf")), F.lit("-inf"))
              .when(F.isnan(c), F.lit("nan"))
-             .when(c == 0, s)
-             .otherwise(_bind(digits, choose)))
+             .when((c == 0) | (~scientific & short), s)
+             .when(scientific & short, _plain_from_scientific(s))
+             .otherwise(_plain_from_scientific(shortest)))
