@@ -13,7 +13,7 @@ from landlens.operators import records as R
 from landlens.operators.quality import text_length_findings
 from landlens.operators.quality import text_length_profile as length_profile
 from landlens.session import fresh_path
-from landlens.sources.tables import read_table, require_columns, schema_of
+from landlens.sources.tables import check_stored_columns, read_table, schema_of
 from landlens.streaming.jobs import COMPACT_EVERY, sale_records_upsert, stream_source
 from landlens.streaming.store import ChangeLog, Commits
 
@@ -90,8 +90,9 @@ def sale_latest_versions(spark: SparkSession, data_dir: str, root: str | None =
 def sale_records_load(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Latest version per record, ids, imputed metrics, master schema and land-use group,
     written as a table (replacing any previous one) and read back."""
+    check_stored_columns(spark, data_dir, "land_sale", SALE_REQUIRED)
+    check_stored_columns(spark, data_dir, "master_column", ["column_pos", "column_name", "data_type"])
     sales = _sales(spark, data_dir)
-    require_columns(sales, SALE_REQUIRED, "land_sale")
     schema = _master(spark, data_dir)
     latest = R.latest_versions(sales, versions_col=None)
     prepared = R.preprocess_sales(latest, schema, cast=True)

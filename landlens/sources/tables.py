@@ -53,6 +53,24 @@ def read_table(spark: SparkSession, data_dir: str, name: str, columns: list[str]
     return df.select(*columns) if columns else df
 
 
+def check_stored_columns(spark: SparkSession, data_dir: str, name: str, columns: list[str]) -> None:
+    """Fail before any data is read when the stored table lacks a required column or
+    stores it with another type than declared.
+
+    A read with a declared schema fills a column missing from the files with NULLs, so
+    the files' own schema (taken from their footers) is what is checked.
+    """
+    stored = spark.read.parquet(table_path(data_dir, name)).schema
+    declared = schema_of(name)
+    have = {f.name: f.dataType for f in stored.fields}
+    missing = [c for c in columns if c not in have]
+    if missing:
+        raise ValueError(f"{name} lacks required columns: {missing}")
+    wrong = [c for c in columns if have[c] != declared[c].dataType]
+    if wrong:
+        raise ValueError(f"{name} stores columns with other types than declared: {wrong}")
+
+
 def require_columns(df: DataFrame, columns: list[str], what: str = "input") -> None:
     """Fail before running when ``df`` lacks any of ``columns``."""
     missing = [c for c in columns if c not in df.columns]

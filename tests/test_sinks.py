@@ -101,10 +101,18 @@ def test_address_csv_round_trip(spark):
     assert_same_rows(got, want, float_tol=0.0)
 
 
-def test_missing_required_column_fails_before_running(spark):
-    df = read_table(spark, SF_SMALL, "land_sale").drop("gpr")
+def test_missing_required_column_fails_before_running(spark, tmp_path):
+    import pyarrow.parquet as pq
+    rows = pq.read_table(os.path.join(SF_SMALL, "land_sale.parquet")).drop(["gpr"])
+    pq.write_table(rows, str(tmp_path / "land_sale.parquet"))
+    pq.write_table(pq.read_table(os.path.join(SF_SMALL, "master_column.parquet")),
+                   str(tmp_path / "master_column.parquet"))
+    out = tmp_path / "records"
+    with pytest.raises(ValueError, match="gpr"):
+        sales.sale_records_load(spark, str(tmp_path), out=str(out))
+    assert not out.exists()
     with pytest.raises(ValueError, match="gpr"):
-        require_columns(df, sales.SALE_REQUIRED, "land_sale")
+        require_columns(read_table(spark, SF_SMALL, "land_sale").drop("gpr"), sales.SALE_REQUIRED, "land_sale")
 
 
 def test_sale_records_load_replaces_its_output(spark):
