@@ -141,52 +141,37 @@ def split_gfa_gpr(nums, threshold: float = 200.0) -> Column:
     return F.struct(gfa.alias("gfa_sqm"), gpr.alias("gpr"))
 
 
-def _zeros(n: Column) -> Column:
-    """``n`` zero characters (none when ``n`` is not positive)."""
-    return F.array_join(F.array_repeat(F.lit("0"), F.greatest(n, F.lit(0))), "")
-
-
-def _plain_from_scientific(text: Column) -> Column:
-    """``d.ddd[eE][+-]xx`` written out without an exponent, with a digit after the point."""
-    pattern = r"^(-?)([0-9])(?:\.([0-9]*))?[eE]([+-]?[0-9]+)$"
-    sign = F.regexp_extract(text, pattern, 1)
-    lead = F.regexp_extract(text, pattern, 2)
-    frac = F.regexp_replace(F.regexp_extract(text, pattern, 3), "0+$", "")
-    exp = F.regexp_extract(text, pattern, 4).cast("int")
-    small = F.concat(sign, F.lit("0."), _zeros(-exp - 1), lead, frac)
-    whole = F.concat(sign, lead, frac, _zeros(exp - F.length(frac)), F.lit(".0"))
-    split = F.concat(sign, lead, F.substr(frac, F.lit(1), exp), F.lit("."), F.substr(frac, exp + 1))
-    return F.when(exp < 0, small).when(F.length(frac) <= exp, whole).otherwise(split)
-
-
 def double_text(c) -> Column:
     """Shortest decimal text of a double that reads back as the same value.
 
     Always has a digit after the point and never an exponent (``1.3``, ``0.0``,
     ``0.0001``, ``0.00001``); infinities read ``inf`` and ``-inf``; NULL gives NULL.
 
-    Spark's own text of a double carries its significant digits. With at most 15 of
-    them it is already the shortest form (written out without the exponent when it has
-    one). With 16 or 17, a rounding to 15 or 16 digits may also read back as the same
-    value, so the shortest such rounding is taken. Everything stays a native expression.
+    Spark's own text of a double carries its significant digits; in plain notation with
+    at most 15 of them it is already the answer. Otherwise, where it has 16 or 17 digits
+    a rounding to 15 or 16 may also read back as the same value, so the shortest such
+    count is used, and the value is printed in fixed notation with just enough decimals
+    for that many significant digits (at least one).
     """
     c = _col(c)
     s = c.cast("string")
-    # At most 16 characters before any exponent, sign aside: at most 15 digits.
-    short = F.length(F.replace(F.substring_index(s, "E", 1), F.lit("-"), F.lit(""))) <= 16
-    scientific = s.contains("E")
-    rounded = {p: F.format_string(f"%.{p - 1}e", c) for p in (15, 16, 17)}
-
-    def reads_back(text: Column) -> Column:
-        return text.try_cast("double") == c
-
-    shortest = (F.when(reads_back(rounded[15]), rounded[15])
-                 .when(reads_back(rounded[16]), rounded[16])
-                 .otherwise(rounded[17]))
+    mantissa = F.regexp_extract(s, r"^-?([0-9.]+)", 1)
+    n = F.length(F.regexp_replace(F.regexp_replace(F.replace(mantissa, F.lit("."), F.lit("")), "^0+", ""),
+                                  "0+$", ""))
+    fifteen, sixteen = F.format_string("%.14e", c), F.format_string("%.15e", c)
+    digits = (F.when(n <= 15, n)
+               .when(fifteen.try_cast("double") == c, F.lit(15))
+               .when(sixteen.try_cast("double") == c, F.lit(16))
+               .otherwise(F.lit(17)))
+    exponent = F.regexp_extract(F.format_string("%.16e", c), r"e([+-][0-9]+)$", 1).cast("int")
+    decimals = F.greatest(digits - 1 - exponent, F.lit(1))
+    fixed = F.call_function("format_string", F.concat(F.lit("%."), decimals.cast("string"), F.lit("f")), c)
+    # Plain text of at most 16 characters has at most 15 significant digits and is
+    # already the answer; only longer or scientific texts are printed anew.
+    plain = ~s.contains("E") & (F.length(s) <= 16)
     return (F.when(c.isNull(), F.lit(None).cast("string"))
              .when(c == F.lit(float("inf")), F.lit("inf"))
              .when(c == F.lit(float("-inf")), F.lit("-inf"))
              .when(F.isnan(c), F.lit("nan"))
-             .when((c == 0) | (~scientific & short), s)
-             .when(scientific & short, _plain_from_scientific(s))
-             .otherwise(_plain_from_scientific(shortest)))
+             .when((c == 0) | plain, s)
+             .otherwise(fixed))
