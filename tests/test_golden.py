@@ -204,3 +204,36 @@ def test_stations_audits_and_lengths(spark):
     s = summary.collect()[0]
     assert (s["length_low"], s["length_high"]) == (0, 20)
     assert {(r["extreme"], r["id"]) for r in findings.collect()} == {("low", 8), ("high", 4)}
+
+
+def test_geocoding_rules(spark):
+    from landlens.operators.geocode import geocode_batch
+    # Made-up addresses and gazetteer candidates.
+    requests = spark.createDataFrame(
+        [(1, "inside", "East"), (2, "far", "East"), (3, "far", None), (4, "unknown", "East"), (5, None, "East"),
+         (6, "edge", "East"), (7, "far", "West"), (8, "tied", None)],
+        "request_id long, address string, region string")
+    hits = spark.createDataFrame(
+        [("inside", 2, 1.5, 104.0), ("inside", 1, 1.4, 103.9), ("far", 1, 50.0, 10.0), ("far,East", 1, 60.0, 20.0),
+         ("far,East", 1, 40.0, 30.0), ("edge", 1, 35.0, 135.0), ("tied", 1, 2.0, 104.5), ("tied", 1, 2.0, 104.1)],
+        "query string, candidate_rank int, latitude double, longitude double").withColumn("display_name", F.lit("x"))
+    got = {r["request_id"]: (r["latitude"], r["longitude"], r["source"])
+           for r in geocode_batch(requests, hits).collect()}
+    assert got[1] == (1.4, 103.9, "address")
+    # Outside the box: the region-qualified best candidate is taken unchecked.
+    assert got[2] == (40.0, 30.0, "address_region")
+    assert got[3] == (None, None, None) and got[7] == (None, None, None)
+    assert got[4] == (None, None, None) and got[5] == (None, None, None)
+    assert got[6] == (35.0, 135.0, "address")
+    assert got[8] == (2.0, 104.1, "address")
+
+
+def test_first_page_text(spark):
+    from landlens.operators.tender import first_page_text
+    ts = [dt.datetime(2024, 1, d) for d in (1, 2, 3)]
+    pages = spark.createDataFrame(
+        [(1, 1, "old", ts[0]), (1, 1, "new", ts[1]), (1, 2, "later page", ts[2]), (2, 2, "no first page", ts[0]),
+         (3, 1, "b", ts[1]), (3, 1, "a", ts[1]), (4, 1, None, ts[0])],
+        "doc_id long, page_no int, text string, extracted_at timestamp_ntz")
+    got = {r["doc_id"]: r["text"] for r in first_page_text(pages).collect()}
+    assert got == {1: "new", 2: "", 3: "b", 4: ""}
