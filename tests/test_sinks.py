@@ -11,6 +11,7 @@ import tempfile
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import SF, SF_SMALL, assert_same_rows
 from landlens.operators.records import latest_versions
@@ -182,3 +183,27 @@ def test_zoned_records_fill_zone_and_region_from_first_address(spark):
     both = joined.dropna(subset=["zone_first"])
     assert (both["zone"] == both["zone_first"]).all()
     assert joined.loc[~joined.index.isin(first.index), ["zone", "region"]].isna().all().all()
+
+
+def test_sale_records_publish_writes_only_frames_passing_their_gates(spark):
+    from landlens.plans import locations
+    root = _fresh()
+    manifest = places.sale_records_publish(spark, SF_SMALL, root=root).orderBy("position").collect()
+    assert [(r["position"], r["table_name"]) for r in manifest] == [(1, "gls_sale"), (2, "gls_sale_zone")]
+    frames = [sales.sale_records_load(spark, SF_SMALL, out=os.path.join(_fresh(), "a")),
+              locations.sale_zone_lookup(spark, SF_SMALL, out=os.path.join(_fresh(), "b"))]
+    for r, frame in zip(manifest, frames):
+        # The gate: at least one row and no NULL in the first column (a NULL parcel name
+        # gives a NULL sale id, so the records frame can fail it).
+        n, filled = frame.agg(F.count(F.lit(1)), F.count(frame.columns[0])).first()
+        assert r["written"] == (n > 0 and n == filled)
+        assert (r["row_count"], r["column_count"]) == (n, len(frame.columns))
+        assert os.path.exists(os.path.join(root, r["table_name"])) == r["written"]
+
+
+def test_lookup_tables_publish_follows_fixed_gates(spark):
+    root = _fresh()
+    manifest = places.lookup_tables_publish(spark, SF_SMALL, root=root).orderBy("position").collect()
+    assert [(r["table_name"], r["written"]) for r in manifest] == [
+        ("address_ref", True), ("poi_ref", False), ("geocode_req", True)]
+    assert sorted(os.listdir(root)) == ["address_ref", "geocode_req"]
