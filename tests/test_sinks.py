@@ -97,8 +97,8 @@ def test_address_csv_round_trip(spark):
     got = places.address_csv_scan(spark, SF_SMALL, out=os.path.join(_fresh(), "csv"))
     want = read_table(spark, SF_SMALL, "address_point").select(
         "address_dwid", "zone", "region", "latitude", "longitude").toPandas().rename(columns={"address_dwid": "poi_b"})
-    # CSV cannot tell an empty text from a missing one; both read back as NULL.
-    want = want.replace({"": None})
+    # A missing value is written as an empty field and reads back as NULL; empty text is
+    # written quoted and reads back as empty text.
     assert_same_rows(got, want, float_tol=0.0)
 
 
