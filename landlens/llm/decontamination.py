@@ -1,11 +1,15 @@
 """Removal of benchmark passages from training documents.
 
-Benchmark items are cut into windows of ten words, and their hashes are broadcast while they
-are few. Every window of a document is looked up, and hits are verified on the words themselves.
+Benchmark items are cut into windows of ten words, whose hashes are broadcast while they are few.
+A document need not look up all its windows: each of them holds a whole five-word piece that
+starts at a multiple of six, so only these pieces are looked up among the benchmark's. Around the
+ones found, every window is looked up, and hits are verified on the words themselves.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from landlens.llm.texts import read_table, without_documents
@@ -21,11 +25,15 @@ def _words(text: str) -> Column:
     return F.array_remove(F.split(F.coalesce(F.col(text), F.lit("")), SEPARATORS), "")
 
 
-def _windows(words: str, length: Column) -> Column:
-    """Hashes of all runs of ``length`` words, by position; none if there are fewer words."""
+def _hash(words: str, at: Column, length: int | Column) -> Column:
+    # lower() finds a superset of the ASCII-only matches, which the exact words then decide.
+    return F.xxhash64(F.transform(F.slice(words, at + 1, length), F.lower))
+
+
+def _starts(words: str, length: int | Column, step: int = 1) -> Column:
+    """Starts of the runs of ``length`` words at multiples of ``step``; NULL if there are fewer words."""
     last = F.size(words) - length
-    return F.when(last >= 0, F.transform(F.sequence(F.lit(0), F.greatest(last, F.lit(0))),
-                                         lambda i: F.xxhash64(F.slice(words, i + 1, length))))
+    return F.when(last >= 0, F.sequence(F.lit(0), F.greatest(last, F.lit(0)), F.lit(step)))
 
 
 def _exact(words: str, at: Column, length: Column) -> Column:
@@ -39,16 +47,35 @@ def benchmark_windows(benchmark: DataFrame, window: int = 10) -> DataFrame:
     texts without words have none. Repeated items are listed once.
     """
     words = benchmark.select("item_id", _words("text").alias("words")).where(F.size("words") > 0)
-    # lower() finds a superset of the ASCII-only matches, which the passage then decides.
-    words = words.withColumn("length", F.least(F.size("words"), F.lit(window))) \
-        .withColumn("lowered", F.transform("words", F.lower))
-    return (words.select("item_id", "words", "length", F.posexplode(_windows("lowered", F.col("length"))))
-            .select("length", F.col("col").alias("hash"), "item_id",
+    words = words.withColumn("length", F.least(F.size("words"), F.lit(window)))
+    return (words.select("item_id", "words", "length", F.explode(_starts("words", F.col("length"))).alias("pos"))
+            .select("length", _hash("words", F.col("pos"), F.col("length")).alias("hash"), "item_id",
                     _exact("words", F.col("pos"), F.col("length")).alias("passage"))
             .groupBy("length", "hash", "passage")
             .agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
 
 
+def _hits(words: DataFrame, known: DataFrame, length: int, small: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Occurrences ``(doc_id, text_key, pos, length, items)`` of the benchmark windows of one length."""
+    piece = (length + 1) // 2
+    step = length - piece + 1
+    known = known.where(F.col("length") == length)
+    parts = known.select(F.split("passage", " ").alias("own")) \
+        .select(F.explode(F.transform(F.sequence(F.lit(0), F.lit(step - 1)), lambda i: _hash("own", i, piece)))
+                .alias("part")).distinct()
+    looked_up = F.transform(_starts("words", piece, step), lambda i: _hash("words", i, piece))
+    near = (words.select("doc_id", "text_key", "words", F.posexplode(looked_up).alias("nth", "part"))
+            .join(small(parts), "part", "left_semi"))
+    first = F.greatest(F.col("nth") * step - (step - 1), F.lit(0))
+    last = F.least(F.col("nth") * step, F.size("words") - length)
+    return (near.where(first <= last)
+            .select("doc_id", "text_key", "words", F.explode(F.sequence(first, last)).alias("pos"))
+            .withColumn("hash", _hash("words", F.col("pos"), length))
+            .join(small(known), "hash")
+            .where(_exact("words", F.col("pos"), F.lit(length)) == F.col("passage"))
+            .select("doc_id", "text_key", "pos", "length", "items"))
+
+
 def _covered(spans: Column) -> Column:
     """Words covered by a sorted array of (pos, length)."""
     start = F.struct(F.lit(0).alias("n"), F.lit(0).alias("end"))
@@ -68,18 +95,12 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> Da
     """
     known = benchmark_windows(benchmark, window).persist()
     sizes = known.groupBy("length").count().collect()
-    if sum(r["count"] for r in sizes) <= BROADCAST_WINDOWS:
-        known = F.broadcast(known)
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     words = keyed.select("doc_id", "text_key", _words("text").alias("words"))
-    lowered = words.withColumn("lowered", F.transform("words", F.lower))
+    few = sum(r["count"] for r in sizes) <= BROADCAST_WINDOWS
     hits = None
     for length in sorted(r["length"] for r in sizes):
-        found = (lowered.select("doc_id", "text_key", "words",
-                                F.posexplode(_windows("lowered", F.lit(length))).alias("pos", "hash"))
-                 .join(known.where(F.col("length") == length), "hash")
-                 .where(_exact("words", F.col("pos"), F.lit(length)) == F.col("passage"))
-                 .select("doc_id", "text_key", "pos", "length", "items"))
+        found = _hits(words, known, length, F.broadcast if few else lambda table: table)
         hits = found if hits is None else hits.union(found)
     counted = words.select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"))
     if hits is None:
