@@ -26,7 +26,9 @@ STRFTIME = {
     "%d": (r"[0-9]{1,2}", "d", "dd"),
     "%m": (r"[0-9]{1,2}", "M", "MM"),
     "%Y": (r"[0-9]{4}", "yyyy", "yyyy"),
+    "%y": (r"[0-9]{2}", "yy", "yy"),
     "%B": ("(?:" + MONTHS + ")", "MMMM", "MMMM"),
+    "%b": ("(?:" + "|".join(m[:3] for m in MONTHS.split("|")) + ")", "MMM", "MMM"),
     "%H": (r"[0-9]{1,2}", "H", "HH"),
     "%M": (r"[0-9]{1,2}", "m", "mm"),
     "%S": (r"[0-9]{1,2}", "s", "ss"),
@@ -65,6 +67,10 @@ def strptime_pattern(fmt: str) -> tuple[str, str, str]:
             guard, parse, out = guard + g, parse + p, out + o
             i += 2
             continue
+        if token == "%%":
+            i += 1
+        elif token.startswith("%"):
+            raise ValueError(f"unsupported date directive {token!r} in {fmt!r}")
         ch = fmt[i]
         if ch.isalpha():
             guard, parse, out = guard + ch, parse + f"'{ch}'", out + f"'{ch}'"
@@ -78,9 +84,17 @@ def strptime_pattern(fmt: str) -> tuple[str, str, str]:
 
 def parse_date(c, fmt: str) -> Column:
     """Parse text with a strptime format such as ``'%d/%m/%Y'``; NULL when it does not fit."""
+    return parse_time(c, fmt).cast("date")
+
+
+def parse_time(c, fmt: str) -> Column:
+    """Parse text with a strptime format into a timestamp, time of day included."""
     guard, parse, _ = strptime_pattern(fmt)
     c = _col(c)
-    return F.when(c.rlike(guard), F.try_to_date(c, parse))
+    time = F.try_to_timestamp(c, F.lit(parse))
+    if "%y" in fmt:  # 69 to 99 are years of the last century
+        time = F.when(F.year(time) >= 2069, time - F.make_ym_interval(F.lit(100))).otherwise(time)
+    return F.when(c.rlike(guard), time)
 
 
 def parse_date_inferred(c, dayfirst: bool = True, yearfirst: bool = False) -> Column:
@@ -127,7 +141,7 @@ def time_index_inferred(c, unit: str = "M", dayfirst: bool = True, yearfirst: bo
 def reformat_date(c, input_format: str, output_format: str = "%d/%m/%Y") -> Column:
     """Parse with one strptime format and print with another; NULL when parsing fails."""
     _, _, out = strptime_pattern(output_format)
-    return F.date_format(parse_date(c, input_format), out)
+    return F.date_format(parse_time(c, input_format), out)
 
 
 def time_diff(a, b, unit: str = "D", fmt: str = "%Y%m%d") -> Column:
@@ -137,9 +151,5 @@ def time_diff(a, b, unit: str = "D", fmt: str = "%Y%m%d") -> Column:
     """
     if unit not in UNIT_DAYS:
         raise ValueError(f"unknown time unit: {unit!r}")
-    if fmt == "%Y%m%d":
-        da, db = (parse_form(_col(x).cast("string"), "yyyyMMdd") for x in (a, b))
-    else:
-        da, db = (parse_date(_col(x).cast("string"), fmt) for x in (a, b))
-    days = (F.unix_date(da) - F.unix_date(db)).cast("double")
-    return days / F.lit(UNIT_DAYS[unit])
+    ta, tb = (F.unix_micros(parse_time(_col(x).cast("string"), fmt)) for x in (a, b))
+    return (ta - tb) / F.lit(86_400_000_000.0) / F.lit(UNIT_DAYS[unit])

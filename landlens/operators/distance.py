@@ -7,10 +7,10 @@ listed under the (at most eight) cubes its radius box touches. Because a chord i
 longer than the surface distance, every in-range pair meets in exactly one cube, so an
 equi-join on the cube key followed by the exact distance filter returns each pair once.
 
-Cubes holding more reference points than ``hot_cell_rows`` are split by a salt on the
+Cubes in which more than ``pairs_per_task`` pairs of points meet are split by a salt on the
 reference id and the matching master rows are replicated once per salt, so a dense
-cell is spread over several tasks instead of landing in one. The table of hot cells is
-broadcast: it has at most (reference rows / ``hot_cell_rows``) entries.
+cube is spread over several tasks instead of landing in one, whichever side is dense. The
+table of these cubes is broadcast while it is short.
 """
 
 from __future__ import annotations
@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from landlens.functions.geo import (CHORD_MAX_M, chord_distance, ecef,
                                     geodesic_distance, valid_point)
 
-HOT_CELL_ROWS = 1_000_000
+PAIRS_PER_TASK = 5_000_000
+#: Dense cubes up to which their table is broadcast (about 40 bytes each).
+BROADCAST_CUBES = 100_000
 
 
 def _points(df: DataFrame, id_col: str, lat: str, lon: str, carry: list[str], prefix: str) -> DataFrame:
@@ -45,7 +47,7 @@ def distance_pairs(master: DataFrame, ref: DataFrame, master_id: str, ref_id: st
                    limit_m: float, master_carry: list[str] | None = None,
                    ref_carry: list[str] | None = None, include_zero: bool = False,
                    lat: str = "latitude", lon: str = "longitude",
-                   hot_cell_rows: int | None = HOT_CELL_ROWS) -> DataFrame:
+                   pairs_per_task: int = PAIRS_PER_TASK) -> DataFrame:
     """All (master, reference) pairs within ``limit_m`` metres, with their distance.
 
     Returns ``poi_a`` (master id), ``poi_b`` (reference id), ``distance_m`` (geodesic
@@ -70,11 +72,14 @@ def distance_pairs(master: DataFrame, ref: DataFrame, master_id: str, ref_id: st
           .withColumn("cz", F.explode(_axis_cells(F.col("a_z"), size, r))))
     keys = ["cx", "cy", "cz"]
 
-    if hot_cell_rows:
-        hot = (b.groupBy(*keys).count()
-                .where(F.col("count") > hot_cell_rows)
-                .select(*keys, F.ceil(F.col("count") / hot_cell_rows).cast("int").alias("salts")))
-        hot = F.broadcast(hot)
+    hot = (a.groupBy(*keys).agg(F.count(F.lit(1)).alias("na"))
+            .join(b.groupBy(*keys).agg(F.count(F.lit(1)).alias("nb")), keys)
+            .where(F.col("na") * F.col("nb") > pairs_per_task)
+            .select(*keys, F.least("nb", F.ceil(F.col("na") * F.col("nb") / pairs_per_task)).cast("int")
+                    .alias("salts"))).persist()
+    dense = hot.count()
+    if dense:
+        hot = F.broadcast(hot) if dense <= BROADCAST_CUBES else hot
         b = (b.join(hot, keys, "left")
               .withColumn("salt", F.when(F.col("salts").isNull(), F.lit(0))
                           .otherwise(F.pmod(F.xxhash64("b_id"), F.col("salts")).cast("int")))

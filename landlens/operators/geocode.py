@@ -40,8 +40,12 @@ def geocode_pairs(pairs: DataFrame, gazetteer: DataFrame, box: dict | None = Non
                 .withColumn("__inside", in_box("lat1", "lon1", **box))
                 .withColumn("__retry", F.when(F.col("lat1").isNotNull() & ~F.col("__inside"),
                                               F.concat(F.col("address"), F.lit(","), F.col("region")))))
-    out = out.join(retry, "__retry", "left")
-    return out.select(
+    # Only pairs that need a retry are joined again: the others have no key, and would all
+    # meet in one task.
+    settled = out.where(F.col("__retry").isNull()).withColumns(
+        {"lat2": F.lit(None).cast("double"), "lon2": F.lit(None).cast("double")})
+    again = out.where(F.col("__retry").isNotNull()).join(retry, "__retry", "left")
+    return settled.unionByName(again).select(
         "address", "region",
         F.when(F.col("__inside"), F.col("lat1")).otherwise(F.col("lat2")).alias("latitude"),
         F.when(F.col("__inside"), F.col("lon1")).otherwise(F.col("lon2")).alias("longitude"),

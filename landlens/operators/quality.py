@@ -20,10 +20,10 @@ def text_length_findings(df: DataFrame, id_col: str, columns: list[str]) -> tupl
     Returns ``(summary, findings)``. ``summary`` has ``column_name, length_low,
     length_high, length_mean, length_std`` (sample deviation; NULL below two values);
     ``findings`` has ``column_name, extreme ('low' or 'high'), id``. Lengths are in code
-    points and NULL values are skipped; repeated rows count each time.
+    points and NULL values are skipped, so a column of only NULLs has NULL statistics and
+    no findings; repeated rows count each time.
     """
-    long = _long_form(df, id_col, columns).where(F.col("value").isNotNull()) \
-        .withColumn("len", F.length("value"))
+    long = _long_form(df, id_col, columns).withColumn("len", F.length("value"))
     summary = long.groupBy("column_name").agg(
         F.min("len").cast("int").alias("length_low"), F.max("len").cast("int").alias("length_high"),
         F.avg("len").alias("length_mean"), F.stddev_samp("len").alias("length_std"))

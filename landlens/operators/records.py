@@ -30,15 +30,16 @@ def latest_versions(rows: DataFrame, key: str = "row_id", order: Sequence[str] =
 
     Exact repeated rows count once. The remaining columns break any tie that is left,
     so the result never depends on row order. ``versions_col`` counts the distinct rows
-    delivered for the key. Repeats are removed first with a shuffle on the whole row,
-    which spreads a key with many versions over many tasks; the per-key reduction is
-    then combined map-side.
+    delivered for the key: repeats are then removed first with a shuffle on the whole
+    row, which spreads a key with many versions over many tasks. Without that count no
+    such shuffle is needed, since repeats do not change a maximum. The per-key reduction
+    is combined map-side.
     """
     cols = rows.columns
     aggs = [F.max_by(F.struct(*[F.col(c) for c in cols]), version_ranking(cols, key, order)).alias("w")]
     if versions_col:
         aggs.append(F.count(F.lit(1)).alias(versions_col))
-    out = rows.dropDuplicates().groupBy(key).agg(*aggs)
+    out = (rows.dropDuplicates() if versions_col else rows).groupBy(key).agg(*aggs)
     return out.select(*[F.col(f"w.{c}").alias(c) for c in cols],
                       *([versions_col] if versions_col else []))
 
@@ -153,16 +154,14 @@ def balance_metrics(df: DataFrame, area: str = "site_area_sqm", gpr: str = "gpr"
     return out.withColumn(area, a1)
 
 
-def master_schema(master_columns: DataFrame, max_columns: int = 10_000) -> T.StructType:
+def master_schema(master_columns: DataFrame) -> T.StructType:
     """Target schema from a (column_pos, column_name, data_type) table.
 
     The table describes columns, not data, so it is small by nature; it is read to the
-    driver once, with a guard on its size.
+    driver once.
     """
-    rows = master_columns.select("column_pos", "column_name", "data_type").limit(max_columns + 1).collect()
-    if len(rows) > max_columns:
-        raise ValueError("master column table is too large to be a schema")
-    rows = sorted(rows, key=lambda r: r["column_pos"])
+    rows = sorted(master_columns.select("column_pos", "column_name", "data_type").collect(),
+                  key=lambda r: r["column_pos"])
     return T.StructType([T.StructField(r["column_name"], T._parse_datatype_string(r["data_type"]))
                          for r in rows])
 

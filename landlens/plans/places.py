@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landlens.functions.text import extract_bracketed, extract_numbers, remove_brackets
@@ -22,6 +22,17 @@ CSV_WRITE_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false",
                      "ignoreTrailingWhiteSpace": "false"}
 
 
+# Line breaks and their written forms; the per cent sign comes first, so that it can be undone.
+LINE_BREAKS = [("%", "%25"), ("\n", "%0A"), ("\r", "%0D")]
+
+
+def _replaced(name: str, pairs: list[tuple[str, str]]) -> Column:
+    c = F.col(name)
+    for a, b in pairs:
+        c = F.replace(c, F.lit(a), F.lit(b))
+    return c
+
+
 def read_address_csv(spark: SparkSession, path: str) -> DataFrame:
     """Address CSV (with header) read with its declared schema; id renamed to ``poi_b``."""
     df = spark.read.schema(ADDRESS_CSV_SCHEMA).option("header", "true").option("mode", "FAILFAST").csv(path)
@@ -29,10 +40,17 @@ def read_address_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def address_csv_scan(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Write the address table as CSV with a header, then scan it back for pair joins."""
+    """Write the address table as CSV with a header, then scan it back for pair joins.
+
+    Line breaks in texts are written as ``%0A`` and ``%0D``, so that every line is one row
+    and large files can still be split.
+    """
     out = out or fresh_path(spark, "address_csv")
-    read_table(spark, data_dir, "address_point").write.options(**CSV_WRITE_OPTIONS).csv(out)
-    return read_address_csv(spark, out)
+    df = read_table(spark, data_dir, "address_point")
+    texts = [c for c, kind in df.dtypes if kind == "string"]
+    df.withColumns({c: _replaced(c, LINE_BREAKS) for c in texts}).write.options(**CSV_WRITE_OPTIONS).csv(out)
+    back = [(b, a) for a, b in reversed(LINE_BREAKS)]
+    return read_address_csv(spark, out).withColumns({c: _replaced(c, back) for c in ("zone", "region")})
 
 
 def address_case_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -76,7 +94,8 @@ def station_name_match(spark: SparkSession, data_dir: str) -> DataFrame:
     with a line-code group. Every rail-station point's name, with its bracket groups
     (exits, codes) removed, is matched to them; points without a close name are absent.
     """
-    canonical = N.station_line_counts(station_codes(spark, data_dir)).select("station")
+    canonical = station_codes(spark, data_dir).select(
+        remove_brackets("poi_name", remove_content=True).alias("station"))
     stations = (read_table(spark, data_dir, "poi_point", ["poi_id", "poi_name", "poi_type"])
                 .where(F.col("poi_type") == "mrt_station")
                 .select("poi_id", remove_brackets("poi_name", remove_content=True).alias("station"))

@@ -21,7 +21,7 @@ from landlens.streaming.store import ChangeLog, Commits
 AUDITED_TEXT = ["land_parcel_name", "land_use_type", "project_type"]
 # Columns every sale-record load needs.
 SALE_REQUIRED = ["row_id", "land_parcel_name", "latitude", "longitude", "date_award", "site_area_sqm",
-                 "gpr", "gfa_sqm", "land_use_type", "ingested_at", "source_file"]
+                 "gpr", "gfa_sqm", "successful_price", "land_use_type", "ingested_at", "source_file"]
 # A renaming applied by the rename job: old names and new names, paired by position.
 RENAME_OLD = ["date_award", "site_area_sqm", "gfa_sqm", "gpr", "latitude"]
 RENAME_NEW = ["award_date", "area", "gfa", "plot_ratio", "lat", "ignored_extra"]

@@ -37,6 +37,13 @@ def table_writer(mode: str = "overwrite") -> Callable[[DataFrame, str], None]:
     return write
 
 
+def jdbc_writer(url: str, properties: dict[str, str], mode: str = "overwrite") -> Callable[[DataFrame, str], None]:
+    """Writer that stores each frame as a table of a database."""
+    def write(df: DataFrame, name: str) -> None:
+        df.write.jdbc(url, name, mode=mode, properties=properties)
+    return write
+
+
 def gated_publish(spark: SparkSession, frames: Sequence[DataFrame] | DataFrame,
                   names: Sequence[str] | str, gates: Sequence[Gate] | Gate | None,
                   writer: Callable[[DataFrame, str], None]) -> DataFrame:
@@ -45,7 +52,7 @@ def gated_publish(spark: SparkSession, frames: Sequence[DataFrame] | DataFrame,
     A single frame, name or gate may be passed bare. Unequal numbers of frames and
     names raise before anything is written. A gate is a boolean (any truthy ``bool``-like
     value) or a function of the frame. Frames beyond the last gate are not written.
-    Writes are not atomic across tables.
+    All gates are evaluated before the first write. Writes are not atomic across tables.
     """
     if isinstance(frames, DataFrame):
         frames = [frames]
@@ -57,14 +64,11 @@ def gated_publish(spark: SparkSession, frames: Sequence[DataFrame] | DataFrame,
         gates = [gates]
     if len(frames) != len(names):
         raise ValueError(f"unequal number of frames and names: {len(frames)} and {len(names)}")
+    passed = [bool(gate(df) if callable(gate) else gate) for df, gate in zip(frames, gates)]
+    passed += [False] * (len(frames) - len(passed))
     manifest = []
-    for i, (df, name) in enumerate(zip(frames, names)):
-        written = False
-        if i < len(gates):
-            gate = gates[i]
-            ok = gate(df) if callable(gate) else gate
-            if bool(ok):
-                writer(df, name)
-                written = True
+    for i, (df, name, written) in enumerate(zip(frames, names, passed)):
+        if written:
+            writer(df, name)
         manifest.append((i + 1, name, written, df.count(), len(df.columns)))
     return spark.createDataFrame(manifest, MANIFEST_SCHEMA)

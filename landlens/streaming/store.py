@@ -1,6 +1,5 @@
 """Stored forms of keyed tables that jobs keep current.
 
-``SnapshotTable`` keeps complete, committed snapshots of a table, one per run.
 ``ChangeLog`` keeps, per micro-batch, only the rows of the keys that batch changed; the
 current table is the row of each key from its latest batch. Writing a batch replaces
 that batch's folder, so replaying a batch after a failure leaves the same contents.
@@ -14,35 +13,6 @@ from pyspark.sql import functions as F
 from landlens.session import list_dirs, path_exists
 
 
-class SnapshotTable:
-    """Committed snapshots of one table under ``root``."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root.rstrip("/")
-
-    def _epochs(self) -> list[int]:
-        out = []
-        for name in list_dirs(self.spark, self.root):
-            if name.startswith("epoch=") and path_exists(self.spark, f"{self.root}/{name}/_SUCCESS"):
-                out.append(int(name.split("=", 1)[1]))
-        return sorted(out)
-
-    def latest_epoch(self, before: int | None = None) -> int | None:
-        epochs = [e for e in self._epochs() if before is None or e < before]
-        return epochs[-1] if epochs else None
-
-    def read(self, before: int | None = None) -> DataFrame | None:
-        """The newest committed snapshot (older than ``before`` when given), or None."""
-        epoch = self.latest_epoch(before)
-        if epoch is None:
-            return None
-        return self.spark.read.parquet(f"{self.root}/epoch={epoch}")
-
-    def write(self, df: DataFrame, epoch: int) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/epoch={epoch}")
-
-
 class ChangeLog:
     """A keyed table stored as the changed rows of each micro-batch under ``root``.
 

@@ -140,8 +140,8 @@ def test_salted_hot_cells_give_the_same_pairs(spark):
     a_rows = [(i, 1.3 + float(x), 103.8 + float(y)) for i, (x, y) in enumerate(rng.uniform(-0.01, 0.01, (40, 2)))]
     b_rows = [(100 + i, 1.3 + float(x), 103.8 + float(y)) for i, (x, y) in enumerate(rng.uniform(-0.01, 0.01, (60, 2)))]
     a, b = _points(spark, a_rows), _points(spark, b_rows)
-    plain = D.distance_pairs(a, b, "id", "id", 500.0, hot_cell_rows=None)
-    salted = D.distance_pairs(a, b, "id", "id", 500.0, hot_cell_rows=5)
+    plain = D.distance_pairs(a, b, "id", "id", 500.0, pairs_per_task=10**12)
+    salted = D.distance_pairs(a, b, "id", "id", 500.0, pairs_per_task=5)
     assert sorted(plain.collect()) == sorted(salted.collect())
 
 
