@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 from functools import cache
 
@@ -25,8 +26,8 @@ from landlens.session import fresh_path
 WINDOW, END_ID = 2048, 1
 #: Texts of a shard, on average: its index stays small and a search in it cheap.
 SHARD_TEXTS = 1000
-#: Distinct words whose ids a task remembers.
-WORDS_KEPT = 400_000
+#: Distinct words whose ids a Python worker remembers (about 200 bytes each).
+WORDS_KEPT = 1_000_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary, frequency binary"
 PIECE_SCHEMA = pa.schema([(c, pa.int64()) for c in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")]
                          + [("ids", pa.binary()), ("frequency", pa.binary())])
@@ -39,24 +40,55 @@ def _tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
+def _marks() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-case forms of all bytes, and which are ASCII letters and which end words."""
+    lower = np.arange(256, dtype=np.uint8)
+    lower[65:91] += 32
+    letter, mark = np.zeros(256, bool), np.zeros(256, bool)
+    letter[97:123] = True
+    mark[list(b".,!?:;#$%&*")] = True
+    return lower, letter, mark
+
+
+LOWER, LETTER, MARK = _marks()
+
+
 class _WordIds:
-    """Ids of texts by way of their words, for tokenizers that never join what white space separates."""
+    """Ids of texts by way of their words, for tokenizers that ignore case and white space and
+    keep letters apart from marks."""
 
     def __init__(self, path: str) -> None:
         self.tokenizer, self.known = _tokenizer(path), {}
 
-    def __call__(self, texts: list[bytes]) -> list[np.ndarray]:
-        words = [t.split() for t in texts]
-        new = list({w for own in words for w in own if w not in self.known})
+    def __call__(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+        if b"<|" not in data.tobytes():  # special tokens are matched as they are written
+            data = LOWER[data]
+            apart = np.flatnonzero(LETTER[data[:-1]] & MARK[data[1:]]) + 1
+            data = np.insert(data, apart, 32)
+            offsets = offsets + np.searchsorted(apart, offsets, "left")
+        words = [t.split() for t in split_texts(data, offsets)]
+        new = {w for own in words for w in own if w not in self.known}
         if len(self.known) + len(new) > WORDS_KEPT:
             self.known.clear()
-            new = list({w for own in words for w in own})
-        for word, coded in zip(new, self.tokenizer.encode_batch([w.decode() for w in new], add_special_tokens=False)):
-            self.known[word] = np.array(coded.ids, np.uint32).tobytes()
+            new = {w for own in words for w in own}
+        plain = [w for w in new if w.isalpha() and w.islower()]
+        other = [w for w in new if not (w.isalpha() and w.islower())]
+        model = self.tokenizer.model
+        for word in plain:  # nothing to normalise or split
+            self.known[word] = array("I", [t.id for t in model.tokenize(word.decode())]).tobytes()
+        for word, coded in zip(other, self.tokenizer.encode_batch([w.decode() for w in other],
+                                                                  add_special_tokens=False)):
+            self.known[word] = array("I", coded.ids).tobytes()
         end = np.array([END_ID], np.uint32).tobytes()
         return [np.frombuffer(b"".join([*map(self.known.__getitem__, own), end]), np.uint32) for own in words]
 
 
+@cache
+def _coder(path: str) -> _WordIds:
+    """One memory of words for all tasks of a Python worker."""
+    return _WordIds(path)
+
+
 def _crc(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
@@ -65,13 +97,13 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> D
     """Windows that documents fill alone (without their ids), the rest of each document (with
     them), and one row for each task that counts in how many documents each id occurs."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder = _WordIds(tokenizer)
+        coder = _coder(tokenizer)
         size = coder.tokenizer.get_vocab_size()
         narrow = np.uint16 if size <= 1 << 16 else np.uint32
         frequency, seen = np.zeros(size, np.int64), np.zeros(size, bool)
         for rows, data, offsets in text_slices(batches):
             out = []
-            for doc_id, ids in zip(rows.column(0).to_pylist(), coder(split_texts(data, offsets))):
+            for doc_id, ids in zip(rows.column(0).to_pylist(), coder(data, offsets)):
                 seen[:] = False
                 seen[ids] = True
                 frequency += seen
@@ -169,7 +201,8 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, window:
     A document is its text's ids and an end mark; a NULL text is the end mark alone. Each row
     of the result is a piece of a document: ``length`` ids from ``start`` on lie at ``offset``
     of sequence ``sequence_id``. Repeated rows are packed as often as they occur. ``tokenizer``
-    is a file that every executor can read, of a tokenizer that drops white space.
+    is a file that every executor can read, of a tokenizer that ignores
+    case and white space and keeps letters apart from marks.
     """
     path = fresh_path(spark, "pieces")
     tokenised_pieces(docs, tokenizer, window).write.option("compression", "zstd").parquet(path)

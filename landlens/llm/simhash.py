@@ -72,7 +72,7 @@ def _chain_keys(fp: str, distance: int) -> list:
 def _spanning_links(values: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links that join the values within ``distance`` bits of each other, one fewer than
     the values of each connected group: every value reached looks only at those not yet reached."""
-    rest = values
+    rest = values.view(np.uint64)  # bits are counted without a sign
     while len(rest) > 1:
         front, rest = [rest[0]], rest[1:]
         while front and len(rest):
@@ -81,7 +81,7 @@ def _spanning_links(values: np.ndarray, distance: int) -> Iterator[tuple[np.ndar
             if near.any():
                 reached, rest = rest[near], rest[~near]
                 front.extend(reached)
-                yield np.full(len(reached), at), reached
+                yield np.full(len(reached), at).view(np.int64), reached.view(np.int64)
 
 
 def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
