@@ -27,7 +27,7 @@ WINDOW, END_ID = 2048, 1
 #: Texts of a shard, on average: its index stays small and a search in it cheap.
 SHARD_TEXTS = 1000
 #: Distinct words whose ids a Python worker remembers (about 200 bytes each).
-WORDS_KEPT = 1_000_000
+WORDS_KEPT = 700_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary, frequency binary"
 PIECE_SCHEMA = pa.schema([(c, pa.int64()) for c in ("doc_id", "start", "length", "ids_crc32", "doc_tokens")]
                          + [("ids", pa.binary()), ("frequency", pa.binary())])
@@ -100,13 +100,11 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> D
         coder = _coder(tokenizer)
         size = coder.tokenizer.get_vocab_size()
         narrow = np.uint16 if size <= 1 << 16 else np.uint32
-        frequency, seen = np.zeros(size, np.int64), np.zeros(size, bool)
+        frequency = np.zeros(size, np.int64)
         for rows, data, offsets in text_slices(batches):
             out = []
             for doc_id, ids in zip(rows.column(0).to_pylist(), coder(data, offsets)):
-                seen[:] = False
-                seen[ids] = True
-                frequency += seen
+                frequency[np.unique(ids)] += 1
                 full = len(ids) // window * window
                 out += [(doc_id, a, window, _crc(ids[a:a + window]), len(ids), None, None)
                         for a in range(0, full, window)]
