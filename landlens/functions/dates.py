@@ -30,6 +30,8 @@ STRFTIME = {
     "%B": ("(?:" + MONTHS + ")", "MMMM", "MMMM"),
     "%b": ("(?:" + "|".join(m[:3] for m in MONTHS.split("|")) + ")", "MMM", "MMM"),
     "%H": (r"[0-9]{1,2}", "H", "HH"),
+    "%I": (r"[0-9]{1,2}", "h", "hh"),
+    "%p": ("(?:AM|PM)", "a", "a"),
     "%M": (r"[0-9]{1,2}", "m", "mm"),
     "%S": (r"[0-9]{1,2}", "s", "ss"),
 }

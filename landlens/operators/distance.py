@@ -114,14 +114,18 @@ def distance_join_first(master: DataFrame, ref: DataFrame, master_id: str, ref_i
     point in range: ``poi_a``, ``poi_b``, ``distance_m`` and the carried columns.
     """
     ref_carry = list(ref_carry or [])
-    order_col = order_col or ref_id
-    extra = [] if order_col == ref_id else [order_col]
-    pairs = distance_pairs(master, ref, master_id, ref_id, limit_m,
-                           ref_carry=ref_carry + extra, **kwargs)
-    best = F.min(F.struct(F.col(order_col if extra else "poi_b").alias("o"), "poi_b", "distance_m",
-                          *ref_carry)).alias("best")
-    return (pairs.groupBy("poi_a").agg(best)
-                 .select("poi_a", "best.poi_b", "best.distance_m", *[f"best.{c}" for c in ref_carry]))
+    extra = [] if order_col in (None, ref_id) else [order_col]
+    pairs = distance_pairs(master, ref, master_id, ref_id, limit_m, ref_carry=extra, **kwargs)
+    if extra:
+        best = F.min(F.struct(F.col(order_col).alias("o"), "poi_b", "distance_m")).alias("best")
+        first = pairs.groupBy("poi_a").agg(best).select("poi_a", "best.poi_b", "best.distance_m")
+    else:
+        # Numbers alone are reduced in a hash table; a struct would have all pairs sorted first.
+        first = pairs.groupBy("poi_a").agg(F.min_by("distance_m", "poi_b").alias("distance_m"),
+                                           F.min("poi_b").alias("poi_b")).select("poi_a", "poi_b", "distance_m")
+    if ref_carry:
+        first = first.join(ref.select(F.col(ref_id).alias("poi_b"), *ref_carry), "poi_b")
+    return first.select("poi_a", "poi_b", "distance_m", *ref_carry)
 
 
 def nearest_distance(pairs: DataFrame, rename: str | None = None) -> DataFrame:

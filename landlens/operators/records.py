@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -67,6 +67,49 @@ def merge_versions(new_rows: DataFrame, previous: DataFrame | None, key: str = "
     return joined.select(*picked, count)
 
 
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, row_id: str, parts: int = 32) -> DataFrame:
+    """``rows`` joined with ``per_key``, which has one row for each value of ``key``.
+
+    Each key's rows are spread over ``parts`` tasks by ``row_id``, so that a value that a
+    large share of all rows have is not joined in one task.
+    """
+    part = F.pmod(F.xxhash64(row_id), F.lit(parts)).cast("int")
+    copies = per_key.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return rows.withColumn("__part", part).join(copies, [key, "__part"]).drop("__part")
+
+
+def version_changes(rows: DataFrame, key: str = "row_id", time: str = "ingested_at",
+                    ignored: Sequence[str] = ("source_file",)) -> DataFrame:
+    """Every version of a record but its first, with what changed since the version before.
+
+    Versions are the rows of a ``key`` with distinct ``time``. ``changed`` names the columns
+    that differ, in table order (NULLs are equal, NaNs too), and ``hours`` is the time between
+    the two. Versions are compared within each day, and a day's first with the last one of an
+    earlier day, so a record with very many versions is spread over tasks by day.
+    """
+    compared = [c for c in rows.columns if c not in (key, time, *ignored)]
+    whole = F.struct(time, *compared)
+    versions = rows.dropDuplicates([key, time]).withColumn("__day", F.to_date(time))
+    last = versions.groupBy(key, "__day").agg(F.max_by(whole, time).alias("last"))
+    earlier = last.select(key, "__day", F.lag("last").over(Window.partitionBy(key).orderBy("__day")).alias("earlier"))
+    same_day = F.lag(whole).over(Window.partitionBy(key, "__day").orderBy(time))
+    found = (versions.withColumn("before", same_day).join(earlier, [key, "__day"])
+                     .withColumn("before", F.coalesce("before", "earlier")).where("before is not null"))
+    changed = F.array_compact(F.array(*[F.when(~F.col(c).eqNullSafe(F.col(f"before.{c}")), F.lit(c))
+                                        for c in compared]))
+    hours = (F.col(time) - F.col(f"before.{time}")).cast("interval second").cast("decimal(20,6)").cast("double") / 3600
+    return found.select(key, time, *ignored, changed.alias("changed"), hours.alias("hours"))
+
+
+def id_conflicts(records: DataFrame, id_col: str = "sg_gls_id", key: str = "row_id") -> DataFrame:
+    """Records whose ``id_col`` other records have too, with the number of ``records`` that share it.
+
+    ``records`` has one row per ``key``. NULL ids are in no conflict.
+    """
+    shared = records.groupBy(id_col).agg(F.count(F.lit(1)).alias("records")).where("records > 1")
+    return join_per_key(records, shared, id_col, key)
+
+
 def _nan_to_null(c: Column) -> Column:
     return F.when(~F.isnan(c), c)
 

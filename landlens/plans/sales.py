@@ -196,6 +196,18 @@ def tender_lead_time(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.unix_date(award) - F.unix_date(close)).cast("double").alias("award_lag_days"))
 
 
+def sale_version_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each later delivery of a sale record changed, and how long after the version before."""
+    return R.version_changes(_sales(spark, data_dir)).select("row_id", "ingested_at", "source_file", "changed", "hours")
+
+
+def sale_id_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Different sale records with one sale id, to be told apart before they are published."""
+    latest = R.latest_versions(_sales(spark, data_dir), versions_col=None)
+    found = R.id_conflicts(R.derive_ids(latest).select("row_id", "sg_gls_id", "land_parcel_name"))
+    return found.select("row_id", "sg_gls_id", "land_parcel_name", "records")
+
+
 def sale_text_length_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return length_profile(_sales(spark, data_dir), "row_id", AUDITED_TEXT)
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import pytest
 
-from landlens.plans import locations, places, sales, tenders
+from landlens.functions.categories import land_use_regroup, project_type_regroup
+from landlens.plans import features, locations, places, sales, tenders
 from landlens.plans.checks import check_sql
 
 from conftest import SF, assert_same_rows
@@ -55,6 +56,9 @@ CASES = [
     (tenders.split_rows_merged, "split_rows_appended"),
     (tenders.row_pair_merged, "row_pair_appended"),
     (tenders.tables_combined, "documents_stacked"),
+    (sales.sale_version_changes, "sale_version_changes"),
+    (sales.sale_id_conflicts, "sale_id_conflicts"),
+    (features.sale_comparables, "sale_comparables"),
 ]
 
 
@@ -68,3 +72,12 @@ def test_job_matches_brute_force(spark, duck, job, sql_name):
 def test_geocode_batch_matches(spark, duck, tmp_dir):
     got = places.geocode_batch(spark, SF, out=tmp_dir + "/geo")
     assert_same_rows(got, duck.sql(check_sql("request_geocodes")).df()[got.columns])
+
+
+def test_feature_table_matches(spark, duck):
+    got = features.sale_feature_table(spark, SF)
+    groups = sales.latest_sales(spark, SF).select(
+        "row_id", land_use_regroup("land_use_type").alias("land_use_group"),
+        project_type_regroup("project_type").alias("project_group"))
+    assert_same_rows(got.select(groups.columns), groups.toPandas())
+    assert_same_rows(got.drop("land_use_group", "project_group"), duck.sql(check_sql("sale_features")).df())
