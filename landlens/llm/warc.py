@@ -180,7 +180,9 @@ def read_archives(archives: DataFrame) -> DataFrame:
     record_schema = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("record_type", pa.string()),
                                ("refers_to", pa.int64()), ("payload_digest", pa.string()),
                                ("payload_bytes", pa.int64())])
-    return frame_table(archives).repartition("archive", "frame_offset").mapInArrow(scan, RECORD)
+    # A frame's row is short and its frame is long: by the rows' size alone, one task would read all frames.
+    tasks = int(archives.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return frame_table(archives).repartition(tasks, "archive", "frame_offset").mapInArrow(scan, RECORD)
 
 
 def fetch_payloads(index: DataFrame) -> DataFrame:
