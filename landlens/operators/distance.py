@@ -20,10 +20,9 @@ from pyspark.sql import functions as F
 
 from landlens.functions.geo import (CHORD_MAX_M, chord_distance, ecef,
                                     geodesic_distance, valid_point)
+from landlens.operators.skew import spread_dense_keys
 
 PAIRS_PER_TASK = 5_000_000
-#: Dense cubes up to which their table is broadcast (about 40 bytes each).
-BROADCAST_CUBES = 100_000
 
 
 def _points(df: DataFrame, id_col: str, lat: str, lon: str, carry: list[str], prefix: str) -> DataFrame:
@@ -72,23 +71,7 @@ def distance_pairs(master: DataFrame, ref: DataFrame, master_id: str, ref_id: st
           .withColumn("cz", F.explode(_axis_cells(F.col("a_z"), size, r))))
     keys = ["cx", "cy", "cz"]
 
-    hot = (a.groupBy(*keys).agg(F.count(F.lit(1)).alias("na"))
-            .join(b.groupBy(*keys).agg(F.count(F.lit(1)).alias("nb")), keys)
-            .where(F.col("na") * F.col("nb") > pairs_per_task)
-            .select(*keys, F.least("nb", F.ceil(F.col("na") * F.col("nb") / pairs_per_task)).cast("int")
-                    .alias("salts"))).persist()
-    dense = hot.count()
-    if dense:
-        hot = F.broadcast(hot) if dense <= BROADCAST_CUBES else hot
-        b = (b.join(hot, keys, "left")
-              .withColumn("salt", F.when(F.col("salts").isNull(), F.lit(0))
-                          .otherwise(F.pmod(F.xxhash64("b_id"), F.col("salts")).cast("int")))
-              .drop("salts"))
-        a = (a.join(hot, keys, "left")
-              .withColumn("salt", F.explode(F.sequence(F.lit(0), F.coalesce(F.col("salts") - 1, F.lit(0)))))
-              .drop("salts"))
-        keys = keys + ["salt"]
-
+    a, b, keys = spread_dense_keys(a, b, keys, "b_id", pairs_per_task)
     # The join's output can be far larger than its inputs, so the master side is spread
     # over a fixed number of partitions by cube, which adaptive execution does not merge
     # into a few tasks the way it does for small inputs.
@@ -141,11 +124,12 @@ def nearest_distance(pairs: DataFrame, rename: str | None = None) -> DataFrame:
 def nearest_partner(pairs: DataFrame) -> DataFrame:
     """The nearest partner of each first-side id of a pair table, ties to the smaller id.
 
-    ``poi_a``, ``poi_b`` and ``distance_m`` of the closest pair; a map-side combined
-    ``min`` per id, so an id with very many partners is reduced before the shuffle.
+    ``poi_a``, ``poi_b`` and ``distance_m`` of the closest pair. Pairs are reduced before the
+    shuffle, in hash tables: per distance to the smallest partner, then to the least distance.
     """
-    best = F.min(F.struct("distance_m", "poi_b")).alias("b")
-    return pairs.groupBy("poi_a").agg(best).select("poi_a", "b.poi_b", "b.distance_m")
+    least = pairs.groupBy("poi_a", "distance_m").agg(F.min("poi_b").alias("poi_b"))
+    return least.groupBy("poi_a").agg(F.min_by("poi_b", "distance_m").alias("poi_b"),
+                                      F.min("distance_m").alias("distance_m"))
 
 
 def nearest_with_count(pairs: DataFrame, group_cols: list[str], distance_name: str = "distance_m",

@@ -92,7 +92,7 @@ def test_station_names_match_brute_force(spark):
         assert got[k][:2] == want[k][:2] and abs(got[k][2] - want[k][2]) < 1e-12
 
 
-@pytest.mark.parametrize("cutoff", [0.7, 0.8, 0.9, 1.0])
+@pytest.mark.parametrize("cutoff", [0.1, 0.3, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0])
 def test_other_cutoffs_match_brute_force(spark, cutoff):
     # Made-up texts of many lengths, differing by a few edits.
     names = ["Abc Road", "Abd Road", "abc road", "", "x", "X", "12 Main St", "12 Main Street", "Lorong 1",
@@ -101,17 +101,11 @@ def test_other_cutoffs_match_brute_force(spark, cutoff):
     _same(_run(spark, queries, names, cutoff=cutoff), brute_closest(queries, names, cutoff))
 
 
-@pytest.mark.parametrize("cutoff", [0.6, 0.5, 0.3])
-def test_cutoffs_without_an_exact_filter_are_refused(spark, cutoff):
-    with pytest.raises(ValueError):
-        _run(spark, ["a"], ["a"], cutoff=cutoff)
-
-
 SHORT = st.text(alphabet="abAB 1", min_size=0, max_size=10)
 
 
 @settings(max_examples=10, deadline=None, suppress_health_check=[HealthCheck.function_scoped_fixture])
 @given(queries=st.lists(SHORT, min_size=1, max_size=12), names=st.lists(SHORT, min_size=1, max_size=15),
-       cutoff=st.sampled_from([0.7, 0.75, 0.9]))
+       cutoff=st.sampled_from([0.35, 0.5, 0.7, 0.75, 0.9]))
 def test_generated_texts_match_brute_force(spark, queries, names, cutoff):
     _same(_run(spark, queries, names, cutoff=cutoff), brute_closest(queries, names, cutoff))
