@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landlens.functions.text import extract_numbers, split_gfa_gpr
+from landlens.operators import schedule as SC
 from landlens.operators import tables as TB
 from landlens.operators import tender as TD
+from landlens.operators.records import master_schema
 from landlens.session import fresh_path
 from landlens.sinks.export import export_tables as export
+from landlens.sinks.markup import read_markup, write_markup
 from landlens.sources.tables import read_table, schema_of
 from landlens.streaming.jobs import stream_source, tender_summary_upsert
 
@@ -119,6 +122,37 @@ def tender_tables_ingest(spark: SparkSession, data_dir: str, out: str | None = N
         F.col("doc_id").cast("bigint"), "row_no", "cells", "source_page_no", "source_table_no", "source_row_no")
 
 
+def tender_schedule_load(spark: SparkSession, data_dir: str, out: str | None = None,
+                         aside: str | None = None) -> DataFrame:
+    """Schedule items of all extracted tables, typed and written as one table.
+
+    Rows of tables whose header names no known column are written to ``aside`` as they are.
+    """
+    rows = _rows(spark, data_dir)
+    titled = SC.with_header(rows)
+    titled.where("not known").select(rows.columns).write.parquet(aside or fresh_path(spark, "tables_set_aside"))
+    out = out or fresh_path(spark, "tender_schedule")
+    SC.schedule_items(titled).write.parquet(out)
+    return spark.read.parquet(out)
+
+
+def tender_sale_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A sale record in the master schema for every tender page that describes a parcel."""
+    schema = master_schema(read_table(spark, data_dir, "master_column"))
+    return SC.tender_sale_records(_distinct_pages(spark, data_dir), schema)
+
+
+def tables_as_markup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Every extracted table written as Markdown and as HTML, and the cells read back from each."""
+    out = out or fresh_path(spark, "tender_tables_markup")
+    found = []
+    for fmt in ("markdown", "html"):
+        write_markup(_rows(spark, data_dir), f"{out}/{fmt}", fmt)
+        found.append(read_markup(spark, f"{out}/{fmt}", fmt).select(
+            F.lit(fmt).alias("format"), F.col("doc_id").cast("bigint"), "page_no", "table_no", "row_pos", "cells"))
+    return found[0].union(found[1])
+
+
 def _cells_long(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rows(spark, data_dir).select(*ROW_KEYS, F.posexplode("cells").alias("pos", "cell")) \
         .withColumn("cell_no", (F.col("pos") + 1).cast("int"))
