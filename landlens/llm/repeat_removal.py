@@ -7,7 +7,12 @@ three steps:
 1. Neighbouring strings with the same anchor are one row. Anchors found once are done.
 2. Where all rows of an anchor agree on all their bytes, every string is repeated.
 3. The other rows' bytes are gathered by anchor, and a run-length index over them gives the
-   longest match from every byte on.
+   longest match from every byte on. An anchor with very many different surroundings, such as one
+   at the edge of a passage that a third of all documents hold, would make one index too large: its
+   strings are spread over tasks and counted by their hashes instead.
+
+Intermediate tables are written, so that adaptive execution sees their sizes and splits the joins of
+very common anchors, and a lost executor repeats one step at most.
 """
 
 from __future__ import annotations
@@ -21,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from landlens.llm.run_index import longest_matches
 from landlens.llm.texts import read_table, split_texts, text_slices
+from landlens.operators.records import join_per_key
 from landlens.session import fresh_path
 
 #: Bytes of an anchor: the rolling hash covers as many as it has bits.
@@ -28,6 +34,8 @@ ANCHOR = 64
 BLOCK = 1 << 20
 #: Bytes that are indexed together, if one anchor has no more.
 INDEX_BYTES = 1 << 20
+#: Different surroundings of an anchor that are indexed in one task (about 300 bytes each).
+INDEX_ROWS = 8000
 #: Documents with repeated anchors up to which their keys are broadcast (16 bytes each).
 BROADCAST_KEYS = 500_000
 GEAR = np.random.default_rng(64).integers(0, 1 << 63, 256, np.uint64) * np.uint64(2) + np.uint64(1)
@@ -97,19 +105,35 @@ def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
         scan, "anchor long, whole long, doc_id long, text_key long, start long, count int")
 
 
-def _classified(rows: DataFrame) -> DataFrame:
-    """Rows whose anchor is repeated: ``settled`` if all their strings are, and ``searched`` if
-    their bytes belong into the index. Of equal rows one is enough there."""
+def _stored(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    path = fresh_path(spark, name)
+    table.write.parquet(path)
+    return spark.read.parquet(path)
+
+
+def _repeated_anchors(spark: SparkSession, rows: DataFrame) -> DataFrame:
+    """Rows whose anchor is repeated; ``mixed`` if the anchor's rows differ in any byte."""
     repeated = rows.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("low"),
                                           F.max("whole").alias("high")).where("n > 1") \
         .select("anchor", (F.col("low") != F.col("high")).alias("mixed"))
-    found = rows.join(repeated, "anchor")
-    equal = found.where("mixed").groupBy("anchor", "whole").agg(
-        F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "start")).alias("first"))
+    return _stored(spark, rows.join(_stored(spark, repeated, "repeated-anchors"), "anchor"), "anchors")
+
+
+def _classified(spark: SparkSession, found: DataFrame, index_rows: int) -> DataFrame:
+    """Rows with repeated anchors: ``settled`` if all their strings are, and ``searched`` if
+    their strings must be compared with others. Of equal rows one is enough there. Those of an
+    anchor with more than ``index_rows`` such rows are ``wide``."""
+    mixed = found.where("mixed")
+    equal = _stored(spark, mixed.groupBy("anchor", "whole").agg(
+        F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "start")).alias("first")), "surroundings")
+    wide = _stored(spark, equal.groupBy("anchor").count().where(F.col("count") > index_rows)
+                   .select("anchor", F.lit(True).alias("wide")), "wide-anchors")
     first = F.struct("doc_id", "text_key", "start").eqNullSafe(F.col("first"))
-    return found.join(equal, ["anchor", "whole"], "left").select(
-        "anchor", "doc_id", "text_key", "start", "count", (~F.col("mixed") | (F.col("n") > 1)).alias("settled"),
-        (F.col("mixed") & first).alias("searched"))
+    own = ["anchor", "doc_id", "text_key", "start", "count"]
+    compared = mixed.join(equal.join(wide, "anchor", "left"), ["anchor", "whole"]).select(
+        *own, (F.col("n") > 1).alias("settled"), first.alias("searched"), F.coalesce("wide", F.lit(False)).alias("wide"))
+    return found.where("not mixed").select(*own, F.lit(True), F.lit(False), F.lit(False)).union(compared).toDF(
+        *own, "settled", "searched", "wide")
 
 
 def _with_documents(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
@@ -120,14 +144,14 @@ def _with_documents(docs: DataFrame, found: DataFrame, how: str) -> DataFrame:
 
 
 def _pieces(found: DataFrame, length: int) -> DataFrame:
-    """The bytes of the searched rows of every document."""
+    """The bytes of the searched rows of every document whose anchors are not wide."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches):
             texts = split_texts(data, offsets)
             out = [(r["anchor"], doc_id, key, r["start"], texts[i][r["start"]:r["start"] + r["count"] + length - 1])
                    for i, (doc_id, key, own) in enumerate(zip(*(rows.column(c).to_pylist()
                                                                 for c in ("doc_id", "text_key", "searched"))))
-                   for r in own]
+                   for r in own if not r["wide"]]
             if out:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array(c, t) for c, t in zip(zip(*out), [pa.int64()] * 4 + [pa.binary()])],
@@ -176,31 +200,55 @@ def repeated_in_index(pieces: DataFrame, length: int) -> DataFrame:
         scan, "doc_id long, text_key long, start long, end long")
 
 
-def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 200) -> DataFrame:
+def repeated_by_hash(found: DataFrame, length: int) -> DataFrame:
+    """``(doc_id, text_key, start, end)`` of repeated strings among the searched rows of wide anchors."""
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_slices(batches):
+            out = []
+            for doc_id, key, own, at in zip(*(rows.column(c).to_pylist() for c in ("doc_id", "text_key", "searched")), offsets):
+                for r in own:
+                    if r["wide"]:
+                        n, begin = r["count"], at + r["start"]
+                        part = GEAR[data[begin:begin + n + length - 1]]
+                        total = np.concatenate(([np.uint64(0)], np.cumsum(part * POWERS[:len(part)], dtype=np.uint64)))
+                        string = ((total[length:] - total[:n]) * INVERSES[:n]).view(np.int64)
+                        out.append((pa.repeat(pa.scalar(r["anchor"], pa.int64()), n), pa.array(string),
+                                    pa.repeat(pa.scalar(doc_id, pa.int64()), n), pa.repeat(pa.scalar(key, pa.int64()), n),
+                                    pa.array(np.arange(n) + r["start"])))
+            if out:
+                yield pa.RecordBatch.from_arrays([pa.concat_arrays(c) for c in zip(*out)],
+                                                 ["anchor", "string", "doc_id", "text_key", "start"])
+
+    strings = found.where(F.exists("searched", lambda r: r["wide"])).select("doc_id", "text_key", "text", "searched") \
+        .mapInArrow(scan, "anchor long, string long, doc_id long, text_key long, start long") \
+        .select(F.struct("anchor", "string").alias("string"), "doc_id", "text_key", "start",
+                F.xxhash64("text_key", "start").alias("place"))
+    repeated = strings.groupBy("string").count().where("count > 1")
+    return join_per_key(strings, repeated, "string", "place").select(
+        "doc_id", "text_key", "start", (F.col("start") + length).alias("end"))
+
+
+def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 200, index_rows: int = INDEX_ROWS) -> DataFrame:
     """Every row of ``docs(doc_id, text, ...)`` without its repeated strings.
 
     A byte goes if a string of ``length`` UTF-8 bytes that covers it also starts anywhere else,
     in the same text or another; no string crosses texts, and all are judged on the input.
     Returns ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and the SHA-256 of
-    the bytes kept. NULL texts are empty. Rows that repeat both doc_id and text are documents
+    the bytes kept. ``index_rows`` bounds one task's index, not the result. NULL texts are empty. Rows that repeat both doc_id and text are documents
     of their own, each of which repeats the other.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
-    path = fresh_path(spark, "anchors")
-    _classified(anchor_rows(keyed, length)).write.parquet(path)
-    rows = spark.read.parquet(path)
-    lists = rows.groupBy("doc_id", "text_key").agg(
+    rows = _repeated_anchors(spark, anchor_rows(keyed, length))
+    lists = _classified(spark, rows, index_rows).groupBy("doc_id", "text_key").agg(
         F.collect_list(F.when(F.col("settled"), F.struct("start", (F.col("start") + F.col("count") + (length - 1)).alias("end"))))
         .alias("settled"),
-        F.collect_set(F.when(F.col("searched"), F.struct("anchor", "start", "count"))).alias("searched"))
+        F.collect_set(F.when(F.col("searched"), F.struct("anchor", "start", "count", "wide"))).alias("searched"))
     texts = keyed.dropDuplicates(["doc_id", "text_key"])
     keys = rows.select("doc_id", "text_key").distinct()
     if keys.count() <= BROADCAST_KEYS:  # spares most texts the shuffle
         texts = _with_documents(texts, F.broadcast(keys), "left_semi")
-    path = fresh_path(spark, "repeated-texts")
-    _with_documents(texts, lists, "inner").write.parquet(path)
-    found = spark.read.parquet(path)
-    ranges = repeated_in_index(_pieces(found, length), length).groupBy("doc_id", "text_key").agg(
+    found = _stored(spark, _with_documents(texts, lists, "inner"), "repeated-texts")
+    ranges = repeated_in_index(_pieces(found, length), length).union(repeated_by_hash(found, length)).groupBy("doc_id", "text_key").agg(
         F.collect_list(F.struct("start", "end")).alias("indexed"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -56,7 +56,8 @@ def test_longest_matches_by_brute_force():
             assert found[offsets[i] + p] == best
 
 
-def test_repeats_are_removed_to_the_byte(spark, docs, empty):
+@pytest.mark.parametrize("index_rows", [repeat_removal.INDEX_ROWS, 1])
+def test_repeats_are_removed_to_the_byte(spark, docs, empty, index_rows):
     length = 200
     all_bytes = [(t or "").encode() for _, t, *_ in ROWS]
     seen = Counter(b[i:i + length] for b in all_bytes for i in range(len(b) - length + 1))
@@ -68,7 +69,7 @@ def test_repeats_are_removed_to_the_byte(spark, docs, empty):
                 gone[i:i + length] = b"\1" * length
         kept = bytes(c for c, g in zip(b, gone) if not g)
         expected.append((str(doc_id), len(b), sum(gone), len(re.findall(b"\1+", gone)), hashlib.sha256(kept).hexdigest()))
-    found = repeat_removal.remove_repeats(spark, docs, length).collect()
+    found = repeat_removal.remove_repeats(spark, docs, length, index_rows).collect()
     assert sorted((str(r[0]), *r[1:]) for r in found) == sorted(expected)
     assert repeat_removal.remove_repeats(spark, empty).count() == 0
 
