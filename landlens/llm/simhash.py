@@ -5,7 +5,9 @@ A fingerprint is cut into eight segments on a ring. If two fingerprints differ i
 ``l * d / 8`` bits, for every ``l``. For ``d = 3`` the first two segments are then equal, and
 at most one of the three after them differs. Fingerprints are therefore matched on the equal
 segments and all but one of the others: 32 bits for ``d = 3``, so that random fingerprints
-rarely meet. Only those that do are compared in full.
+rarely meet. Only those that do are compared in full. Where very many different fingerprints meet,
+as those of one template filled in a thousand ways, they are dealt anew by every fourth of their bits,
+one of which must be equal if three bits differ.
 """
 
 from __future__ import annotations
@@ -22,6 +24,8 @@ from landlens.llm.texts import read_table, split_texts, text_slices, without_doc
 from landlens.session import fresh_path
 
 SEGMENTS, SEGMENT_BITS = 8, 8
+#: Different fingerprints that may meet on a key before it is divided.
+CROWD = 4096
 
 
 def _fingerprint(text: bytes, shingle_words: int) -> int:
@@ -63,12 +67,26 @@ def _chain_keys(fp: str, distance: int) -> list:
         for left_out in range(loose):
             kept = [i for i in range(equal + loose) if i != equal + left_out]
             mask = sum(0xFF << (56 - SEGMENT_BITS * i) for i in kept)
-            mask -= (mask >> 63) << 64
-            keys.append(F.struct(F.lit(start * loose + left_out).alias("t"),
-                                 ring.bitwiseAND(F.lit(mask)).alias("k")))
+            keys.append(F.xxhash64(F.lit(start * loose + left_out), ring.bitwiseAND(F.lit(_signed(mask)))))
     return keys
 
 
+def _signed(bits: int) -> int:
+    return bits - (bits >> 63 << 64)
+
+
+def _divided(keyed: DataFrame, distance: int, crowd: int) -> DataFrame:
+    """``keyed(fp, key)`` with each key that more than ``crowd`` values share divided: of
+    ``distance + 1`` disjoint sets of bits, one is equal in values that are near each other."""
+    path = fresh_path(keyed.sparkSession, "crowded-keys")
+    keyed.groupBy("key").count().where(F.col("count") > crowd).select("key", F.lit(True).alias("crowded")) \
+        .write.parquet(path)  # its size decides whether it is broadcast
+    apart = [F.xxhash64("key", F.lit(j), F.col("fp").bitwiseAND(F.lit(_signed(sum(1 << i for i in range(j, 64, distance + 1))))))
+             for j in range(distance + 1)]
+    return keyed.join(keyed.sparkSession.read.parquet(path), "key", "left").select(
+        "fp", F.explode(F.when(F.col("crowded"), F.array(*apart)).otherwise(F.array("key"))).alias("key"))
+
+
 def _spanning_links(values: np.ndarray, distance: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Links that join the values within ``distance`` bits of each other, one fewer than
     the values of each connected group: every value reached looks only at those not yet reached."""
@@ -84,7 +102,7 @@ def _spanning_links(values: np.ndarray, distance: int) -> Iterator[tuple[np.ndar
                 yield np.full(len(reached), at).view(np.int64), reached.view(np.int64)
 
 
-def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
+def near_links(prints: DataFrame, distance: int = 3, crowd: int = CROWD) -> DataFrame:
     """Links ``(a, b)`` that connect all fingerprints ``fp`` within ``distance`` bits.
 
     ``prints`` holds distinct values. Values that meet on a key are compared where they
@@ -94,29 +112,28 @@ def near_links(prints: DataFrame, distance: int = 3) -> DataFrame:
         raise ValueError(f"the distance must be from 1 to {SEGMENTS - 1} bits")
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = [np.zeros(0, np.int64)] * 3
+        held = [np.zeros(0, np.int64)] * 2
         for batch in batches:
             now = [np.concatenate((h, c.to_numpy(zero_copy_only=False))) for h, c in zip(held, batch.columns)]
             cut = len(now[0])
             if cut:  # the last key may go on in the next batch
-                last = (now[0] == now[0][-1]) & (now[1] == now[1][-1])
-                cut = int(np.argmax(last))
+                cut = int(np.argmax(now[0] == now[0][-1]))
             held = [c[cut:] for c in now]
             yield from links([c[:cut] for c in now])
         yield from links(held)
 
     def links(columns: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-        t, k, fp = columns
-        if len(t) < 2:
+        key, fp = columns
+        if len(key) < 2:
             return
-        edge = np.flatnonzero(np.concatenate(([True], (t[1:] != t[:-1]) | (k[1:] != k[:-1]), [True])))
+        edge = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1], [True])))
         found = [x for i in np.flatnonzero(np.diff(edge) > 1)
                  for x in _spanning_links(fp[edge[i]:edge[i + 1]], distance)]
         if found:
             yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*found)], ["a", "b"])
 
     keyed = prints.select("fp", F.explode(F.array(*_chain_keys("fp", distance))).alias("key"))
-    return (keyed.select("key.t", "key.k", "fp").repartition("t", "k").sortWithinPartitions("t", "k")
+    return (_divided(keyed, distance, crowd).select("key", "fp").repartition("key").sortWithinPartitions("key")
             .mapInArrow(scan, "a long, b long").distinct())
 
 

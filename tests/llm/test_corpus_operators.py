@@ -150,7 +150,8 @@ def test_components(spark):
     assert found == {**{i: 0 for i in range(41)}, 100: 90, 90: 90, 95: 90}
 
 
-def test_all_fingerprints_within_reach_are_linked(spark):
+@pytest.mark.parametrize("crowd", [simhash.CROWD, 1])
+def test_all_fingerprints_within_reach_are_linked(spark, crowd):
     own = random.Random(9)
     values = [own.getrandbits(64) for _ in range(40)]
     for _ in range(200):
@@ -159,7 +160,7 @@ def test_all_fingerprints_within_reach_are_linked(spark):
             v ^= 1 << bit
         values.append(v)
     values = sorted({v - (v >> 63 << 64) for v in values})
-    links = simhash.near_links(spark.createDataFrame([(v,) for v in values], "fp long"))
+    links = simhash.near_links(spark.createDataFrame([(v,) for v in values], "fp long"), crowd=crowd)
     parent = {v: v for v in values}
 
     def top(v):
