@@ -25,9 +25,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from landlens.llm.run_index import longest_matches
-from landlens.llm.texts import read_table, split_texts, text_slices
+from landlens.llm.texts import read_table, split_texts, stored, text_slices
 from landlens.operators.records import join_per_key
-from landlens.session import fresh_path
 
 #: Bytes of an anchor: the rolling hash covers as many as it has bits.
 ANCHOR = 64
@@ -105,18 +104,12 @@ def anchor_rows(docs: DataFrame, length: int) -> DataFrame:
         scan, "anchor long, whole long, doc_id long, text_key long, start long, count int")
 
 
-def _stored(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
-    path = fresh_path(spark, name)
-    table.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 def _repeated_anchors(spark: SparkSession, rows: DataFrame) -> DataFrame:
     """Rows whose anchor is repeated; ``mixed`` if the anchor's rows differ in any byte."""
     repeated = rows.groupBy("anchor").agg(F.count("*").alias("n"), F.min("whole").alias("low"),
                                           F.max("whole").alias("high")).where("n > 1") \
         .select("anchor", (F.col("low") != F.col("high")).alias("mixed"))
-    return _stored(spark, rows.join(_stored(spark, repeated, "repeated-anchors"), "anchor"), "anchors")
+    return stored(spark, rows.join(stored(spark, repeated, "repeated-anchors"), "anchor"), "anchors")
 
 
 def _classified(spark: SparkSession, found: DataFrame, index_rows: int) -> DataFrame:
@@ -124,9 +117,9 @@ def _classified(spark: SparkSession, found: DataFrame, index_rows: int) -> DataF
     their strings must be compared with others. Of equal rows one is enough there. Those of an
     anchor with more than ``index_rows`` such rows are ``wide``."""
     mixed = found.where("mixed")
-    equal = _stored(spark, mixed.groupBy("anchor", "whole").agg(
+    equal = stored(spark, mixed.groupBy("anchor", "whole").agg(
         F.count("*").alias("n"), F.min(F.struct("doc_id", "text_key", "start")).alias("first")), "surroundings")
-    wide = _stored(spark, equal.groupBy("anchor").count().where(F.col("count") > index_rows)
+    wide = stored(spark, equal.groupBy("anchor").count().where(F.col("count") > index_rows)
                    .select("anchor", F.lit(True).alias("wide")), "wide-anchors")
     first = F.struct("doc_id", "text_key", "start").eqNullSafe(F.col("first"))
     own = ["anchor", "doc_id", "text_key", "start", "count"]
@@ -234,8 +227,9 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 200, inde
     A byte goes if a string of ``length`` UTF-8 bytes that covers it also starts anywhere else,
     in the same text or another; no string crosses texts, and all are judged on the input.
     Returns ``n_bytes``, ``n_removed``, ``n_spans`` (maximal removed runs) and the SHA-256 of
-    the bytes kept. ``index_rows`` bounds one task's index, not the result. NULL texts are empty. Rows that repeat both doc_id and text are documents
-    of their own, each of which repeats the other.
+    the bytes kept. ``index_rows`` bounds one task's index, not the result.
+    NULL texts are empty. Rows that repeat both doc_id and text are documents of their own,
+    each of which repeats the other.
     """
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     rows = _repeated_anchors(spark, anchor_rows(keyed, length))
@@ -247,7 +241,7 @@ def remove_repeats(spark: SparkSession, docs: DataFrame, length: int = 200, inde
     keys = rows.select("doc_id", "text_key").distinct()
     if keys.count() <= BROADCAST_KEYS:  # spares most texts the shuffle
         texts = _with_documents(texts, F.broadcast(keys), "left_semi")
-    found = _stored(spark, _with_documents(texts, lists, "inner"), "repeated-texts")
+    found = stored(spark, _with_documents(texts, lists, "inner"), "repeated-texts")
     ranges = repeated_in_index(_pieces(found, length), length).union(repeated_by_hash(found, length)).groupBy("doc_id", "text_key").agg(
         F.collect_list(F.struct("start", "end")).alias("indexed"))
 

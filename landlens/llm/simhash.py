@@ -20,8 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from landlens.llm.graph import connected_components
-from landlens.llm.texts import read_table, split_texts, text_slices, without_documents
-from landlens.session import fresh_path
+from landlens.llm.texts import read_table, split_texts, stored, text_slices, without_documents
 
 SEGMENTS, SEGMENT_BITS = 8, 8
 #: Different fingerprints that may meet on a key before it is divided.
@@ -78,12 +77,11 @@ def _signed(bits: int) -> int:
 def _divided(keyed: DataFrame, distance: int, crowd: int) -> DataFrame:
     """``keyed(fp, key)`` with each key that more than ``crowd`` values share divided: of
     ``distance + 1`` disjoint sets of bits, one is equal in values that are near each other."""
-    path = fresh_path(keyed.sparkSession, "crowded-keys")
-    keyed.groupBy("key").count().where(F.col("count") > crowd).select("key", F.lit(True).alias("crowded")) \
-        .write.parquet(path)  # its size decides whether it is broadcast
+    crowded = stored(keyed.sparkSession, keyed.groupBy("key").count().where(F.col("count") > crowd)
+                     .select("key", F.lit(True).alias("crowded")), "crowded-keys")
     apart = [F.xxhash64("key", F.lit(j), F.col("fp").bitwiseAND(F.lit(_signed(sum(1 << i for i in range(j, 64, distance + 1))))))
              for j in range(distance + 1)]
-    return keyed.join(keyed.sparkSession.read.parquet(path), "key", "left").select(
+    return keyed.join(crowded, "key", "left").select(
         "fp", F.explode(F.when(F.col("crowded"), F.array(*apart)).otherwise(F.array("key"))).alias("key"))
 
 
@@ -146,9 +144,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 3
     Repeated rows are returned as often as they occur. Rows without doc_id take part, but
     name no component. Extra columns are ignored; an empty table gives an empty result.
     """
-    path = fresh_path(spark, "fingerprints")
-    fingerprints(docs, shingle_words).write.parquet(path)
-    prints = spark.read.parquet(path)
+    prints = stored(spark, fingerprints(docs, shingle_words), "fingerprints")
     groups = prints.groupBy("fp").agg(F.min("doc_id").alias("first_id"))
     nodes = connected_components(near_links(groups.select("fp"), distance)) \
         .join(groups.withColumnRenamed("fp", "node"), "node")
@@ -156,7 +152,7 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, shingle_words: int = 3
     moved = nodes.join(least, "component").select(F.col("node").alias("fp"), "least_id")
     labels = groups.join(moved, "fp", "left").select(
         "fp", F.coalesce("least_id", "first_id").alias("component_id"))
-    return prints.join(labels, "fp").select(
+    return prints.join(stored(spark, labels, "labels"), "fp").select(
         "doc_id", F.lpad(F.lower(F.hex("fp")), 16, "0").alias("fingerprint"), "component_id")
 
 

@@ -20,6 +20,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def stored(spark: SparkSession, table: DataFrame, name: str) -> DataFrame:
+    """``table`` written to shared storage and read again: a lost executor does not repeat what
+    led to it, and Spark knows its size and can split a join on its frequent keys."""
+    path = fresh_path(spark, name)
+    table.write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def text_slices(batches: Iterator[pa.RecordBatch], column: str = "text",
                 limit: int = SLICE_BYTES) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray]]:
     """Cut Arrow batches into slices of about ``limit`` bytes of text.
@@ -61,9 +69,7 @@ def without_documents(spark: SparkSession, docs: DataFrame, ids: DataFrame) -> D
 
     A short list is broadcast, which spares the texts a shuffle. Rows without doc_id stay.
     """
-    path = fresh_path(spark, "dropped")
-    ids.toDF("doc_id").where("doc_id is not null").distinct().write.parquet(path)
-    listed = spark.read.parquet(path)
+    listed = stored(spark, ids.toDF("doc_id").where("doc_id is not null").distinct(), "dropped")
     if listed.count() <= BROADCAST_IDS:
         listed = F.broadcast(listed)
     return docs.join(listed, "doc_id", "left_anti").select(docs.columns)
