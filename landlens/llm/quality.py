@@ -2,9 +2,10 @@
 
 Each language has a reference: the shares of character classes and of common words over all
 documents of that language. A document is compared with the references by Jensen-Shannon
-distance (base 2: 0 equal, 1 disjoint) and fails where even the nearest one is far away. Short
-texts have too few characters or words for a stable histogram, so each comparison has a
-minimum length below which it does not count.
+distance (base 2: 0 equal, 1 disjoint). It fails where its characters are far even from the
+nearest one, or where its words are nearer to a text without any common word than to every
+language. Short texts have too few characters or words for a stable histogram, so each
+comparison has a minimum length below which it does not count.
 """
 
 from __future__ import annotations
@@ -33,6 +34,8 @@ VOCABULARY = {w.encode(): i for i, w in enumerate(
     dict.fromkeys(w for words in COMMON_WORDS.values() for w in words.split()))}
 #: Lower-case, upper-case, digit, white space, sentence mark, symbol, control; from 0x80 on letters.
 CHAR_CLASSES = 8
+#: Shares of a text without any common word, in the order of VOCABULARY and "other".
+NO_COMMON_WORDS = np.eye(len(VOCABULARY) + 1)[-1:]
 SYMBOLS = b"#*$%&|<>"
 
 
@@ -58,10 +61,10 @@ class QualityRules:
     min_words: int = 20
     max_repeat_percent: int = 30
     window_words: int = 8
-    #: Farthest a text may be from every reference, and the length from which that counts.
+    #: Farthest a text's characters may be from every reference, and the length from which that counts.
     max_char_distance: float = 0.30
     min_chars: int = 200
-    max_word_distance: float = 0.55
+    #: Words from which the comparison of common words counts.
     min_common_words: int = 100
 
 
@@ -177,19 +180,25 @@ class _Judge:
 
     def __init__(self, references: dict[str, tuple[list[float], list[float]]], rules: QualityRules) -> None:
         self.chars = np.array([c for c, _ in references.values()])
-        self.words = np.array([w for _, w in references.values()])
+        self.words = np.array([w for lang, (_, w) in references.items() if lang in COMMON_WORDS])
         self.rules = rules
 
-    def __call__(self, data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
+    def __call__(self, rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray) -> dict[str, np.ndarray]:
         rules = self.rules
         found, chars, common = _measures(data, offsets, rules.window_words)
         n = found["n_words"]
         failed = (n < rules.min_words) | (100 * found["n_repeat_words"] > rules.max_repeat_percent * n)
         far = np.zeros((2, len(n)))
+        wordless = np.zeros(len(n), bool)
         if len(self.chars):
-            far[0], far[1] = _distances(chars, self.chars), _distances(common, self.words)
+            far[0] = _distances(chars, self.chars)
+        if len(self.words):
+            far[1] = _distances(common, self.words)
+            wordless = far[1] > _distances(common, NO_COMMON_WORDS)
+            if "lang" in rows.schema.names:  # other languages have no common words to miss
+                wordless &= [x is None or x in COMMON_WORDS for x in rows.column("lang").to_pylist()]
         odd = ((far[0] > rules.max_char_distance) & (chars.sum(1) >= rules.min_chars)
-               | (far[1] > rules.max_word_distance) & (n >= rules.min_common_words))
+               | wordless & (n >= rules.min_common_words))
         return found | {"base_failed": failed, "kept": ~failed & ~odd, "char_distance": far[0],
                         "word_distance": far[1]}
 
@@ -205,19 +214,22 @@ def quality_verdicts(docs: DataFrame, references: dict[str, tuple[list[float], l
     Words are separated by ASCII white space. ``word_chars`` are the characters in words,
     ``n_symbols`` those of ``#*$%&|<>``, ``n_dup_lines`` the lines with a word that equal an
     earlier line, and ``n_repeat_words`` the words in eight-word windows found at least twice.
-    ``base_failed`` marks very short and very repetitive texts; ``kept`` also needs a histogram
-    near that of some language. NULL and blank texts have no words and fail. Repeated rows give
-    repeated results. Without references (no document names a language) only the base rules count.
+    ``base_failed`` marks very short and very repetitive texts; ``kept`` also needs histograms
+    like those of some language. Common words are not asked of texts whose ``lang``, if there is
+    such a column, is none of ``COMMON_WORDS``. NULL and blank texts have no words and fail.
+    Repeated rows give repeated results. Without references (no document names a language) only
+    the base rules count.
     """
     judge = _Judge(references, rules)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches):
-            found = judge(data, offsets)
+            found = judge(rows, data, offsets)
             yield pa.RecordBatch.from_arrays([rows.column(0).cast(pa.int64()), *map(pa.array, found.values())],
                                              ["doc_id", *found])
 
-    return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, " + MEASURES)
+    own = [c for c in ("doc_id", "text", "lang") if c in docs.columns]
+    return docs.select(own).mapInArrow(scan, "doc_id long, " + MEASURES)
 
 
 def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -226,7 +238,7 @@ def keep_good_documents(docs: DataFrame, rules: QualityRules = QualityRules()) -
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, data, offsets in text_slices(batches):
-            yield rows.filter(pa.array(judge(data, offsets)["kept"]))
+            yield rows.filter(pa.array(judge(rows, data, offsets)["kept"]))
 
     return docs.mapInArrow(scan, docs.schema)
 

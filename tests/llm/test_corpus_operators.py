@@ -126,6 +126,25 @@ def test_quality_measures(docs, empty):
     assert quality.keep_good_documents(empty).count() == 0
 
 
+def test_long_texts_of_non_words_are_dropped(spark):
+    own = random.Random(5)
+    common = {lang: x.split() for lang, x in quality.COMMON_WORDS.items()}
+
+    def text(n, share, lang="en"):
+        # Invented words of random letters, with some common ones among them.
+        return " ".join(own.choice(common[lang]) if own.random() < share else
+                        "".join(own.choices("aeinorstlhd", k=own.randrange(4, 9))) for _ in range(n))
+
+    rows = [(i, text(own.randrange(100, 900), 0.3, lang), lang) for i in range(80) for lang in [("en", "de")[i % 2]]]
+    rows += [(100, text(150, 0), "en"), (101, text(3000, 0.02), "de"), (102, text(400, 0), None),
+             (103, text(400, 0), "fi"), (104, text(60, 0), "en")]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    kept = {r["doc_id"] for r in quality.keep_good_documents(df).collect()}
+    assert kept == {*range(80), 103, 104}
+    found = quality.quality_verdicts(df, quality.language_references(df)).where("kept").collect()
+    assert {r["doc_id"] for r in found} == kept
+
+
 def test_archives_are_read_back(spark, tmp_dir):
     pages = [(3, "u", "<p>é</p>"), (1, "u\nv", "<p>é</p>"), (1, "u", "<p>é</p>"), (2, None, None), (5, "u", ""),
              (None, "u", "<p>é</p>"), (7, "u", "z" * 5000)]
