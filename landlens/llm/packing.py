@@ -1,8 +1,8 @@
 """Packing of tokenised documents into training sequences of related texts.
 
 Documents longer than a window fill windows of their own. What is left of them, and all shorter
-documents, are dealt into shards. In each shard a BM25 inverted index finds the unused texts most
-like a seed text, and these fill the rest of its window in order of their score. The last text is
+documents, are dealt into shards by content: texts that share rare terms tend to meet, however many
+shards there are. In each shard a BM25 inverted index finds the unused texts most like a seed text, and these fill the rest of its window in order of their score. The last text is
 cut where the window ends, and its remainder is the next seed. What is left at a shard's end goes
 into sequences whose lengths are powers of two, so no padding is needed at all.
 """
@@ -20,12 +20,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 from tokenizers import Tokenizer
 
-from landlens.llm.texts import read_table, split_texts, text_slices
+from landlens.llm.texts import read_table, split_texts, stored, text_slices
 from landlens.session import fresh_path
 
 WINDOW, END_ID = 2048, 1
 #: Texts of a shard, on average: its index stays small and a search in it cheap.
 SHARD_TEXTS = 1000
+#: Terms that stand for a text when it is dealt; each one divides the shards that those before left too large.
+KEYS = 3
 #: Distinct words whose ids a Python worker remembers (about 200 bytes each).
 WORDS_KEPT = 700_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary, frequency binary"
@@ -130,6 +132,82 @@ def _document_frequency(pieces: DataFrame) -> dict[int, int]:
     return dict(counts.groupBy("id").agg(F.sum("n")).collect())
 
 
+def _term_ranks(idf: np.ndarray, shared: np.ndarray) -> np.ndarray:
+    """``KEYS`` random orders of all terms. Rare terms tend to come first; those that no two
+    documents share come last. The first term of a text in such an order is a MinHash: two texts
+    have the same one with the probability of their weighted overlap."""
+    drawn = np.random.default_rng(0).exponential(size=(len(idf), KEYS)).T / np.maximum(idf, 1e-9) ** 2
+    drawn[:, ~shared] = np.inf
+    ranks = np.empty(drawn.shape, np.int32)
+    np.put_along_axis(ranks, drawn.argsort(1, kind="stable"), np.arange(len(idf), dtype=np.int32)[None], 1)
+    return ranks
+
+
+def _ids_of(data: np.ndarray, count: int) -> np.ndarray:
+    """Token ids from their bytes, two or four for each."""
+    return np.frombuffer(data.tobytes(), np.uint16 if len(data) == 2 * count else np.uint32)
+
+
+def _text_keys(rows: pa.RecordBatch, data: np.ndarray, offsets: np.ndarray, ranks: np.ndarray) -> np.ndarray:
+    """The keys of each row by which it is dealt: its first term in each order, then its ``tie``."""
+    keys = np.zeros((KEYS + 1, rows.num_rows), np.int64)
+    keys[-1] = rows.column(rows.schema.get_field_index("tie")).to_numpy()
+    held = np.flatnonzero(np.diff(offsets))
+    if len(held):
+        length = rows.column(rows.schema.get_field_index("length")).to_numpy()
+        ids = _ids_of(data, length[held].sum())
+        starts = offsets[held] * len(ids) // len(data)
+        for key, rank in zip(keys, ranks):
+            key[held] = np.minimum.reduceat(rank[ids], starts)
+    return keys
+
+
+def _shards(keys: np.ndarray, levels: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    """Follow the levels of :func:`_shard_levels` from the first key down."""
+    shard = keys[0]
+    for key, (first, parts) in zip(keys[1:], levels):
+        mixed = key.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(33)
+        shard = first[shard] + mixed.astype(np.int64) % parts[shard]
+    return shard
+
+
+def _division(counts: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The first shard and the number of shards for each group of texts: small neighbours share
+    one, and groups of over twice ``size`` texts have several."""
+    first, parts = np.zeros(len(counts), np.int64), np.ones(len(counts), np.int64)
+    shard = held = 0
+    for i, n in enumerate(counts.tolist()):
+        if held and held + n > size:
+            shard, held = shard + 1, 0
+        first[i] = shard
+        if n > 2 * size:
+            parts[i] = round(n / size)
+            shard += parts[i]
+        else:
+            held += n
+    return first, parts
+
+
+def _shard_levels(keys: DataFrame, terms: int, size: int) -> list[tuple[np.ndarray, np.ndarray]]:
+    """How texts are dealt, from their keys: by the first one, and where that leaves more than
+    twice ``size`` texts together, by the next. The last key divides what has equal terms."""
+    levels: list[tuple[np.ndarray, np.ndarray]] = []
+
+    def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found, n = np.unique(_shards(np.stack([c.to_numpy() for c in batch.columns]), levels), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(found), pa.array(n)], ["shard", "n"])
+
+    while len(levels) < KEYS:
+        counts = np.zeros(int((levels[-1][0] + levels[-1][1]).max()) if levels else terms, np.int64)
+        for shard, n in keys.mapInArrow(scan, "shard long, n long").groupBy("shard").agg(F.sum("n")).collect():
+            counts[shard] = n
+        levels.append(_division(counts, size))
+        if levels[-1][1].max() == 1:
+            break
+    return levels
+
+
 class _Index:
     """BM25 over the texts of a shard; used texts leave it."""
 
@@ -204,15 +282,33 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, window:
     """
     path = fresh_path(spark, "pieces")
     tokenised_pieces(docs, tokenizer, window).write.option("compression", "zstd").parquet(path)
-    stored = spark.read.parquet(path)
-    counts = _document_frequency(stored)
-    pieces = stored.where("frequency is null").drop("frequency")
-    total, texts = pieces.agg(F.count_if(F.col("start") == 0), F.count("ids")).first()
+    written = spark.read.parquet(path)
+    counts = _document_frequency(written)
+    pieces = written.where("frequency is null").drop("frequency")
+    total = pieces.where("start = 0").count()
     idf = np.zeros(max(counts, default=0) + 1)
     for term, n in counts.items():
         idf[term] = np.log(1 + (total - n + 0.5) / (n + 0.5))
     shared = spark.sparkContext.broadcast(idf)
-    shard = F.pmod(F.xxhash64("doc_id", "start", "doc_tokens"), F.lit(max(1, round(texts / shard_texts))))
+    ranks = _term_ranks(idf, np.isin(np.arange(len(idf)), [term for term, n in counts.items() if n > 1]))
+    pieces = pieces.withColumn("tie", F.xxhash64("doc_id", "start", "doc_tokens"))
+
+    def find_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_slices(batches, "ids"):
+            yield pa.RecordBatch.from_arrays([*map(pa.array, _text_keys(rows, data, offsets, ranks))], key_names)
+
+    key_names = [f"key{i}" for i in range(KEYS + 1)]
+    keys = pieces.where("ids is not null").select("ids", "length", "tie").mapInArrow(
+        find_keys, ", ".join(f"{k} long" for k in key_names))
+    levels = _shard_levels(stored(spark, keys, "keys"), len(idf), shard_texts)
+    shards = int((levels[-1][0] + levels[-1][1]).max())
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows, data, offsets in text_slices(batches, "ids"):
+            found = _text_keys(rows, data, offsets, ranks)
+            # Full windows need no company and are spread evenly.
+            shard = np.where(np.diff(offsets) > 0, _shards(found, levels), found[-1] % shards)
+            yield rows.set_column(rows.schema.get_field_index("tie"), "shard", pa.array(shard))
 
     def pack(table: pa.Table) -> pa.Table:
         order = table.sort_by([(c, "ascending") for c in ("doc_id", "start", "doc_tokens", "ids_crc32", "ids")])
@@ -235,7 +331,9 @@ def pack_documents(spark: SparkSession, docs: DataFrame, tokenizer: str, window:
         return pa.table([pa.array(c, pa.int64()) for c in zip(*out)],
                         names=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"])
 
-    return pieces.withColumn("shard", shard).groupBy("shard").applyInArrow(pack, PACKED)
+    dealt = pieces.mapInArrow(deal, "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, "
+                                    "ids binary, shard long")
+    return dealt.groupBy("shard").applyInArrow(pack, PACKED)
 
 
 def word_tokenizer() -> str:

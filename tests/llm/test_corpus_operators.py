@@ -109,6 +109,25 @@ def test_packing_is_a_round_trip_without_padding(spark, docs, empty):
     assert packing.pack_documents(spark, empty, path).count() == 0
 
 
+def test_related_texts_are_packed_together_across_many_shards(spark):
+    own = random.Random(3)
+    # Invented words; the ten texts of a subject share some that no other subject has.
+    subjects = [["".join(own.choices("abcdefghijklmnoprstuvw", k=7)) for _ in range(12)] for _ in range(60)]
+    rows = [(10 * s + i, " ".join(own.sample(subject, 9) + words(20, 10 * s + i).split()))
+            for s, subject in enumerate(subjects) for i in range(10)]
+    rows += [(i, "the very same text") for i in range(1000, 1100)]
+    own.shuffle(rows)
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    pieces = packing.pack_documents(spark, df, packing.word_tokenizer(), window=256, shard_texts=12).collect()
+    held: dict[int, set] = {}
+    for r in pieces:
+        held.setdefault(r["sequence_id"], set()).add(r["doc_id"])
+    shards = Counter(i for i, _ in {(k >> 32, d) for k, v in held.items() for d in v})
+    assert len(shards) > 40 and max(shards.values()) <= 30
+    together = {d for v in held.values() for d in v if d < 1000 and any(d != e and d // 10 == e // 10 for e in v)}
+    assert len(together) > 0.6 * 600
+
+
 def test_quality_measures(docs, empty):
     references = quality.language_references(docs)
     found = quality.quality_verdicts(docs, references).collect()
