@@ -3,7 +3,7 @@
 The patterns find e-mail addresses, IP addresses, payment cards and phone numbers written in
 full. The field labels every word with a digit or an ``@``. Neighbouring words share a potential,
 and so do distant words with the same or similar content, so that a number found once in full is
-also found where the document repeats it in part. Labels are inferred by loopy message passing.
+also found wherever the document repeats it in part. Labels are inferred by loopy message passing.
 """
 
 from __future__ import annotations
@@ -85,7 +85,7 @@ def _field(texts: list[bytes], found: list[list[Span]], marked: np.ndarray) -> _
     field = _Field([], [], [], [], [])
     for i in np.flatnonzero(marked):
         text, spans = texts[i], sorted(found[i], key=lambda s: s[1])
-        seen: dict[bytes, int] = {}
+        seen: dict[bytes, list[int]] = {}
         before, near, number = b"", 0, 0
         for number, m in enumerate(WORD.finditer(text)):
             word = m[0]
@@ -110,10 +110,14 @@ def _field(texts: list[bytes], found: list[list[Span]], marked: np.ndarray) -> _
             if node and field.spans[node - 1][0] == i and field.word_number[node - 1] == number - 1:
                 field.links.append((node - 1, node, CHAIN))
             for key in _similar(core):
-                if key in seen:
-                    field.links.append((seen[key], node, SKIP))
-                seen[key] = node
+                seen.setdefault(key, []).append(node)
             before = word
+        for nodes in seen.values():
+            field.links += [(a, b, SKIP) for a, b in zip(nodes, nodes[1:])]
+            # What a pattern covers is certain, so every other occurrence hears from it directly.
+            sure = next((n for n in nodes if field.labels[n]), None)
+            if sure is not None:
+                field.links += [(min(n, sure), max(n, sure), SKIP) for n in nodes if n != sure]
     return field
 
 
@@ -125,8 +129,12 @@ class PersonalDataModel:
     pair: np.ndarray  # link type x label x label
 
 
-def _marginals(field: _Field, model: PersonalDataModel, rounds: int = 10) -> np.ndarray:
-    """Label probabilities by loopy belief propagation; words in known spans keep their label."""
+def _marginals(field: _Field, model: PersonalDataModel, settled: float = 1e-3, rounds: int = 500) -> np.ndarray:
+    """Label probabilities by loopy belief propagation; words in known spans keep their label.
+
+    Each text's messages are passed until none changes by more than ``settled``. ``rounds`` only
+    ends the exchange where messages swing for ever, which loops allow.
+    """
     scores = model.unary[np.array(field.features)].sum(1)
     labels = np.array(field.labels)
     known = np.flatnonzero(labels)
@@ -137,15 +145,23 @@ def _marginals(field: _Field, model: PersonalDataModel, rounds: int = 10) -> np.
         source, target = np.concatenate((a, b)), np.concatenate((b, a))
         pair = np.concatenate((model.pair[kind], model.pair[kind].transpose(0, 2, 1)))
         back = np.concatenate((np.arange(len(a)) + len(a), np.arange(len(a))))
+        text = np.array([i for i, *_ in field.spans])[source]
         sent = np.zeros((len(source), scores.shape[1]))
+        belief = scores.copy()
+        live = np.arange(len(source))
         for _ in range(rounds):
-            belief = scores.copy()
-            np.add.at(belief, target, sent)
-            inner = (belief[source] - sent[back])[:, :, None] + pair
+            inner = (belief[source[live]] - sent[back[live]])[:, :, None] + pair[live]
             top = inner.max(1)
             new = top + np.log(np.exp(inner - top[:, None]).sum(1))
-            sent = 0.5 * sent + 0.5 * (new - new.max(1, keepdims=True))
-        np.add.at(scores, target, sent)
+            change = 0.5 * (new - new.max(1, keepdims=True) - sent[live])
+            sent[live] += change
+            np.add.at(belief, target[live], change)
+            moving = np.zeros(text.max() + 1, bool)
+            moving[text[live[np.abs(change).max(1) > settled]]] = True
+            live = live[moving[text[live]]]
+            if not len(live):
+                break
+        scores = belief
     grown = np.exp(scores - scores.max(1, keepdims=True))
     return grown / grown.sum(1, keepdims=True)
 

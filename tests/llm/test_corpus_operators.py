@@ -256,6 +256,18 @@ def test_personal_data(spark, empty):
     assert personal_data.find_personal_data(empty, personal_data.train_personal_data_model(empty)).count() == 0
 
 
+def test_every_partial_repeat_of_a_number_is_found(spark):
+    # Invented numbers.
+    full = [f"+1 (743) 555-{own.randrange(1000, 9999)}" for own in map(random.Random, range(60))]
+    rows = [(i, f"{words(9, i)} call {x} now {words(9, i + 1)} {i} of {i + 40}") for i, x in enumerate(full)]
+    repeats = " ".join(f"{words(6, i)} 555-3824" for i in range(50))
+    rows += [(100, f"call +1 (743) 555-3824 now {repeats}"), (101, f"{repeats} call +1 (743) 555-3824 now")]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    found = personal_data.find_personal_data(df, personal_data.train_personal_data_model(df)).where("doc_id >= 100")
+    for r in found.collect():
+        assert r["n_phone"] == 1 and len(r["spans"].split(",")) == 51 and "3824" not in r["redacted"]
+
+
 def test_secrets(spark, empty):
     # Invented credentials.
     def key(seed):
