@@ -92,10 +92,17 @@ def document_frequency(docs: DataFrame) -> tuple[np.ndarray, int]:
     return out[:-1], int(out[-1])
 
 
-def _training_rows(docs: DataFrame, idf: np.ndarray, share: float) -> list[tuple[str, np.ndarray, np.ndarray]]:
-    """Features of a share of the labelled texts, chosen by a hash of their doc_id."""
+def _training_rows(docs: DataFrame, idf: np.ndarray, most: int) -> list[tuple[str, np.ndarray, np.ndarray]]:
+    """Features of at most ``most`` different labelled texts, those with the smallest hashes."""
+    def first_copies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        seen: set[int] = set()
+        for batch in batches:
+            new = {h: i for i, h in reversed([*enumerate(batch.column(2).to_pylist())]) if h not in seen}
+            seen.update(new)
+            yield batch.take(pa.array(sorted(new.values()), pa.int64()))
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part, data, offsets in text_slices(batches):
+        for part, data, offsets in text_slices(first_copies(batches)):
             grams, ends, _ = _grams(data, offsets)
             at, values = [], []
             for a, b in zip(ends[:-1], ends[1:]):
@@ -103,25 +110,30 @@ def _training_rows(docs: DataFrame, idf: np.ndarray, share: float) -> list[tuple
                 parts = count * idf[found]
                 at.append(found.astype(np.int32).tobytes())
                 values.append((SCALE * parts / max(parts.sum(), 1e-9)).astype(np.float32).tobytes())
-            yield pa.RecordBatch.from_arrays([part.column(1), pa.array(at), pa.array(values)], ["lang", "at", "v"])
+            yield pa.RecordBatch.from_arrays([part.column(1), part.column(2), pa.array(at), pa.array(values)],
+                                             ["lang", "h", "at", "v"])
 
-    chosen = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000)) < int(1_000_000 * share)
-    rows = docs.where(chosen).select("text", "lang").mapInArrow(scan, "lang string, at binary, v binary")
-    return [(r["lang"], np.frombuffer(r["at"], np.int32), np.frombuffer(r["v"], np.float32)) for r in rows.collect()]
+    hashed = docs.select("text", "lang", F.xxhash64("text", "lang").alias("h"))
+    last = hashed.select("h").distinct().orderBy("h").limit(most).agg(F.max("h")).first()[0]
+    if last is None:
+        return []
+    rows = hashed.where(F.col("h") <= last).mapInArrow(scan, "lang string, h long, at binary, v binary")
+    return [(r["lang"], np.frombuffer(r["at"], np.int32), np.frombuffer(r["v"], np.float32))
+            for r in sorted(rows.dropDuplicates(["h"]).collect(), key=lambda r: r["h"])]
 
 
 def train_language_model(docs: DataFrame, sample_rows: int = 4000, passes: int = 3, rate: float = 0.5,
                          l1: float = 0.02, l2: float = 0.1) -> LanguageModel:
-    """Fit a model to ``docs(doc_id, text, lang)``; rows without text or language are left out.
+    """Fit a model to ``docs(text, lang, ...)``; rows without text or language are left out.
 
-    Document frequencies cover all rows. The weights are fitted to about ``sample_rows`` of
-    them, of which every fifth only sets the temperature. Without any row the model knows no
-    language.
+    Document frequencies cover all rows. The weights are fitted to at most ``sample_rows`` of
+    them, equal ones counted once, of which every fifth only sets the temperature. Without any
+    row the model knows no language.
     """
     labelled = docs.where("lang is not null and text is not null")
     counts, total = document_frequency(labelled)
     idf = (np.log((1 + total) / (1 + counts)) + 1).astype(np.float32)
-    rows = _training_rows(labelled, idf, min(1.0, sample_rows / max(total, 1)))
+    rows = _training_rows(labelled, idf, sample_rows)
     if not rows:
         return LanguageModel([], idf, np.zeros((BUCKETS, 0), np.float32), np.zeros(0))
     languages = sorted({r[0] for r in rows})

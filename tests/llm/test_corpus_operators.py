@@ -241,6 +241,14 @@ def test_languages_are_told_apart(spark, empty):
     assert language.identify_language(empty, language.train_language_model(empty)).count() == 0
 
 
+def test_language_sample_is_bounded_without_ids(spark):
+    rows = [(None, words(12, i), "en") for i in range(300)] + [(7, "the same text", "en")] * 300
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    idf = np.ones(language.BUCKETS, np.float32)
+    assert len(language._training_rows(df, idf, 40)) == 40
+    assert len(language._training_rows(df, idf, 1000)) == len({t for _, t, _ in rows})
+
+
 def test_personal_data(spark, empty):
     # Invented numbers and addresses.
     full = "Call +1 (743) 555-3824 now, mail a.b@mail.example.com. é 10.0.0.255 or 10.0.0.256, card 4111 1111 1111 1111."
