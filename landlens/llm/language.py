@@ -39,16 +39,16 @@ def _grams(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarra
     chars = _letters()[np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)]
     ends = np.concatenate(([0], np.cumsum((data & 0xC0) != 0x80)))[offsets]
     letters = sums(chars > 0, ends)
-    # White space and marks count once between words; each text starts with one.
+    # White space and marks count once between words.
     first = np.zeros(len(chars) + 1, bool)
     first[ends] = True
     kept = (chars > 0) | np.concatenate(([True], chars[:-1] > 0))[:len(chars)] | first[:-1]
     ends = np.concatenate(([0], np.cumsum(kept)))[ends]
     chars = chars[kept].astype(np.uint32)
+    place = np.arange(len(chars)) - np.repeat(ends[:-1], np.diff(ends))
     parts, h = [], np.zeros(len(chars), np.uint32)
     for n in range(LONGEST):
-        moved = np.zeros_like(chars)
-        moved[n:] = chars[:len(chars) - n] if n else chars
+        moved = np.where(place >= n, np.roll(chars, n), 0).astype(np.uint32)  # nothing stands before a text
         h = h * np.uint32(0x01000193) + (moved + np.uint32(n + 1)) * np.uint32(0x9E3779B1)
         mixed = h ^ (h >> np.uint32(15))
         parts.append((mixed * np.uint32(0x85EBCA6B)) >> np.uint32(17))
@@ -182,7 +182,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = shared.value
-        table = np.concatenate((known.weights * known.idf[:, None], known.idf[:, None]), 1)
+        table = np.concatenate((known.weights * known.idf[:, None], known.idf[:, None]), 1).astype(np.float64)
         names = np.array([*known.languages, UNKNOWN], object)
         for rows, data, offsets in text_slices(batches):
             grams, ends, letters = _grams(data, offsets)
@@ -197,8 +197,10 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
                  pa.array(np.where(letters > 0, p.max(1), 0.0))], ["doc_id", "lang_pred", "score"])
 
     def sums_of(values: np.ndarray, ends: np.ndarray) -> np.ndarray:
-        total = np.concatenate(([0.0], np.cumsum(values, dtype=np.float64)))
-        return total[ends[1:]] - total[ends[:-1]]
+        out, own = np.zeros(len(ends) - 1), np.flatnonzero(np.diff(ends))
+        if len(own):  # each text is summed alone, so that its neighbours don't even change the rounding
+            out[own] = np.add.reduceat(values, ends[own])
+        return out
 
     return docs.select("doc_id", "text").mapInArrow(scan, "doc_id long, lang_pred string, score double")
 

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from landlens.llm.spans import Span, digest, in_characters, overlaps, written
+from landlens.llm.spans import Span, digest, in_characters, overlapping, written
 from landlens.llm.texts import read_table, split_texts, sums, text_slices
 
 KINDS = ("email", "ip", "card", "phone")
@@ -52,7 +52,7 @@ def find_patterns(text: bytes) -> list[Span]:
             done = m.end()
         sign = text.find(b"@", done)
     for m in IP.finditer(text):
-        if all(len(p.lstrip(b"0")) <= 3 and int(p) <= 255 for p in m[0].split(b".")):
+        if all(len(p) <= 3 and int(p or b"0") <= 255 for p in (own.lstrip(b"0") for own in m[0].split(b"."))):
             found.append(("ip", *m.span()))
     for m in CARD.finditer(text):
         if m.end() - m.start() >= 14 and 14 <= len(d := m[0].translate(None, NOT_DIGIT)) <= 19 and _luhn(d):
@@ -173,11 +173,12 @@ def _scanned(data: np.ndarray, offsets: np.ndarray) -> tuple[list[bytes], list[l
     return texts, [find_patterns(t) if m else [] for t, m in zip(texts, marked)], marked
 
 
-def train_personal_data_model(docs: DataFrame, sample_texts: int = 5000, steps: int = 150) -> PersonalDataModel:
+def train_personal_data_model(docs: DataFrame, sample_texts: int = 5000, steps: int = 150,
+                              sample_words: int = 200) -> PersonalDataModel:
     """Learn the field from the words that patterns cover, by pseudo-likelihood.
 
     At most ``sample_texts`` texts with such words are used, the first by a hash of the text,
-    each with up to 200 words. Words that no pattern covers but that resemble a covered one are
+    each with its first ``sample_words`` number-like words. Words that no pattern covers but that resemble a covered one are
     left out: whether they are personal data is what the field has to tell. Without any example
     the model finds nothing.
     """
@@ -187,11 +188,11 @@ def train_personal_data_model(docs: DataFrame, sample_texts: int = 5000, steps:
             for i in np.flatnonzero(marked):
                 field = _field([texts[i]], [found[i]], np.array([True]))
                 if any(field.labels):
-                    links = [x for x in field.links if x[1] < 200]
+                    links = [x for x in field.links if x[1] < sample_words]
                     yield pa.RecordBatch.from_arrays([
                         pa.array([zlib.crc32(texts[i])], pa.int64()),
-                        pa.array([np.array(field.features[:200], np.int32).tobytes()]),
-                        pa.array([np.array(field.labels[:200], np.int32).tobytes()]),
+                        pa.array([np.array(field.features[:sample_words], np.int32).tobytes()]),
+                        pa.array([np.array(field.labels[:sample_words], np.int32).tobytes()]),
                         pa.array([np.array(links, np.int32).tobytes()])], ["h", "features", "labels", "links"])
 
     rows = docs.select("text").where("text is not null").mapInArrow(
@@ -236,6 +237,12 @@ def train_personal_data_model(docs: DataFrame, sample_texts: int = 5000, steps:
     return PersonalDataModel(unary, pair)
 
 
+def _same_text(text: np.ndarray) -> Iterator[tuple[int, int]]:
+    """First and last place of each run of equal numbers."""
+    edges = [0, *(np.flatnonzero(np.diff(text)) + 1).tolist(), len(text)]
+    return ((a, b) for a, b in zip(edges, edges[1:]) if b > a)
+
+
 def _added(field: _Field, model: PersonalDataModel, found: list[list[Span]], least: float) -> dict[int, list[Span]]:
     """Spans of labelled words outside the pattern matches; adjacent words of a kind are one span."""
     out: dict[int, list[Span]] = {}
@@ -243,10 +250,11 @@ def _added(field: _Field, model: PersonalDataModel, found: list[list[Span]], lea
         return out
     p = _marginals(field, model)
     last = (-1, -1, -1)
-    for node in np.flatnonzero((p[:, 1:].max(1) >= least) & (np.array(field.labels) == 0)):
+    nodes = np.flatnonzero((p[:, 1:].max(1) >= least) & (np.array(field.labels) == 0))
+    text, starts, ends = np.array(field.spans)[nodes].reshape(-1, 3).T
+    covered = [overlapping(starts[a:b], ends[a:b], found[text[a]]) for a, b in _same_text(text)]
+    for node in nodes[~np.concatenate([np.zeros(0, bool), *covered])]:
         i, start, end = field.spans[node]
-        if overlaps(start, end, found[i]):
-            continue
         kind = int(p[node, 1:].argmax())
         if last == (i, kind, field.word_number[node] - 1):
             start = out[i].pop()[1]

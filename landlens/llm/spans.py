@@ -28,5 +28,13 @@ def digest(listed: str) -> str:
     return hashlib.sha256(listed.encode()).hexdigest()
 
 
-def overlaps(a: int, b: int, spans: list[Span]) -> bool:
-    return any(a < end and start < b for _, start, end in spans)
+def overlapping(starts: np.ndarray, ends: np.ndarray, spans: list[Span]) -> np.ndarray:
+    """Which of the stretches from ``starts`` to ``ends`` share a byte with any span.
+
+    Both are sorted once, so texts with very many of either take little longer than others.
+    """
+    if not spans or not len(starts):
+        return np.zeros(len(starts), bool)
+    begins, stops = np.array(sorted((a, b) for _, a, b in spans)).T
+    before = np.searchsorted(begins, ends, "left")
+    return np.append(0, np.maximum.accumulate(stops))[before] > starts

@@ -241,6 +241,20 @@ def test_languages_are_told_apart(spark, empty):
     assert language.identify_language(empty, language.train_language_model(empty)).count() == 0
 
 
+def test_language_does_not_depend_on_other_rows(spark):
+    vocabulary = {"en": "the of with house", "de": "der und nicht ich", "fr": "avec les dans maison"}
+    rows = [(i, " ".join(random.Random(i).choices(vocabulary[lang].split(), k=20)), lang)
+            for i in range(120) for lang in [("en", "de", "fr")[i % 3]]]
+    model = language.train_language_model(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    short = ["es", "e", "é x", "the house", "und"]
+    found = set()
+    for before in ("the", "ich", "avec", "", None, "  12"):
+        own = [(2 * i + k, t) for i, s in enumerate(short) for k, t in enumerate((before, s))]
+        got = language.identify_language(spark.createDataFrame(own, "doc_id long, text string").coalesce(1), model)
+        found.add(tuple(tuple(r)[1:] for r in got.orderBy("doc_id").collect() if r["doc_id"] % 2))
+    assert len(found) == 1
+
+
 def test_language_sample_is_bounded_without_ids(spark):
     rows = [(None, words(12, i), "en") for i in range(300)] + [(7, "the same text", "en")] * 300
     df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
@@ -264,6 +278,41 @@ def test_personal_data(spark, empty):
     assert personal_data.find_personal_data(empty, personal_data.train_personal_data_model(empty)).count() == 0
 
 
+def test_long_numbers_and_very_long_texts(spark):
+    # Invented numbers and credentials.
+    zeros = "0" * 5000
+    rows = [(0, f"{zeros}1.2.3.4 {'9' * 5000}.1.1.1"), (1, zeros), (2, "pay 4111 1111 1111 1111 token=abc123 x1y2z3 " * 40_000)]
+    df = spark.createDataFrame(rows, "doc_id long, text string")
+    model = personal_data.PersonalDataModel(np.zeros((personal_data.FEATURES, 5)), np.zeros((2, 5, 5)))
+    found = {r["doc_id"]: r for r in personal_data.find_personal_data(df, model).collect()}
+    assert [found[i]["n_ip"] for i in range(3)] == [1, 0, 0] and found[2]["n_card"] == 40_000
+    network = secret_scan.train_secret_network(df)
+    assert secret_scan.find_secrets(df, network).where("doc_id = 2").first()["n_assign"] == 40_000
+
+
+def test_base_patterns_are_those_of_plain_expressions():
+    own, parts = random.Random(8), ["1", "23", "0", "255", ".", " ", "-", "+", "(", ")", "@", "a.b", "é", "4111111111111111",
+                                    "token", "API_key", '"', "=", ":", "AKIA", "A1B2C3D4E5F6G7H8", "deadbeef", "secret1", "\n"]
+    luhn = lambda d: sum(sum(divmod(int(c) * (1 + i % 2), 10)) for i, c in enumerate(reversed(d))) % 10 == 0
+    digits = lambda t: re.sub("[^0-9]", "", t)
+    plain = {
+        "email": (r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", lambda m: True),
+        "ip": (r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)", lambda m: all(int(p) <= 255 for p in m[0].split("."))),
+        "card": (r"[0-9]([\x20-]?[0-9])+", lambda m: 14 <= len(digits(m[0])) <= 19 and luhn(digits(m[0]))),
+        "phone": (r"\+[0-9][\x20().0-9-]+[0-9]", lambda m: 10 <= len(digits(m[0])) <= 15),
+        "assign": (r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""",
+                   lambda m: len(m[2]) >= 6),
+        "access": (r"AKIA[A-Z0-9]+", lambda m: len(m[0]) >= 20), "hex": (r"[0-9a-f]+", lambda m: len(m[0]) >= 24)}
+    for _ in range(4000):
+        text = "".join(own.choices(own.sample(parts, 6), k=own.randrange(30)))
+        data = text.encode()
+        where = np.array([0, len(data)])
+        found = personal_data.find_patterns(data) + secret_scan.find_patterns(np.frombuffer(data, np.uint8), where, [data])[0]
+        expected = [(kind, *(len(text[:e].encode()) for e in m.span())) for kind, (pattern, good) in plain.items()
+                    for m in re.finditer(pattern, text) if good(m)]
+        assert sorted(found) == sorted(expected), text
+
+
 def test_every_partial_repeat_of_a_number_is_found(spark):
     # Invented numbers.
     full = [f"+1 (743) 555-{own.randrange(1000, 9999)}" for own in map(random.Random, range(60))]
@@ -292,6 +341,24 @@ def test_secrets(spark, empty):
     assert secret_scan.find_secrets(empty, secret_scan.train_secret_network(empty)).count() == 0
 
 
+def test_secrets_that_no_pattern_matches_are_found_in_any_order(spark):
+    # Invented credentials.
+    def key(seed):
+        return "".join(random.Random(seed).choices("ABCDEFGHJKLMNPQRSTUVWXYZabcdefghjkmnpqrstuvwxyz23456789", k=28))
+
+    rows = [(i, f'{words(30, i)} api_key = "{key(i)}" {words(30, i + 1)} {i}') for i in range(400)]
+    planted = [(1000 + i, f'{words(30, i)} api_key is "{key(9000 + i)}" {words(30, i + 5)}') for i in range(40)]
+    results = []
+    for seed in (1, 2):
+        random.Random(seed).shuffle(rows)
+        df = spark.createDataFrame(rows + planted, "doc_id long, text string").repartition(3 * seed)
+        found = secret_scan.find_secrets(df, secret_scan.train_secret_network(df)).collect()
+        results.append(sorted((r["doc_id"], r["spans"]) for r in found))
+        assert sum("learned" in s for i, s in results[-1] if i >= 1000) >= 20
+        assert sum("learned" in s for i, s in results[-1] if i < 1000) <= 20
+    assert results[0] == results[1]
+
+
 def test_benchmark_passages(spark, docs, empty):
     items = [(1, " ".join(BASE.split()[20:40]).upper().replace("Ü", "ü").replace("É", "é")), (2, "Seven maps"),
              (3, None), (4, "?!"), (1, "Seven maps")]
