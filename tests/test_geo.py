@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from landlens.functions.geo import chord_distance, distance_m, ecef, vincenty_inverse
 from landlens.operators import distance as D
 from landlens.operators.records import preprocess_sales
+from landlens.operators.skew import spread_dense_keys
 from landlens.sources.tables import schema_of
 
 POINT_SCHEMA = "id long, latitude double, longitude double"
@@ -157,6 +158,61 @@ def test_first_match_and_nearest(spark):
     assert abs(nearest[0]["distance_m"] - 55.29) < 0.05
 
 
+def _scattered(n, start, seed, spread=0.05):
+    own = np.random.default_rng(seed)
+    return [(start + int(i), 1.3 + float(x), 103.8 + float(y))
+            for i, (x, y) in zip(own.permutation(n), own.uniform(-spread, spread, (n, 2)))]
+
+
+def test_first_match_by_brute_force(spark):
+    a_rows = _scattered(150, 0, 1, 0.09) + [(900, 1.3, 103.8), (901, 1.3, 103.8), (902, None, 103.8), (903, 60.0, 10.0)]
+    b_rows = _scattered(600, 5000, 2) + [(4000, 1.3, 103.8), (4001, 1.3, 103.8), (4002, float("nan"), 1.0)]
+    a, b = _points(spark, a_rows), _points(spark, b_rows)
+    every = _brute_pairs(a_rows, b_rows, 3000.0)
+    for limit in (120.0, 1000.0, 3000.0):
+        for pairs_per_task in (D.PAIRS_PER_TASK, 200):
+            got = {r["poi_a"]: (r["poi_b"], r["distance_m"]) for r in D.distance_join_first(
+                a, b, "id", "id", limit, pairs_per_task=pairs_per_task).collect()}
+            want = {}
+            for (i, j), d in every.items():
+                if 0 < d <= limit and j < want.get(i, (10**9,))[0]:
+                    want[i] = (j, d)
+            assert got.keys() == want.keys()
+            assert all(got[i][0] == want[i][0] and abs(got[i][1] - want[i][1]) <= 0.01 for i in want)
+    ordered = b.selectExpr("id", "latitude", "longitude", "-id AS back", "concat('n', id) AS name")
+    got = {r["poi_a"]: (r["poi_b"], r["name"]) for r in D.distance_join_first(
+        a, ordered, "id", "id", 1000.0, order_col="back", ref_carry=["name"]).collect()}
+    last = {}
+    for (i, j), d in every.items():
+        if 0 < d <= 1000.0:
+            last[i] = max(j, last.get(i, 0))
+    assert got == {i: (j, f"n{j}") for i, j in last.items()}
+
+
+def test_first_match_opens_few_cubes_however_dense_the_references(spark):
+    a = D._points(_points(spark, _scattered(100, 0, 3, 0.02)), "id", "latitude", "longitude", [], "a")
+    opened = []
+    for n in (2_000, 40_000):
+        b = D._points(_points(spark, _scattered(n, 0, 4)), "id", "latitude", "longitude", [], "b")
+        side = 3000.01 / D.CUBES_PER_RADIUS
+        b = b.select("b_x", "b_y", "b_z", F.col("b_id").alias("rank"),
+                     *[F.floor(F.col(f"b_{x}") / side).cast("int").alias(f"f{x}") for x in "xyz"])
+        met = D._first_candidates(a, b, 3000.0, False, D.PAIRS_PER_TASK).join(b, ["fx", "fy", "fz"]).count()
+        opened.append(met / n)
+    # Within reach lies a quarter of all references; of these, next to none are compared.
+    assert opened[1] <= 2 * opened[0] + 0.2 and opened[1] < 0.02 * 100
+
+
+def test_no_task_meets_too_many_pairs_whichever_side_is_dense(spark):
+    for na, nb, limit in ((1000, 2, 500), (2, 1000, 500), (900, 900, 20_000)):
+        a = spark.range(na).selectExpr("1 AS k", "id AS a_id")
+        b = spark.range(nb).selectExpr("1 AS k", "id AS b_id")
+        left, right, keys = spread_dense_keys(a, b, ["k"], "a_id", "b_id", limit)
+        pairs = left.join(right, keys)
+        assert pairs.select("a_id", "b_id").distinct().count() == pairs.count() == na * nb
+        assert pairs.groupBy(*keys).count().agg(F.max("count")).first()[0] <= limit
+
+
 def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
