@@ -6,10 +6,13 @@ expression) and be a real calendar date, otherwise the result is NULL.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 MONTHS = ("january|february|march|april|may|june|july|august|september|october|november|december")
+WEEKDAYS = "monday|tuesday|wednesday|thursday|friday|saturday|sunday"
 
 # Date shapes: a guard pattern and the Spark pattern that parses a value of that shape.
 DATE_FORMS = {
@@ -34,6 +37,10 @@ STRFTIME = {
     "%p": ("(?:AM|PM)", "a", "a"),
     "%M": (r"[0-9]{1,2}", "m", "mm"),
     "%S": (r"[0-9]{1,2}", "s", "ss"),
+    "%j": (r"[0-9]{1,3}", "D", "DDD"),
+    "%f": (r"[0-9]{1,6}", "SSSSSS", "SSSSSS"),
+    "%A": ("(?:" + WEEKDAYS + ")", "", "EEEE"),
+    "%a": ("(?:" + "|".join(d[:3] for d in WEEKDAYS.split("|")) + ")", "", "E"),
 }
 
 # Length of one unit in days, for time differences.
@@ -55,33 +62,30 @@ def parse_form(c, form: str) -> Column:
 
 
 def strptime_pattern(fmt: str) -> tuple[str, str, str]:
-    """Translate a strptime format into (guard regex, Spark parse pattern, print pattern)."""
-    guard, parse, out = "", "", ""
-    # Fields written back to back (``%Y%m%d``) can only be told apart at fixed widths.
-    fixed = len(fmt) % 2 == 0 and all(fmt[j:j + 2] in STRFTIME for j in range(0, len(fmt), 2))
-    i = 0
-    while i < len(fmt):
-        token = fmt[i:i + 2]
+    """Translate a strptime format into (guard regex, Spark parse pattern, print pattern).
+
+    The guard has a group for each field but weekdays, which say nothing new. The parse pattern reads
+    these groups, separated by spaces. Numbers written back to back (``%Y%m%d``) can only be told
+    apart at full width; others may leave out leading zeros.
+    """
+    tokens = re.findall(r"%[^%]|(?:[^%]|%%)+|%", fmt)
+    numeric = [STRFTIME.get(t, ("",))[0].startswith("[0-9]") for t in tokens]
+    guard, parse, out = "", [], ""
+    for i, token in enumerate(tokens):
         if token in STRFTIME:
-            g, p, o = STRFTIME[token]
-            if fixed:
-                g, p = g.replace("{1,2}", "{2}"), o
-            guard, parse, out = guard + g, parse + p, out + o
-            i += 2
-            continue
-        if token == "%%":
-            i += 1
-        elif token.startswith("%"):
+            shape, read, printed = STRFTIME[token]
+            if numeric[i] and token != "%f" and (any(numeric[i + 1:i + 2]) or i and numeric[i - 1]):
+                shape = shape.replace("{1,", "{")
+            guard += f"({shape})" if read else shape
+            parse += [read] * bool(read)
+            out += printed
+        elif token[0] == "%" and token[:2] != "%%":
             raise ValueError(f"unsupported date directive {token!r} in {fmt!r}")
-        ch = fmt[i]
-        if ch.isalpha():
-            guard, parse, out = guard + ch, parse + f"'{ch}'", out + f"'{ch}'"
         else:
-            guard += "\\" + ch if not ch.isalnum() else ch
-            parse += ch
-            out += ch
-        i += 1
-    return "(?i)^" + guard + "$", parse, out
+            text = token.replace("%%", "%")
+            guard += re.sub(r"([^\w\s])", r"\\\1", text)
+            out += "'" + text.replace("'", "''") + "'"
+    return f"(?i)^{guard}$", " ".join(parse), out
 
 
 def parse_date(c, fmt: str) -> Column:
@@ -93,7 +97,8 @@ def parse_time(c, fmt: str) -> Column:
     """Parse text with a strptime format into a timestamp, time of day included."""
     guard, parse, _ = strptime_pattern(fmt)
     c = _col(c)
-    time = F.try_to_timestamp(c, F.lit(parse))
+    fields = " ".join(f"${i + 1}" for i in range(len(parse.split())))
+    time = F.try_to_timestamp(F.regexp_replace(c, guard, fields), F.lit(parse))
     if "%y" in fmt:  # 69 to 99 are years of the last century
         time = F.when(F.year(time) >= 2069, time - F.make_ym_interval(F.lit(100))).otherwise(time)
     return F.when(c.rlike(guard), time)
@@ -155,3 +160,11 @@ def time_diff(a, b, unit: str = "D", fmt: str = "%Y%m%d") -> Column:
         raise ValueError(f"unknown time unit: {unit!r}")
     ta, tb = (F.unix_micros(parse_time(_col(x).cast("string"), fmt)) for x in (a, b))
     return (ta - tb) / F.lit(86_400_000_000.0) / F.lit(UNIT_DAYS[unit])
+
+
+def parse_time_by_source(c, source, formats: dict[str, str], default: str) -> Column:
+    """Parse text in the format of the first key of ``formats`` that ``source`` contains, else in ``default``."""
+    time = parse_time(c, default)
+    for part, fmt in reversed(formats.items()):
+        time = F.when(_col(source).contains(part), parse_time(c, fmt)).otherwise(time)
+    return time

@@ -12,7 +12,7 @@ from landlens.operators.quality import length_filter, text_case_audit
 from landlens.plans.locations import sale_zone_lookup
 from landlens.plans.sales import sale_records_load
 from landlens.session import fresh_path
-from landlens.sinks.publish import gated_publish, non_empty_without_null_key, parquet_writer
+from landlens.sinks.publish import filled, gated_publish, parquet_writer
 from landlens.sources.tables import read_table
 
 # Schema of the address file as it is stored in CSV form.
@@ -132,8 +132,8 @@ def lookup_tables_publish(spark: SparkSession, data_dir: str, root: str | None =
 
 
 def sale_records_publish(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
-    """Publish prepared sale records and their zone table where each passes its gate."""
+    """Publish prepared sale records and their zone table where each has rows, all with a record id."""
     root = root or fresh_path(spark, "published")
     frames = [sale_records_load(spark, data_dir), sale_zone_lookup(spark, data_dir)]
     return gated_publish(spark, frames, ["gls_sale", "gls_sale_zone"],
-                         [non_empty_without_null_key, non_empty_without_null_key], parquet_writer(root))
+                         [filled("row_id")] * 2, parquet_writer(root))

@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from landlens.functions.categories import land_use_regroup, project_type_regroup
-from landlens.functions.dates import (parse_date, parse_form, reformat_date, time_diff, time_index,
-                                      time_index_inferred)
+from landlens.functions.dates import (parse_date, parse_form, parse_time_by_source, reformat_date, strptime_pattern,
+                                      time_diff, time_index, time_index_inferred)
 from landlens.functions.text import hash_id, reduce_space, slug_id
 from landlens.operators import records as R
 from landlens.operators.quality import text_length_findings
@@ -26,6 +26,11 @@ SALE_REQUIRED = ["row_id", "land_parcel_name", "latitude", "longitude", "date_aw
 RENAME_OLD = ["date_award", "site_area_sqm", "gfa_sqm", "gpr", "latitude"]
 RENAME_NEW = ["award_date", "area", "gfa", "plot_ratio", "lat", "ignored_extra"]
 
+# How deliveries write their time, by a part of the file's name, and how times are printed.
+SOURCE_TIMES = {"manual": "%A, %d %B %Y %I:%M %p", "legacy": "%Y%j%H%M%S%f"}
+DEFAULT_TIME = "%Y%m%d %H%M%S"
+TIME_LABEL = "%a %Y-%j %H:%M:%S.%f"
+
 
 def _sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "land_sale")
@@ -179,6 +184,18 @@ def award_date_reformat(spark: SparkSession, data_dir: str) -> DataFrame:
         "row_id", "ingested_at", reformat_date(F.col("date_award"), "%Y-%m-%d", "%d/%m/%Y").alias("award_date"))
 
 
+def delivery_times(deliveries: DataFrame) -> DataFrame:
+    """Delivery times that each source wrote in its own format, as a time and in one printed form.
+
+    ``deliveries`` has ``time_text`` beside ``row_id``, ``ingested_at`` and ``source_file``; rows that
+    repeat the first two are copies. Times that don't fit their source's format are NULL.
+    """
+    times = deliveries.dropDuplicates(["row_id", "ingested_at"]).select(
+        "row_id", "ingested_at", "time_text",
+        parse_time_by_source("time_text", "source_file", SOURCE_TIMES, DEFAULT_TIME).alias("delivered_at"))
+    return times.withColumn("label", F.date_format("delivered_at", strptime_pattern(TIME_LABEL)[2]))
+
+
 def tender_period(spark: SparkSession, data_dir: str) -> DataFrame:
     """Close minus launch date of every row, in days and in weeks."""
     return _sales(spark, data_dir).select(

@@ -118,7 +118,8 @@ def tender_tables_ingest(spark: SparkSession, data_dir: str, out: str | None = N
     # Rebalancing on the document gives each document's folder few files, while adaptive
     # execution still splits a document too large for one task.
     combined.hint("rebalance", "doc_id").write.mode("overwrite").partitionBy("doc_id").parquet(out)
-    return spark.read.parquet(out).select(
+    # The schema is stated, since no table leaves no file to take it from.
+    return spark.read.schema(combined.schema).parquet(out).select(
         F.col("doc_id").cast("bigint"), "row_no", "cells", "source_page_no", "source_table_no", "source_row_no")
 
 

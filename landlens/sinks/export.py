@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landlens.operators.tables import TABLE_KEYS
+from landlens.sinks.markup import write_markup
 
 FORMATS = ("csv", "json", "html", "markdown")
 
@@ -24,56 +25,25 @@ def csv_line(cells) -> Column:
     return F.when((F.size(cells) == 1) & (line == ""), F.lit('""')).otherwise(line)
 
 
-def _escape_html(c: Column) -> Column:
-    v = F.coalesce(c, F.lit(""))
-    for a, b in (("&", "&amp;"), ("<", "&lt;"), (">", "&gt;"), ('"', "&quot;")):
-        v = F.replace(v, F.lit(a), F.lit(b))
-    return v
-
-
-def _markup_line(cells: Column, fmt: str) -> Column:
-    if fmt == "html":
-        tds = F.transform(cells, lambda x: F.concat(F.lit("<td>"), _escape_html(x), F.lit("</td>")))
-        return F.concat(F.lit("<tr>"), F.array_join(tds, ""), F.lit("</tr>"))
-    esc = F.transform(cells, lambda x: F.regexp_replace(
-        F.replace(F.coalesce(x, F.lit("")), F.lit("|"), F.lit("\\|")), "\r\n|\r|\n", "<br>"))
-    return F.concat(F.lit("| "), F.array_join(esc, " | "), F.lit(" |"))
-
-
-def _framed(keys: list[str], order: str, cells: str, fmt: str) -> Column:
-    """A table's lines with what makes them a table: the enclosing tags, or the rule below
-    the first row, which is as wide as the widest row."""
-    table = Window.partitionBy(*keys)
-    first = F.row_number().over(table.orderBy(order)) == 1
-    if fmt == "html":
-        last = F.row_number().over(table.orderBy(F.desc(order))) == 1
-        return F.concat(F.when(first, F.lit("<table>\n")).otherwise(""), _markup_line(F.col(cells), fmt),
-                        F.when(last, F.lit("\n</table>")).otherwise(""))
-    width = F.max(F.size(cells)).over(table)
-    head = F.concat(F.col(cells), F.array_repeat(F.lit(""), width - F.size(cells)))
-    rule = F.concat(F.lit("\n|"), F.repeat(F.lit(" --- |"), width))
-    return F.when(first, F.concat(_markup_line(head, fmt), rule)).otherwise(_markup_line(F.col(cells), fmt))
-
-
 def export_tables(rows: DataFrame, path: str, fmt: str = "csv", keys=TABLE_KEYS,
                   order: str = "row_no", cells: str = "cells") -> DataFrame:
     """Write each table under ``path/doc_id=../page_no=../table_no=..`` as one file.
 
-    Lines follow ``order``. The format name is case-insensitive. Returns one row per
-    table with ``row_count`` and ``max_cells``. Each table is written by one task,
-    so its lines stay in order; tables are spread over tasks by their key.
+    Lines follow ``order``. The format name is case-insensitive; html and markdown are written by
+    :func:`landlens.sinks.markup.write_markup`. Returns one row per table with ``row_count`` and
+    ``max_cells``. Each table is written by one task, so its lines stay in order; tables are spread
+    over tasks by their key.
     """
     fmt = fmt.lower()
     if fmt not in FORMATS:
         raise ValueError(f"unsupported export format {fmt!r}; use one of {FORMATS}")
     keys = list(keys)
-    laid = rows.repartition(*keys).sortWithinPartitions(*keys, order)
-    writer_base = laid
-    if fmt == "json":
-        writer_base.select(*keys, order, cells).write.mode("error").partitionBy(*keys).json(path)
+    if fmt in ("html", "markdown"):
+        write_markup(rows, path, fmt, keys, order, cells)
     else:
-        line = csv_line(cells) if fmt == "csv" else _framed(keys, order, cells, fmt)
-        lines = writer_base.select(*keys, order, line.alias("value")).sortWithinPartitions(*keys, order)
-        lines.drop(order).write.mode("error").partitionBy(*keys).text(path)
+        laid = rows.select(*keys, order, F.col(cells) if fmt == "json" else csv_line(cells).alias("value"))
+        laid = laid.repartition(*keys).sortWithinPartitions(*keys, order)
+        writer = (laid if fmt == "json" else laid.drop(order)).write.mode("error").partitionBy(*keys)
+        writer.json(path) if fmt == "json" else writer.text(path)
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"),
                                    F.max(F.size(cells)).cast("int").alias("max_cells"))

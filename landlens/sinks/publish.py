@@ -17,10 +17,12 @@ MANIFEST_SCHEMA = T.StructType([
 Gate = bool | Callable[[DataFrame], bool]
 
 
-def non_empty_without_null_key(df: DataFrame) -> bool:
-    """Gate: at least one row and no NULL in the first column (one aggregation pass)."""
-    n, filled = df.agg(F.count(F.lit(1)), F.count(F.col(df.columns[0]))).first()
-    return n > 0 and n == filled
+def filled(column: str) -> Callable[[DataFrame], bool]:
+    """Gate: at least one row and no NULL in ``column`` (one aggregation pass)."""
+    def gate(df: DataFrame) -> bool:
+        rows, values = df.agg(F.count(F.lit(1)), F.count(column)).first()
+        return rows > 0 and rows == values
+    return gate
 
 
 def parquet_writer(root: str, mode: str = "overwrite") -> Callable[[DataFrame, str], None]:

@@ -2,23 +2,27 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import glob
 import os
+import random
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from landlens.functions.dates import reformat_date, time_diff
+from landlens.functions.dates import parse_time, reformat_date, time_diff
 from landlens.functions.geo import geodesic_distance, vincenty_inverse
 from landlens.operators import distance as D
 from landlens.operators.geocode import geocode_lookup
 from landlens.operators.quality import text_length_profile
 from landlens.operators.tables import TABLE_KEYS, extract_tables
 from landlens.operators.tender import tender_summary
+from landlens.plans import tenders
 from landlens.plans.places import address_csv_scan
 from landlens.plans.sales import sale_records_load
 from landlens.sinks.export import export_tables
+from landlens.sinks.markup import read_markup
 from landlens.sinks.publish import gated_publish
 
 SF_SMALL = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
@@ -95,16 +99,20 @@ def test_sale_load_needs_the_price(spark, tmp_dir):
 
 
 @pytest.mark.parametrize("fmt", ["html", "markdown"])
-def test_markup_exports_are_tables(spark, tmp_dir, fmt):
-    rows = spark.createDataFrame([(1, 1, 0, 0, ["a", "b|c"]), (1, 1, 0, 1, ["d\ne", "f", "<g>"])],
+def test_markup_exports_read_back(spark, tmp_dir, fmt):
+    cells = [["a", "b|c", "\\"], ["d\ne", "d<br>e", "<g>"], ["x", None]]
+    rows = spark.createDataFrame([(1, 1, 0, i, c) for i, c in enumerate(cells)],
                                  "doc_id long, page_no int, table_no int, row_no int, cells array<string>")
     export_tables(rows, f"{tmp_dir}/out", fmt, TABLE_KEYS)
-    (path,) = glob.glob(f"{tmp_dir}/out/*/*/*/part-*")
-    lines = open(path).read().rstrip("\n").split("\n")
-    if fmt == "html":
-        assert lines[0] == "<table>" and lines[-1] == "</table>" and lines[1] == "<tr><td>a</td><td>b|c</td></tr>"
-    else:
-        assert lines == ["| a | b\\|c |  |", "| --- | --- | --- |", "| d<br>e | f | <g> |"]
+    back = read_markup(spark, f"{tmp_dir}/out", fmt).orderBy("row_pos").collect()
+    assert [r["cells"] for r in back] == [*cells[:2], ["x", "", ""]]
+
+
+def test_no_extracted_tables(spark, tmp_dir):
+    spark.read.parquet(f"{SF_SMALL}/tender_row.parquet").limit(0).write.parquet(f"{tmp_dir}/tender_row.parquet")
+    for job in (tenders.tender_tables_ingest, tenders.tables_as_markup):
+        assert job(spark, tmp_dir).dtypes == job(spark, SF_SMALL).dtypes
+        assert job(spark, tmp_dir).count() == 0
 
 
 def test_no_table_is_written_before_every_gate_is_known(spark):
@@ -125,3 +133,21 @@ def test_dates_keep_the_time_of_day(spark):
     assert _value(spark, reformat_date(F.lit("3 Feb 99"), "%d %b %y")) == "03/02/1999"
     with pytest.raises(ValueError):
         reformat_date(F.lit("1"), "%q")
+
+
+@pytest.mark.parametrize("fmt", ["%Y%m%d %H%M%S", "%Y%j%H%M%S%f", "%A, %d %B %Y %I:%M %p", "%d.%m.%y %H%M", "%a %j %Y %H:%M:%S.%f",
+                                 "%d%m%Y", "%b%d,%Y at %Hh", "on %Y-%m-%d o'clock %H", "%H%M %% %Y-%m-%d"])
+def test_date_formats_agree_with_python(spark, fmt):
+    own = random.Random(1)
+    times = [dt.datetime(2000, 1, 1) + dt.timedelta(microseconds=own.randrange(10**15)) for _ in range(60)]
+    texts = [t.strftime(fmt) for t in times] + ["", "x", "20250108", "Wednesday", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    got = df.select(F.date_format(parse_time("t", fmt), "yyyy-MM-dd HH:mm:ss.SSSSSS"),
+                    reformat_date("t", fmt, fmt)).collect()
+    for text, (read, printed) in zip(texts, got):
+        try:
+            want = dt.datetime.strptime(text or "", fmt)
+        except ValueError:
+            assert read is printed is None
+            continue
+        assert (read, printed) == (want.strftime("%Y-%m-%d %H:%M:%S.%f"), want.strftime(fmt))

@@ -17,7 +17,7 @@ from conftest import SF, SF_SMALL, assert_same_rows
 from landlens.operators.records import latest_versions
 from landlens.plans import places, sales, tenders
 from landlens.sinks.export import export_tables
-from landlens.sinks.publish import gated_publish, non_empty_without_null_key, parquet_writer
+from landlens.sinks.publish import filled, gated_publish, parquet_writer
 from landlens.sources.tables import read_table, require_columns
 
 ROW_SCHEMA = "doc_id long, page_no int, table_no int, row_no int, cells array<string>"
@@ -73,7 +73,7 @@ def test_unknown_export_format_fails_before_writing(spark):
 def test_gates_decide_what_is_written(spark):
     root = _fresh()
     frames = [spark.range(3), spark.range(0), spark.range(5), spark.range(2)]
-    gates = [np.bool_(True), non_empty_without_null_key, lambda df: df.count() == 5]
+    gates = [np.bool_(True), filled("id"), lambda df: df.count() == 5]
     manifest = gated_publish(spark, frames, ["a", "b", "c", "d"], gates, parquet_writer(root)).collect()
     assert [(r["position"], r["table_name"], r["written"], r["row_count"], r["column_count"]) for r in manifest] == [
         (1, "a", True, 3, 1), (2, "b", False, 0, 1), (3, "c", True, 5, 1), (4, "d", False, 2, 1)]
@@ -193,12 +193,10 @@ def test_sale_records_publish_writes_only_frames_passing_their_gates(spark):
     frames = [sales.sale_records_load(spark, SF_SMALL, out=os.path.join(_fresh(), "a")),
               locations.sale_zone_lookup(spark, SF_SMALL, out=os.path.join(_fresh(), "b"))]
     for r, frame in zip(manifest, frames):
-        # The gate: at least one row and no NULL in the first column (a NULL parcel name
-        # gives a NULL sale id, so the records frame can fail it).
-        n, filled = frame.agg(F.count(F.lit(1)), F.count(frame.columns[0])).first()
-        assert r["written"] == (n > 0 and n == filled)
-        assert (r["row_count"], r["column_count"]) == (n, len(frame.columns))
-        assert os.path.exists(os.path.join(root, r["table_name"])) == r["written"]
+        # Records without a parcel name have no sale id; they are published with the others.
+        assert r["written"] and os.path.exists(os.path.join(root, r["table_name"]))
+        assert (r["row_count"], r["column_count"]) == (frame.count(), len(frame.columns))
+    assert spark.read.parquet(os.path.join(root, "gls_sale")).where("sg_gls_id is null").count() > 0
 
 
 def test_lookup_tables_publish_follows_fixed_gates(spark):
