@@ -67,7 +67,8 @@ def merge_versions(new_rows: DataFrame, previous: DataFrame | None, key: str = "
     return joined.select(*picked, count)
 
 
-def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, row_id: str, parts: int = 32) -> DataFrame:
+def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, row_id: str, parts: int = 32,
+                 how: str = "inner") -> DataFrame:
     """``rows`` joined with ``per_key``, which has one row for each value of ``key``.
 
     Each key's rows are spread over ``parts`` tasks by ``row_id``, so that a value that a
@@ -75,7 +76,7 @@ def join_per_key(rows: DataFrame, per_key: DataFrame, key: str, row_id: str, par
     """
     part = F.pmod(F.xxhash64(row_id), F.lit(parts)).cast("int")
     copies = per_key.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return rows.withColumn("__part", part).join(copies, [key, "__part"]).drop("__part")
+    return rows.withColumn("__part", part).join(copies, [key, "__part"], how).drop("__part")
 
 
 def version_changes(rows: DataFrame, key: str = "row_id", time: str = "ingested_at",

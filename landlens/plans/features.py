@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landlens.functions.categories import land_use_regroup, project_type_regroup
-from landlens.functions.dates import parse_date, time_diff
+from landlens.functions.dates import parse_date, time_diff, time_index_inferred
 from landlens.functions.geo import valid_point
+from landlens.functions.text import strip_whitespace
 from landlens.operators import distance as D
 from landlens.operators import records as R
+from landlens.operators.numbering import group_medians
 from landlens.session import fresh_path
 from landlens.sources.tables import read_table
 
@@ -74,3 +76,27 @@ def sale_comparables(spark: SparkSession, data_dir: str, limit_m: float = 5000.0
         F.count(F.lit(1)).alias("earlier_sales"), F.min("distance_m").alias("nearest_m"),
         F.min(F.col("launched") - F.col("launched_before")).cast("double").alias("latest_gap_days"),
         F.avg("price_before").alias("mean_price_per_sqm"))
+
+
+def sale_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales, floor area and median price per square metre by region, land use and award year.
+
+    Only sales with a price, a floor area and a readable award date count. ``price_change`` compares
+    with the latest earlier year of the same region and land use. NULL is a region or land use of
+    its own.
+    """
+    group = ["region", "land_use_group", "award_year"]
+    latest = R.latest_versions(read_table(spark, data_dir, "land_sale"), versions_col=None)
+    years = latest.select("row_id", time_index_inferred("date_award", "Y", dayfirst=True).alias("award_year"))
+    region = F.lower(strip_whitespace("region"))
+    sales = sale_feature_table(spark, data_dir).where(
+        " and ".join(f"{c} > 0 and {c} < double('inf')" for c in ("successful_price", "gfa_sqm"))).join(
+        years.where("award_year is not null"), "row_id").select(
+        "row_id", F.when(region != "", region).alias("region"), "land_use_group", "award_year", "gfa_sqm",
+        (F.col("successful_price") / F.col("gfa_sqm")).alias("price_per_sqm"))
+    totals = sales.groupBy(*group).agg(F.count(F.lit(1)).alias("sales"), F.sum("gfa_sqm").alias("gfa_sqm"))
+    medians = group_medians(sales, group, "price_per_sqm", "row_id").toDF(*[f"median_{c}" for c in group], "price_per_sqm")
+    same = [F.col(c).eqNullSafe(F.col(f"median_{c}")) for c in group]
+    before = F.lag("price_per_sqm").over(Window.partitionBy(*group[:2]).orderBy("award_year"))
+    return totals.join(medians, same[0] & same[1] & same[2]).select(
+        *group, "sales", "gfa_sqm", "price_per_sqm", (F.col("price_per_sqm") / before - 1).alias("price_change"))

@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from landlens.functions.text import extract_bracketed, extract_numbers, remove_brackets
+from landlens.functions.text import extract_bracketed, extract_numbers, remove_brackets, strip_whitespace
 from landlens.operators import geocode as G
 from landlens.operators import names as N
+from landlens.operators.distance import distance_pairs, nearest_partner
 from landlens.operators.quality import length_filter, text_case_audit
+from landlens.operators.records import join_per_key
 from landlens.plans.locations import sale_zone_lookup
 from landlens.plans.sales import sale_records_load
 from landlens.session import fresh_path
@@ -53,6 +55,34 @@ def address_csv_scan(spark: SparkSession, data_dir: str, out: str | None = None)
     return read_address_csv(spark, out).withColumns({c: _replaced(c, back) for c in ("zone", "region")})
 
 
+def address_reference_load(spark: SparkSession, data_dir: str, out: str | None = None, limit_m: float = 3000.0) -> DataFrame:
+    """A clean address reference: one spelling per zone and region, gaps filled from the nearest address.
+
+    Of spellings that differ in case or outer white space only, most addresses' counts, ties to the
+    smallest. ``zone_filled`` and ``region_filled`` mark values taken from the nearest address within
+    ``limit_m`` that has its own. Written as a table and read back.
+    """
+    addresses = read_table(spark, data_dir, "address_point")
+    cleaned = addresses
+    for name in ("zone", "region"):
+        own = strip_whitespace(name)
+        texts = addresses.select("address_dwid", "latitude", "longitude", F.when(own != "", own).alias("own"),
+                                 F.when(own != "", F.lower(own)).alias("folded"))
+        usual = (texts.where("own is not null").groupBy("folded", "own").agg(F.count(F.lit(1)).alias("n"))
+                      .groupBy("folded").agg(F.min(F.struct(-F.col("n"), "own"))["own"].alias("spelled")))
+        known = join_per_key(texts.where("own is not null"), usual, "folded", "address_dwid")
+        pairs = distance_pairs(texts.where("own is null"), known, "address_dwid", "address_dwid", limit_m, include_zero=True)
+        filled_in = join_per_key(nearest_partner(pairs), known.select(F.col("address_dwid").alias("poi_b"), "spelled"),
+                                 "poi_b", "poi_a").select(F.col("poi_a").alias("address_dwid"), "spelled", F.lit(True).alias("filled"))
+        values = known.select("address_dwid", "spelled", F.lit(False).alias("filled")).union(filled_in)
+        cleaned = cleaned.drop(name).join(values, "address_dwid", "left").withColumnsRenamed(
+            {"spelled": name, "filled": f"{name}_filled"})
+    out = out or fresh_path(spark, "address_reference")
+    flags = [F.coalesce(f"{c}_filled", F.lit(False)).alias(f"{c}_filled") for c in ("zone", "region")]
+    cleaned.select(*addresses.columns, *flags).write.parquet(out)
+    return spark.read.parquet(out)
+
+
 def address_case_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     df = read_table(spark, data_dir, "address_point")
     return text_case_audit(df, "address_dwid", ["zone", "region", "address_text"], "lower")

@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from landlens.functions.dates import parse_date
 from landlens.functions.text import extract_numbers, split_gfa_gpr
 from landlens.operators import schedule as SC
 from landlens.operators import tables as TB
 from landlens.operators import tender as TD
-from landlens.operators.records import master_schema
+from landlens.operators.matching import name_key, nearest_launch
+from landlens.operators.records import latest_versions, master_schema
 from landlens.session import fresh_path
 from landlens.sinks.export import export_tables as export
 from landlens.sinks.markup import read_markup, write_markup
@@ -143,6 +145,17 @@ def tender_sale_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return SC.tender_sale_records(_distinct_pages(spark, data_dir), schema)
 
 
+def tender_sale_match(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sale record that each tendered parcel became, by parcel name and launch date."""
+    parcels = TD.tender_summary(_distinct_pages(spark, data_dir)).where("parcel_name is not null").select(
+        "doc_id", "page_no", F.col("parcel_name").alias("land_parcel_name"), name_key("parcel_name").alias("name_key"),
+        F.unix_date("launch_date").alias("launched"))
+    latest = latest_versions(read_table(spark, data_dir, "land_sale"), versions_col=None)
+    sales = latest.select("row_id", name_key("land_parcel_name").alias("name_key"), F.unix_date(
+        parse_date(F.col("launch_date_index").cast("string"), "%Y%m%d")).alias("launched"))
+    return nearest_launch(parcels, sales).select("doc_id", "page_no", "land_parcel_name", "row_id", "launch_gap_days", "candidates")
+
+
 def tables_as_markup(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Every extracted table written as Markdown and as HTML, and the cells read back from each."""
     out = out or fresh_path(spark, "tender_tables_markup")
