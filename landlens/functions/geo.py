@@ -7,8 +7,8 @@ Two formulations are provided:
   with the ellipsoidal geodesic to well under a millimetre, compiles into whole-stage
   code and is what the radius joins use.
 * ``geodesic_distance`` runs Vincenty's inverse formula (1975), vectorised with NumPy
-  over Arrow batches; it is exact at any range except for nearly antipodal points,
-  where the iteration may not converge.
+  over Arrow batches; nearly antipodal points, for which the iteration doesn't settle, are
+  solved by bisection.
 """
 
 from __future__ import annotations
