@@ -79,6 +79,9 @@ def sale_latest_versions(spark: SparkSession, data_dir: str, root: str | None =
     if done:
         seen = spark.read.option("basePath", f"{root}/delivered").parquet(
             *[f"{root}/delivered/batch={b}" for b in done]).drop("batch")
+        # Only the history of the records delivered now is compared on all columns.
+        touched = rows.select(F.col("row_id").alias("touched")).distinct()
+        seen = seen.join(touched, F.col("row_id").eqNullSafe(F.col("touched")), "left_semi")
         same = [rows[c].eqNullSafe(seen[c]) for c in rows.columns]
         cond = same[0]
         for c in same[1:]:
