@@ -2,23 +2,26 @@
 
 A gear hash rolls over each text's bytes, and a chunk ends where the hash of the last 32 bytes
 says so. Cuts depend on nearby bytes only, so after an insertion the old cuts, and with them the
-old chunks, come back. Of chunks with equal digests the first is kept.
+old chunks, come back. Of chunks with equal digests the first is kept. A short phrase that many texts
+share is no repeated passage, so only runs of repeated chunks above a minimum length are removed.
 """
 
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from landlens.llm.texts import read_table, split_texts, text_slices
+from landlens.llm.texts import read_table, split_texts, stored, text_slices
 
 #: The hash covers as many bytes as it has bits, so no cut may come sooner.
 HASH_BYTES = 32
 GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, np.uint32)
+#: Bytes of neighbouring repeated chunks that make a repeated passage.
+PASSAGE_BYTES = 160
 
 
 def cut_points(data: np.ndarray, offsets: np.ndarray, mean_gap: int = 32, longest: int = 512) -> list[list[int]]:
@@ -65,10 +68,23 @@ def document_chunks(docs: DataFrame, mean_gap: int = 32, longest: int = 512) ->
         scan, "doc_id long, text_key long, start int, length int, d1 long, d2 long")
 
 
-def remove_repeated_chunks(docs: DataFrame, mean_gap: int = 32, longest: int = 512) -> DataFrame:
-    """What is left of every row of ``docs(doc_id, text, ...)`` without chunks that came before.
+def _runs(starts: Iterable[int], lengths: Iterable[int]) -> list[list[int]]:
+    """Start and end of each run of neighbouring chunks."""
+    runs: list[list[int]] = []
+    for start, length in zip(starts, lengths):
+        if runs and runs[-1][1] == start:
+            runs[-1][1] += length
+        else:
+            runs.append([start, start + length])
+    return runs
 
-    The first of equal chunks is the one with the smallest doc_id, then text, then place.
+
+def remove_repeated_chunks(docs: DataFrame, mean_gap: int = 32, longest: int = 512,
+                           passage_bytes: int = PASSAGE_BYTES) -> DataFrame:
+    """What is left of every row of ``docs(doc_id, text, ...)`` without passages that came before.
+
+    A passage is a run of neighbouring chunks, of ``passage_bytes`` or more together, each of which
+    came before. The first of equal chunks is the one with the smallest doc_id, then text, then place.
     Chunks of less than 32 bytes, which only end a text, are kept. Returns ``n_bytes``,
     ``n_removed``, ``n_spans`` (maximal removed runs), the SHA-256 of the bytes kept and the
     bytes themselves. NULL texts are empty. Rows that repeat both doc_id and text count as one
@@ -78,7 +94,8 @@ def remove_repeated_chunks(docs: DataFrame, mean_gap: int = 32, longest: int = 5
     place = F.struct("doc_id", "text_key", "start")
     repeated = chunks.groupBy("d1", "d2").agg(F.min(place).alias("first"), F.max(place).alias("last")) \
         .where("first <> last").select("d1", "d2", "first")
-    removed = (chunks.join(repeated, ["d1", "d2"]).where(place != F.col("first"))
+    # Written first, so that the join of a chunk with very many copies is split.
+    removed = (chunks.join(stored(docs.sparkSession, repeated, "repeated-chunks"), ["d1", "d2"]).where(place != F.col("first"))
                .groupBy("doc_id", "text_key")
                .agg(F.array_sort(F.collect_set(F.struct("start", "length"))).alias("removed"))
                .toDF("removed_id", "removed_key", "removed"))
@@ -94,10 +111,10 @@ def remove_repeated_chunks(docs: DataFrame, mean_gap: int = 32, longest: int = 5
             for text, starts, lengths in zip(split_texts(data, offsets), rows.column("starts").to_pylist(),
                                              rows.column("lengths").to_pylist()):
                 parts, at, spans = [], 0, 0
-                for start, length in zip(starts or (), lengths or ()):
-                    spans += start > at or not at and not spans
-                    parts.append(text[at:start])
-                    at = start + length
+                for start, end in _runs(starts or (), lengths or ()):
+                    if end - start >= passage_bytes:
+                        parts.append(text[at:start])
+                        at, spans = end, spans + 1
                 kept = b"".join([*parts, text[at:]])
                 out.append((len(text), len(text) - len(kept), spans, hashlib.sha256(kept).hexdigest(), kept))
             yield pa.RecordBatch.from_arrays(

@@ -12,7 +12,7 @@ from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
-from landlens.llm.texts import read_table, without_documents
+from landlens.llm.texts import read_table, stored, without_documents
 
 #: Everything in ASCII that is neither a digit nor a letter separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -55,25 +55,36 @@ def benchmark_windows(benchmark: DataFrame, window: int = 10) -> DataFrame:
             .agg(F.sort_array(F.collect_set(F.col("item_id").cast("string"))).alias("items")))
 
 
-def _hits(words: DataFrame, known: DataFrame, length: int, small: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Occurrences ``(doc_id, text_key, pos, length, items)`` of the benchmark windows of one length."""
-    piece = (length + 1) // 2
-    step = length - piece + 1
-    known = known.where(F.col("length") == length)
-    parts = known.select(F.split("passage", " ").alias("own")) \
-        .select(F.explode(F.transform(F.sequence(F.lit(0), F.lit(step - 1)), lambda i: _hash("own", i, piece)))
-                .alias("part")).distinct()
-    looked_up = F.transform(_starts("words", piece, step), lambda i: _hash("words", i, piece))
-    near = (words.select("doc_id", "text_key", "words", F.posexplode(looked_up).alias("nth", "part"))
-            .join(small(parts), "part", "left_semi"))
-    first = F.greatest(F.col("nth") * step - (step - 1), F.lit(0))
-    last = F.least(F.col("nth") * step, F.size("words") - length)
-    return (near.where(first <= last)
-            .select("doc_id", "text_key", "words", F.explode(F.sequence(first, last)).alias("pos"))
-            .withColumn("hash", _hash("words", F.col("pos"), length))
-            .join(small(known), "hash")
-            .where(_exact("words", F.col("pos"), F.lit(length)) == F.col("passage"))
-            .select("doc_id", "text_key", "pos", "length", "items"))
+def _hits(words: DataFrame, known: DataFrame, lengths: list[int],
+          small: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Occurrences ``(doc_id, text_key, pos, length, items)`` of the benchmark windows.
+
+    Every piece carries only the words of the windows that can hold it, so what is shuffled for a
+    large benchmark grows with the texts, however long one of them is.
+    """
+    def pieces(length: int) -> Column:
+        step = length // 2 + 1
+        size = length - step + 1
+        found = F.transform(_starts("words", size, step), lambda i: F.struct(
+            F.lit(length).alias("length"), i.alias("at"), _hash("words", i, size).alias("part")))
+        return F.when(F.size("words") >= length, found)
+
+    length, step = F.col("length"), F.expr("int(length div 2 + 1)")
+    parts = known.select("length", F.split("passage", " ").alias("own")).select("length", F.explode(
+        F.transform(F.sequence(F.lit(0), step - 1), lambda i: _hash("own", i, length - step + 1))).alias("part"))
+    first = F.greatest(F.col("at") - step + 1, F.lit(0))
+    last = F.least(F.col("at"), F.size("words") - length)
+    near = (words.select("doc_id", "text_key", "words",
+                         F.inline(F.flatten(F.array_compact(F.array(*map(pieces, lengths))))))
+            .select("doc_id", "text_key", "length", "part", first.alias("first"),
+                    F.slice("words", first + 1, last - first + length).alias("near"))
+            .join(small(parts.distinct()), ["length", "part"], "left_semi"))
+    return (near.select("doc_id", "text_key", "length", "first", "near",
+                        F.explode(F.sequence(F.lit(0), F.size("near") - length)).alias("nth"))
+            .withColumn("hash", _hash("near", F.col("nth"), length))
+            .join(small(known), ["length", "hash"])
+            .where(_exact("near", F.col("nth"), length) == F.col("passage"))
+            .select("doc_id", "text_key", (F.col("first") + F.col("nth")).alias("pos"), "length", "items"))
 
 
 def _covered(spans: Column) -> Column:
@@ -84,28 +95,27 @@ def _covered(spans: Column) -> Column:
         F.greatest(a.end, s.pos + s.length).alias("end")), lambda a: a.n)
 
 
-def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
+def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10,
+                  broadcast_windows: int = BROADCAST_WINDOWS) -> DataFrame:
     """Benchmark passages in every row of ``docs(doc_id, text, ...)``.
 
     Words are runs of digits, letters and non-ASCII characters; A-Z equal a-z. ``n_hit`` words
     lie in an occurrence of a benchmark window, ``n_items`` items have one, and
     ``items_sha256`` is the SHA-256 of their ids, sorted as strings and joined by commas. NULL
     texts have no words. Rows that repeat both doc_id and text are returned as often as they
-    occur, with equal results. An empty benchmark contaminates nothing.
+    occur, with equal results. An empty benchmark contaminates nothing. A benchmark of more than
+    ``broadcast_windows`` distinct windows is joined by a shuffle, with the same result.
     """
-    known = benchmark_windows(benchmark, window).persist()
+    known = stored(docs.sparkSession, benchmark_windows(benchmark, window), "benchmark-windows")
     sizes = known.groupBy("length").count().collect()
     keyed = docs.select("doc_id", "text", F.xxhash64("text").alias("text_key"))
     words = keyed.select("doc_id", "text_key", _words("text").alias("words"))
-    few = sum(r["count"] for r in sizes) <= BROADCAST_WINDOWS
-    hits = None
-    for length in sorted(r["length"] for r in sizes):
-        found = _hits(words, known, length, F.broadcast if few else lambda table: table)
-        hits = found if hits is None else hits.union(found)
+    few = sum(r["count"] for r in sizes) <= broadcast_windows
     counted = words.select("doc_id", "text_key", F.size("words").cast("long").alias("n_words"))
-    if hits is None:
+    if not sizes:
         joined = counted.withColumns({"n_hit": F.lit(0), "items": F.array().cast("array<string>")})
     else:
+        hits = _hits(words, known, sorted(r["length"] for r in sizes), F.broadcast if few else lambda table: table)
         per_doc = hits.groupBy("doc_id", "text_key").agg(
             _covered(F.sort_array(F.collect_set(F.struct("pos", "length")))).alias("n_hit"),
             F.array_sort(F.array_distinct(F.flatten(F.collect_set("items")))).alias("items")) \

@@ -21,7 +21,7 @@ import zstandard
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from landlens.llm.texts import read_table
+from landlens.llm.texts import read_table, stored
 from landlens.session import fresh_path
 
 FRAME_BYTES = 1 << 20
@@ -76,7 +76,9 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, fram
     payload = F.coalesce(F.col("html"), F.lit("")).cast("binary")
     keyed = pages.select("page_id", "url", payload.alias("payload")) \
         .withColumns({"sha1": F.sha1("payload"), "size": F.octet_length("payload")})
-    first = keyed.groupBy("sha1", "size").agg(F.min("page_id").alias("first_id"))
+    # Written first, so that the join of a payload with very many copies is split.
+    first = stored(pages.sparkSession, keyed.groupBy("sha1", "size").agg(F.min("page_id").alias("first_id")),
+                   "first-payloads")
     joined = keyed.join(first, ["sha1", "size"]).select("page_id", "url", "payload", "sha1", "first_id")
 
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -86,6 +86,30 @@ def test_chunks_resist_insertions(spark, docs, empty):
     assert chunk_dedup.remove_repeated_chunks(empty).count() == 0
 
 
+@pytest.mark.parametrize("passage_bytes", [1, chunk_dedup.PASSAGE_BYTES])
+def test_repeated_passages_by_brute_force(docs, passage_bytes):
+    """Chunks of every different document in order; runs of those seen before go if they are long enough."""
+    distinct = sorted({(i, t) for i, t, *_ in ROWS}, key=lambda r: (r[0] is not None, r[0] or 0))
+    seen, expected = set(), {}
+    for doc_id, text in distinct:
+        own = (text or "").encode()
+        cuts = chunk_dedup.cut_points(np.frombuffer(own, np.uint8), np.array([0, len(own)]))[0]
+        gone = bytearray(len(own))
+        for a, b in zip([0, *cuts], cuts):
+            if b - a >= chunk_dedup.HASH_BYTES:
+                gone[a:b] = (b"\1" if own[a:b] in seen else b"\0") * (b - a)
+                seen.add(own[a:b])
+        for run in re.finditer(b"\1+", gone):
+            if len(run[0]) < passage_bytes:
+                gone[run.start():run.end()] = bytes(len(run[0]))
+        kept = bytes(c for c, g in zip(own, gone) if not g)
+        expected[doc_id] = (len(own), sum(gone), len(re.findall(b"\1+", gone)), kept)
+    found = chunk_dedup.remove_repeated_chunks(docs, passage_bytes=passage_bytes).collect()
+    assert len(found) == len(ROWS)
+    for r in found:
+        assert (r["n_bytes"], r["n_removed"], r["n_spans"], bytes(r["kept"])) == expected[r["doc_id"]]
+
+
 def test_packing_is_a_round_trip_without_padding(spark, docs, empty):
     path = packing.word_tokenizer()
     coded = Tokenizer.from_file(path)
@@ -360,7 +384,8 @@ def test_secrets_that_no_pattern_matches_are_found_in_any_order(spark):
     assert results[0] == results[1]
 
 
-def test_benchmark_passages(spark, docs, empty):
+@pytest.mark.parametrize("broadcast_windows", [decontamination.BROADCAST_WINDOWS, 0])
+def test_benchmark_passages(spark, docs, empty, broadcast_windows):
     items = [(1, " ".join(BASE.split()[20:40]).upper().replace("Ü", "ü").replace("É", "é")), (2, "Seven maps"),
              (3, None), (4, "?!"), (1, "Seven maps")]
     benchmark = spark.createDataFrame(items, "item_id long, text string")
@@ -378,7 +403,7 @@ def test_benchmark_passages(spark, docs, empty):
         hit = {j for i, n, _ in at for j in range(i, i + n)}
         found = sorted({item for *_, item in at})
         expected.append((str(doc_id), len(own), len(hit), len(found), hashlib.sha256(",".join(found).encode()).hexdigest(), bool(hit)))
-    rows = decontamination.contamination(docs, benchmark).collect()
+    rows = decontamination.contamination(docs, benchmark, broadcast_windows=broadcast_windows).collect()
     assert sorted((str(r[0]), *r[1:]) for r in rows) == sorted(expected)
     assert any(r["n_hit"] >= 20 for r in rows)
     assert decontamination.contamination(docs, benchmark.limit(0)).where("contaminated").count() == 0
