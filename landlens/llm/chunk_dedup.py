@@ -20,8 +20,9 @@ from landlens.llm.texts import read_table, split_texts, stored, text_slices
 #: The hash covers as many bytes as it has bits, so no cut may come sooner.
 HASH_BYTES = 32
 GEAR = np.random.default_rng(20).integers(0, 1 << 32, 256, np.uint32)
-#: Bytes of neighbouring repeated chunks that make a repeated passage.
-PASSAGE_BYTES = 160
+#: Bytes of neighbouring repeated chunks that make a repeated passage: what is left of fifty words without
+#: the chunks that reach over its edges.
+PASSAGE_BYTES = 100
 
 
 def cut_points(data: np.ndarray, offsets: np.ndarray, mean_gap: int = 32, longest: int = 512) -> list[list[int]]:
