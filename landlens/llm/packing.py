@@ -2,9 +2,10 @@
 
 Documents longer than a window fill windows of their own. What is left of them, and all shorter
 documents, are dealt into shards by content: texts that share rare terms tend to meet, however many
-shards there are. In each shard a BM25 inverted index finds the unused texts most like a seed text, and these fill the rest of its window in order of their score. The last text is
-cut where the window ends, and its remainder is the next seed. What is left at a shard's end goes
-into sequences whose lengths are powers of two, so no padding is needed at all.
+shards there are. In each shard a BM25 inverted index finds the unused texts most like a seed text,
+and these fill the rest of its window in order of their score. The last text is cut where the window
+ends, and its remainder is the next seed. What is left at a shard's end goes into sequences whose
+lengths are powers of two, so no padding is needed at all.
 """
 
 from __future__ import annotations
