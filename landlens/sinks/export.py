@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from landlens.operators.tables import TABLE_KEYS
+from landlens.session import path_exists
+from landlens.sinks.groups import write_groups
 from landlens.sinks.markup import write_markup
 
 FORMATS = ("csv", "json", "html", "markdown")
@@ -41,9 +43,10 @@ def export_tables(rows: DataFrame, path: str, fmt: str = "csv", keys=TABLE_KEYS,
     if fmt in ("html", "markdown"):
         write_markup(rows, path, fmt, keys, order, cells)
     else:
-        laid = rows.select(*keys, order, F.col(cells) if fmt == "json" else csv_line(cells).alias("value"))
-        laid = laid.repartition(*keys).sortWithinPartitions(*keys, order)
-        writer = (laid if fmt == "json" else laid.drop(order)).write.mode("error").partitionBy(*keys)
-        writer.json(path) if fmt == "json" else writer.text(path)
+        if path_exists(rows.sparkSession, path):
+            raise ValueError(f"{path} exists already")
+        line = F.to_json(F.struct(order, cells)) if fmt == "json" else csv_line(cells)
+        laid = rows.select(*keys, order, F.concat(line, F.lit("\n")).cast("binary").alias("value"))
+        write_groups(laid.repartition(*keys).sortWithinPartitions(*keys, order).drop(order), path, keys)
     return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("row_count"),
                                    F.max(F.size(cells)).cast("int").alias("max_cells"))

@@ -17,6 +17,7 @@ from conftest import SF, SF_SMALL, assert_same_rows
 from landlens.operators.records import latest_versions
 from landlens.plans import places, sales, tenders
 from landlens.sinks.export import export_tables
+from landlens.sinks.groups import read_groups, read_texts, write_groups
 from landlens.sinks.publish import filled, gated_publish, parquet_writer
 from landlens.sources.tables import read_table, require_columns
 
@@ -62,6 +63,22 @@ def test_other_export_formats_write_one_output_per_table(spark, fmt):
     assert len(glob.glob(os.path.join(out, "doc_id=*", "page_no=*", "table_no=*"))) == 3
 
 
+def test_files_of_many_groups_are_indexed_and_read_back(spark):
+    # Made-up groups; one key needs escaping in a path and one is missing.
+    keys = [(i, f"k{i}") for i in range(300)] + [(300, "a/b c=d"), (301, None)]
+    rows = spark.createDataFrame([(*k, n, [f"{k[0]}", None][:n]) for k in keys for n in range(3)],
+                                 "i long, k string, n int, cells array<string>")
+    laid = rows.repartition(4, "i", "k").sortWithinPartitions("i", "k", "n")
+    out = _fresh()
+    write_groups(laid, f"{out}/tables", ["i", "k"])
+    assert len(glob.glob(f"{out}/tables/i=*/k=*/part-*")) == spark.read.parquet(f"{out}/tables/_files").count() == 302
+    back = read_groups(spark, f"{out}/tables", "n int, cells array<string>")
+    assert sorted(back.collect(), key=repr) == sorted(rows.collect(), key=repr)
+    write_groups(laid.select("i", "k", F.concat(F.col("n").cast("string"), F.lit("\n")).cast("binary").alias("value")),
+                 f"{out}/texts", ["i", "k"])
+    assert {tuple(r) for r in read_texts(spark, f"{out}/texts").collect()} == {(*k, "0\n1\n2\n") for k in keys}
+
+
 def test_unknown_export_format_fails_before_writing(spark):
     rows = spark.createDataFrame(ODD_ROWS, ROW_SCHEMA)
     out = os.path.join(_fresh(), "export")
