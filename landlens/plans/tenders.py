@@ -14,6 +14,7 @@ from landlens.operators.matching import name_key, nearest_launch
 from landlens.operators.records import latest_versions, master_schema
 from landlens.session import fresh_path
 from landlens.sinks.export import export_tables as export
+from landlens.sinks.groups import read_groups, write_groups
 from landlens.sinks.markup import read_markup, write_markup
 from landlens.sources.tables import read_table, schema_of
 from landlens.streaming.jobs import stream_source, tender_summary_upsert
@@ -117,12 +118,14 @@ def tender_tables_ingest(spark: SparkSession, data_dir: str, out: str | None = N
     repaired = TB.merge_split_rows(_rows(spark, data_dir), 0.7, drop=True)
     combined = TB.combine_tables(repaired, keep_source=True)
     out = out or fresh_path(spark, "tender_tables")
+    # What is at ``out`` is replaced, by an empty table first.
+    combined.limit(0).write.mode("overwrite").partitionBy("doc_id").parquet(out)
     # Rebalancing on the document gives each document's folder few files, while adaptive
     # execution still splits a document too large for one task.
-    combined.hint("rebalance", "doc_id").write.mode("overwrite").partitionBy("doc_id").parquet(out)
-    # The schema is stated, since no table leaves no file to take it from.
-    return spark.read.schema(combined.schema).parquet(out).select(
-        F.col("doc_id").cast("bigint"), "row_no", "cells", "source_page_no", "source_table_no", "source_row_no")
+    write_groups(combined.hint("rebalance", "doc_id").sortWithinPartitions("doc_id", "row_no"), out, ["doc_id"])
+    columns = ", ".join(f"{c} {kind}" for c, kind in combined.drop("doc_id").dtypes)
+    return read_groups(spark, out, columns).select(
+        "doc_id", "row_no", "cells", "source_page_no", "source_table_no", "source_row_no")
 
 
 def tender_schedule_load(spark: SparkSession, data_dir: str, out: str | None = None,
