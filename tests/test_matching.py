@@ -114,3 +114,15 @@ def test_address_reference(spark, folder):
             elif np.nanmin(d) < 2999.99:
                 near = {usual[own[raw.index[j]].lower()] for j in np.flatnonzero(d <= np.nanmin(d) + 0.011)}
                 assert filled and value in near
+
+
+def test_tasks_that_number_rows_grow_with_the_rows(spark, monkeypatch):
+    monkeypatch.setattr("landlens.operators.numbering.ROWS_PER_TASK", 10)
+    rows = spark.range(400).selectExpr("if(id < 300, 1, id % 7) k", "id v")
+    numbered = number_rows(rows, ["k"], ["v"], greatest={"most": F.col("v") * 2})
+    assert len(numbered.inputFiles()) > 20
+    got = [tuple(r) for r in numbered.orderBy("k", "v").collect()]
+    held = {}
+    for k, v in sorted((1 if i < 300 else i % 7, i) for i in range(400)):
+        held.setdefault(k, []).append(v)
+    assert got == [(k, v, i, max(own) * 2) for k, own in sorted(held.items()) for i, v in enumerate(own)]
