@@ -11,6 +11,7 @@ from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
 from conftest import SF
+from landlens.operators import names as operators
 from landlens.operators.names import closest_name
 from landlens.plans import places
 
@@ -66,6 +67,16 @@ def test_hot_keys_split_into_salts_give_the_same_matches(spark):
     _same(_run(spark, queries, names), want)
 
 
+def test_few_copies_of_a_text_are_shuffled(spark, monkeypatch):
+    met = []
+    spread = operators.spread_dense_keys
+    monkeypatch.setattr(operators, "spread_dense_keys",
+                        lambda a, b, *rest: met.append((a.count(), b.count())) or spread(a, b, *rest))
+    names, queries = [f"{i} Upper Common Road" for i in range(10, 60)], [f"{i} Uper Comon Road" for i in range(10, 30)]
+    _same(_run(spark, queries, names), brute_closest(queries, names))
+    assert met and all(a <= len(queries) and b <= 20 * len(names) for a, b in met)
+
+
 def test_station_names_match_brute_force(spark):
     pois = pd.read_parquet(os.path.join(SF, "poi_point.parquet"))
 
