@@ -18,8 +18,8 @@ def number_rows(rows: DataFrame, group: list[str], order: list[str], name: str =
                 greatest: dict[str, Column] | None = None) -> DataFrame:
     """``rows`` with their place, from 0, among the rows of their group by ``order`` (NULLs first).
 
-    All rows are dealt by ranges of group and order, and each task sorts and writes a stretch of
-    neighbouring rows, so a group with very many rows has many stretches. What is before a stretch
+    All rows are dealt by ranges of group and order and written, so each task numbers a stretch of
+    neighbouring rows, and a group with very many rows has many stretches. What is before a stretch
     is a running sum of the stretches' counts, which is joined without sorting the rows again. The
     number of tasks grows with the rows. ``order`` should tell most rows of a group apart.
     ``greatest`` names columns to add, each with the greatest value of an expression in the group.
@@ -27,20 +27,20 @@ def number_rows(rows: DataFrame, group: list[str], order: list[str], name: str =
     spark, greatest = rows.sparkSession, greatest or {}
     path = fresh_path(spark, "ranges")
     parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.count() // ROWS_PER_TASK)
-    rows.repartitionByRange(parts, *group, *order).sortWithinPartitions(*group, *order) \
-        .withColumn("__place", F.monotonically_increasing_id()).write.parquet(path)
-    # The upper bits of a place are its task's number.
-    laid = spark.read.parquet(path).withColumn("__part", F.shiftright("__place", 33))
-    counts = laid.groupBy(*group, "__part").agg(F.count(F.lit(1)).alias("__rows"), F.min("__place").alias("__first"),
+    rows.repartitionByRange(parts, *group, *order).withColumn("__part", F.spark_partition_id()).write.parquet(path)
+    laid = spark.read.parquet(path)
+    counts = laid.groupBy(*group, "__part").agg(F.count(F.lit(1)).alias("__rows"),
                                                 *[F.max(c).alias(k) for k, c in greatest.items()])
     every = Window.partitionBy(*group)
     earlier = every.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*[F.col(c).alias(f"__own_{c}") for c in group], F.col("__part").alias("__own_part"),
-                           (F.coalesce(F.sum("__rows").over(earlier), F.lit(0)) - F.col("__first")).alias("__shift"),
+                           F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__start"),
                            *[F.max(k).over(every).alias(k) for k in greatest])
-    same = [laid[c].eqNullSafe(starts[f"__own_{c}"]) for c in group] + [laid["__part"] == starts["__own_part"]]
-    return laid.join(starts.hint("shuffle_hash"), reduce(lambda x, y: x & y, same)).select(
-        *rows.columns, (F.col("__place") + F.col("__shift")).alias(name), *greatest)
+    within = F.row_number().over(Window.partitionBy(*group, "__part").orderBy(*order)) - 1
+    numbered = laid.repartition(parts, *group, "__part").withColumn("__within", within)
+    same = [numbered[c].eqNullSafe(starts[f"__own_{c}"]) for c in group] + [numbered["__part"] == starts["__own_part"]]
+    return numbered.join(starts.hint("shuffle_hash"), reduce(lambda x, y: x & y, same)).select(
+        *rows.columns, (F.col("__start") + F.col("__within")).alias(name), *greatest)
 
 
 def group_medians(rows: DataFrame, group: list[str], value: str, row_id: str) -> DataFrame:
