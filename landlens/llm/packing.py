@@ -11,6 +11,7 @@ lengths are powers of two, so no padding is needed at all.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -25,10 +26,13 @@ from landlens.llm.texts import read_table, split_texts, stored, text_slices
 from landlens.session import fresh_path
 
 WINDOW, END_ID = 2048, 1
+END = np.array([END_ID], np.uint32).tobytes()
 #: Texts of a shard, on average: its index stays small and a search in it cheap.
 SHARD_TEXTS = 1000
 #: Terms that stand for a text when it is dealt; each one divides the shards that those before left too large.
 KEYS = 3
+#: Bytes of text whose words are looked up together.
+SLICE_BYTES = 8 << 20
 #: Distinct words whose ids a Python worker remembers (about 200 bytes each).
 WORDS_KEPT = 700_000
 PIECES = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, ids binary, frequency binary"
@@ -43,47 +47,84 @@ def _tokenizer(path: str) -> Tokenizer:
     return Tokenizer.from_file(path)
 
 
-def _marks() -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Lower-case forms of all bytes, and which are ASCII letters and which end words."""
+def _marks() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Lower-case forms of all bytes, and which are ASCII letters, end letters of two bytes, and end words."""
     lower = np.arange(256, dtype=np.uint8)
     lower[65:91] += 32
-    letter, mark = np.zeros(256, bool), np.zeros(256, bool)
+    letter, second, mark = np.zeros(256, bool), np.zeros(256, bool), np.zeros(256, bool)
     letter[97:123] = True
+    second[0x80:0xC0] = True
+    second[[0x97, 0xB7]] = False  # the signs for times and divided by
     mark[list(b".,!?:;#$%&*")] = True
-    return lower, letter, mark
+    return lower, letter, second, mark
 
 
-LOWER, LETTER, MARK = _marks()
+LOWER, LETTER, SECOND, MARK = _marks()
+SPACE = np.isin(np.arange(256), list(b" \t\n\r\v\f"))
+#: First byte of the letters from U+00C0 to U+00FF.
+LATIN = 0xC3
+#: Lower-case words that no normalisation changes and no tokenizer of this kind splits.
+WHOLE = re.compile("[a-zß-öø-ÿ]+")
 
 
-class _WordIds:
+def _byte_characters() -> dict[int, int]:
+    """The characters by which byte-level vocabularies write bytes, where they aren't those of Latin-1."""
+    hidden = [*range(33), *range(127, 161), 173]
+    return {b: 256 + i for i, b in enumerate(hidden)}
+
+
+BYTE_CHARACTERS = _byte_characters()
+
+
+class _WordIds(dict):
     """Ids of texts by way of their words, for tokenizers that ignore case and white space and
-    keep letters apart from marks."""
+    keep letters apart from marks. Maps each word met to the bytes of its ids."""
 
     def __init__(self, path: str) -> None:
-        self.tokenizer, self.known = _tokenizer(path), {}
+        super().__init__()
+        self.tokenizer = _tokenizer(path)
+        self.model = self.tokenizer.model
+        split = self.tokenizer.pre_tokenizer
+        self.by_bytes = split is not None and [t for t, _ in split.pre_tokenize_str("é")] == ["Ã©"]
+
+    def __missing__(self, word: bytes) -> bytes:
+        text = word.decode()
+        if not (word.isalpha() and word.islower()):  # words of lower-case letters need no normalising or splitting
+            lower = text.lower()
+            if not (self.by_bytes and WHOLE.fullmatch(lower)):
+                self[word] = found = array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+                return found
+            text = lower.encode().decode("latin-1").translate(BYTE_CHARACTERS)
+        ids = [t.id for t in self.model.tokenize(text)]
+        self[word] = found = array("I", ids).tobytes()
+        return found
 
     def __call__(self, data: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
-        if b"<|" not in data.tobytes():  # special tokens are matched as they are written
-            data = LOWER[data]
-            apart = np.flatnonzero(LETTER[data[:-1]] & MARK[data[1:]]) + 1
-            data = np.insert(data, apart, 32)
-            offsets = offsets + np.searchsorted(apart, offsets, "left")
-        words = [t.split() for t in split_texts(data, offsets)]
-        new = {w for own in words for w in own if w not in self.known}
-        if len(self.known) + len(new) > WORDS_KEPT:
-            self.known.clear()
-            new = {w for own in words for w in own}
-        plain = [w for w in new if w.isalpha() and w.islower()]
-        other = [w for w in new if not (w.isalpha() and w.islower())]
-        model = self.tokenizer.model
-        for word in plain:  # nothing to normalise or split
-            self.known[word] = array("I", [t.id for t in model.tokenize(word.decode())]).tobytes()
-        for word, coded in zip(other, self.tokenizer.encode_batch([w.decode() for w in other],
-                                                                  add_special_tokens=False)):
-            self.known[word] = array("I", coded.ids).tobytes()
-        end = np.array([END_ID], np.uint32).tobytes()
-        return [np.frombuffer(b"".join([*map(self.known.__getitem__, own), end]), np.uint32) for own in words]
+        """The ids of each text and an end mark. Every different word of them is looked up once."""
+        lower = data if b"<|" in data.tobytes() else LOWER[data]  # special tokens are matched as they are written
+        apart = np.zeros(len(data) + 1, bool)
+        if lower is not data:
+            marks = np.flatnonzero(MARK[lower[1:]]) + 1
+            before = lower[marks - 1]
+            apart[marks] = LETTER[before] | SECOND[before] & (lower[np.maximum(marks - 2, 0)] == LATIN)
+        apart[offsets] = True
+        held = ~SPACE[lower]
+        first = held & (apart[:-1] | np.concatenate(([True], ~held[:-1])))
+        begins, kept = np.flatnonzero(first), lower[held]
+        edges = np.append(np.flatnonzero(first[held]), len(kept))
+        words = pa.Array.from_buffers(pa.large_binary(), len(begins), [None, pa.py_buffer(edges), pa.py_buffer(kept)])
+        words = words.dictionary_encode()
+        if len(self) > WORDS_KEPT:
+            self.clear()
+        found = [*map(self.__getitem__, words.dictionary.to_numpy(zero_copy_only=False)), END]
+        size = np.fromiter(map(len, found), np.int64, len(found)) // len(END)
+        start = np.cumsum(size) - size
+        ends = np.searchsorted(begins, offsets[1:])
+        order = np.insert(words.indices.to_numpy(), ends, len(found) - 1)
+        last = np.cumsum(size[order])
+        ids = np.frombuffer(b"".join(found), np.uint32)[
+            np.repeat(start[order] - last + size[order], size[order]) + np.arange(last[-1])]
+        return np.split(ids, last[ends + np.arange(len(ends))][:-1])
 
 
 @cache
@@ -92,6 +133,12 @@ def _coder(path: str) -> _WordIds:
     return _WordIds(path)
 
 
+def _different(ids: np.ndarray) -> np.ndarray:
+    """The ids of a text in order, each one once."""
+    ids = np.sort(ids)
+    return ids[np.concatenate(([True], ids[1:] != ids[:-1]))]
+
+
 def _crc(ids: np.ndarray) -> int:
     return zlib.crc32(ids.astype("<u4").tobytes())
 
@@ -104,10 +151,10 @@ def tokenised_pieces(docs: DataFrame, tokenizer: str, window: int = WINDOW) -> D
         size = coder.tokenizer.get_vocab_size()
         narrow = np.uint16 if size <= 1 << 16 else np.uint32
         frequency = np.zeros(size, np.int64)
-        for rows, data, offsets in text_slices(batches):
+        for rows, data, offsets in text_slices(batches, limit=SLICE_BYTES):
             out = []
             for doc_id, ids in zip(rows.column(0).to_pylist(), coder(data, offsets)):
-                frequency[np.unique(ids)] += 1
+                frequency[_different(ids.astype(narrow))] += 1
                 full = len(ids) // window * window
                 out += [(doc_id, a, window, _crc(ids[a:a + window]), len(ids), None, None)
                         for a in range(0, full, window)]
@@ -219,16 +266,25 @@ class _Index:
         length = np.array([len(t) for t in texts])
         damping = k1 * (1 - b + b * length / length.mean())
         self.weight = idf[term] * count * (k1 + 1) / (count + damping[self.doc])
-        self.terms, self.first = np.unique(term, return_index=True)
-        self.last = np.append(self.first[1:], len(term))
+        self.terms, self.size = np.unique(term, return_counts=True)
         self.free = np.ones(len(texts), bool)
+        self.indexed = len(texts)
+
+    def _drop_used(self) -> None:
+        """Take used texts out of the index; the scores of the others stay."""
+        held = self.free[self.doc]
+        term = np.repeat(np.arange(len(self.terms)), self.size)
+        self.size = np.bincount(term[held], minlength=len(self.terms))
+        self.doc, self.weight = self.doc[held], self.weight[held]
+        self.indexed = np.count_nonzero(self.free)
 
     def ranked(self, query: np.ndarray) -> np.ndarray:
         """Unused texts, the most similar first and equal ones in their order."""
-        at = np.searchsorted(self.terms, np.unique(query))
-        size = self.last[at] - self.first[at]
-        rows = np.repeat(self.first[at] - np.concatenate(([0], np.cumsum(size)[:-1])), size) + np.arange(size.sum())
-        score = np.bincount(self.doc[rows], self.weight[rows], len(self.free))
+        if np.count_nonzero(self.free) < 0.8 * self.indexed:
+            self._drop_used()
+        asked = np.zeros(len(self.terms))
+        asked[np.searchsorted(self.terms, _different(query))] = 1
+        score = np.bincount(self.doc, self.weight * np.repeat(asked, self.size), len(self.free))
         free = np.flatnonzero(self.free)
         return free[np.argsort(-score[free], kind="stable")]
 
