@@ -2,12 +2,14 @@
 
 The patterns find assignments to secret-looking names, access keys and long hexadecimal strings.
 Every other run of key characters that isn't an ordinary word is judged by the network, from its
-characters and those around it. The network learns from the patterns' findings; its scores are
-calibrated, and its threshold set for a given recall, on examples held back from training.
+characters and those around it. The network learns from all findings of the patterns and all other
+candidates: tasks train it on a share of them each, and after each pass their networks are averaged.
+Its scores are calibrated, and its threshold set for a given recall, on examples held back from training.
 """
 
 from __future__ import annotations
 
+import pickle
 import re
 import zlib
 from collections.abc import Iterator
@@ -15,10 +17,10 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from landlens.llm.spans import Span, digest, in_characters, overlapping, written
-from landlens.llm.texts import read_table, split_texts, text_slices
+from landlens.llm.texts import read_table, split_texts, stored, text_slices
 
 KINDS = ("assign", "access", "hex")
 #: Kind of the spans that only the network finds.
@@ -32,9 +34,12 @@ LENGTH = BEFORE + HEAD + TAIL + AFTER
 #: Candidates have at least as many characters as the values of assignments; longer words than the
 #: second number aren't ordinary.
 SHORTEST, LONG_WORD = 6, 15
-#: One in so many candidates, and one in so many ordinary words, is a counterexample. Secrets that no
-#: pattern matches are among the candidates, so most of these are left out.
-CANDIDATES_PER_EXAMPLE, WORDS_PER_EXAMPLE = 5, 50
+#: Examples that a task trains on at a time, and how many of each kind it gets at least (if there are as many).
+SHARE, LEAST = 32_768, 500
+#: Other candidates and secrets in a training step.
+OTHERS, SECRETS = 48, 8
+#: One in five examples is held back from training.
+HELD = "(h >> 16) % 5 = 0"
 
 
 def _table(chars: bytes) -> np.ndarray:
@@ -98,11 +103,21 @@ def _window(text: bytes, start: int, end: int) -> bytes:
             + tail.ljust(TAIL, b"\0") + text[end:end + AFTER].ljust(AFTER, b"\0"))
 
 
+def _codes(windows: bytes) -> np.ndarray:
+    """Codes of windows; the characters around a candidate have others than its own."""
+    codes = CODE[np.frombuffer(windows, np.uint8).reshape(-1, LENGTH)]
+    codes[:, :BEFORE] += 80
+    codes[:, -AFTER:] += 80
+    return codes
+
+
 @dataclass
 class SecretNetwork:
     """Embedding, one convolution, maximum over positions and a logistic output."""
 
     parts: list[np.ndarray] = field(default_factory=list)
+    #: Sums of squared gradients, by which training steps get shorter.
+    moments: list[np.ndarray] = field(default_factory=list)
     scale: float = 1.0
     shift: float = 0.0
     threshold: float = 2.0
@@ -119,53 +134,73 @@ class SecretNetwork:
         pooled = np.maximum(np.take_along_axis(heat, top[:, None], 1)[:, 0], 0)
         return spread, top, pooled, pooled @ out[:-1] + out[-1]
 
-    def probabilities(self, windows: list[bytes]) -> np.ndarray:
-        """Calibrated probabilities that the candidates are secrets."""
+    def scores(self, windows: list[bytes]) -> np.ndarray:
+        """Scores of candidates, from -30 to 30."""
         out = [np.zeros(0)]
         for i in range(0, len(windows), 512):
-            codes = CODE[np.frombuffer(b"".join(windows[i:i + 512]), np.uint8).reshape(-1, LENGTH)]
-            out.append(1 / (1 + np.exp(-np.clip(self.scale * self._forward(codes)[3] + self.shift, -30, 30))))
+            out.append(np.clip(self._forward(_codes(b"".join(windows[i:i + 512])))[3], -30, 30))
         return np.concatenate(out)
 
-    def fit(self, windows: list[bytes], secret: np.ndarray, recall: float, passes: int = 6) -> SecretNetwork:
-        """Train on four fifths of the examples; calibrate and set the threshold on the rest.
+    def probabilities(self, windows: list[bytes]) -> np.ndarray:
+        """Calibrated probabilities that the candidates are secrets."""
+        return 1 / (1 + np.exp(-np.clip(self.scale * self.scores(windows) + self.shift, -30, 30)))
 
-        Each secret is also shown among the surroundings of a counterexample, so that its own
-        characters count as well.
-        """
+    def begin(self) -> SecretNetwork:
+        """Random weights."""
         rng = np.random.default_rng(7)
         rows = self.WIDTH * self.SIZE
-        self.parts = [rng.normal(0, 0.3, (80, self.SIZE)), rng.normal(0, rows ** -0.5, (rows, self.FILTERS)),
-                      np.zeros(self.FILTERS), np.append(rng.normal(0, 0.2, self.FILTERS), 0.0)]
-        codes = CODE[np.frombuffer(b"".join(windows), np.uint8).reshape(-1, LENGTH)]
-        held = np.arange(len(codes)) % 5 == 0
-        moved = codes[secret & ~held]
-        others = rng.choice(codes[~secret], len(moved))
-        moved[:, :BEFORE], moved[:, -AFTER:] = others[:, :BEFORE], others[:, -AFTER:]
-        codes, held = np.concatenate((codes, moved)), np.append(held, np.zeros(len(moved), bool))
-        secret = np.append(secret, np.ones(len(moved), bool))
-        train = np.flatnonzero(~held)
-        moments = [np.zeros_like(p) for p in self.parts]
-        for _ in range(passes):
-            for at in np.array_split(rng.permutation(train), max(1, len(train) // 64)):
-                for p, g, m in zip(self.parts, self._gradients(codes[at], secret[at]), moments):
-                    m += g * g
-                    p -= 0.1 * g / (np.sqrt(m) + 1e-6)
-        score, truth = self._forward(codes[held])[3], secret[held]
-        target = np.where(truth, (truth.sum() + 1) / (truth.sum() + 2), 1 / ((~truth).sum() + 2))
+        parts = [rng.normal(0, 0.3, (160, self.SIZE)), rng.normal(0, rows ** -0.5, (rows, self.FILTERS)),
+                 np.zeros(self.FILTERS), np.append(rng.normal(0, 0.2, self.FILTERS), 0.0)]
+        self.parts = [p.astype(np.float32) for p in parts]
+        self.moments = [np.zeros_like(p) for p in self.parts]
+        return self
+
+    def train(self, windows: bytes, secret: np.ndarray, rng: np.random.Generator) -> None:
+        """One pass over all given examples; those of the rarer kind are repeated.
+
+        Each secret is also shown among the surroundings of a counterexample, and that one among
+        the secret's, so that their own characters count as well.
+        """
+        codes = _codes(windows)
+        others, secrets = rng.permutation(np.flatnonzero(~secret)), rng.permutation(np.flatnonzero(secret))
+        steps = max(-(-len(others) // OTHERS), -(-len(secrets) // SECRETS))
+        truth = np.arange(OTHERS + 2 * SECRETS) >= OTHERS
+        for a, b in zip(np.resize(others, (steps, OTHERS)), np.resize(secrets, (steps, SECRETS))):
+            seen = codes[np.concatenate((a, b, b))]
+            for around in (slice(BEFORE), slice(-AFTER, None)):
+                seen[:SECRETS, around], seen[-SECRETS:, around] = codes[b, around], codes[a[:SECRETS], around]
+            for p, g, m in zip(self.parts, self._gradients(seen, truth), self.moments):
+                m += g * g
+                p -= 0.1 * g / (np.sqrt(m) + 1e-6)
+
+    def average(self, trained: list[SecretNetwork]) -> None:
+        """Go on from the mean of networks that were trained on different examples."""
+        self.parts = [np.mean(p, 0) for p in zip(*(n.parts for n in trained))]
+        self.moments = [np.mean(m, 0) for m in zip(*(n.moments for n in trained))]
+
+    def calibrate(self, score: np.ndarray, truth: np.ndarray, count: np.ndarray, recall: float) -> None:
+        """Fit probabilities, as if both kinds were equally frequent, and set the threshold, from how
+        often each score occurs among examples held back."""
+        n = np.array([count[~truth].sum(), count[truth].sum()])
+        weight = count / np.maximum(n, 1)[truth.astype(int)] / 2
+        target = np.where(truth, (n[1] + 1) / (n[1] + 2), 1 / (n[0] + 2))
         self.scale, self.shift = 1.0, 0.0
         for _ in range(500):
-            error = 1 / (1 + np.exp(-np.clip(self.scale * score + self.shift, -30, 30))) - target
-            self.scale = max(0.01, self.scale - 0.05 * (error * score).mean())
-            self.shift -= 0.05 * error.mean()
-        p = np.sort(1 / (1 + np.exp(-np.clip(self.scale * score[truth] + self.shift, -30, 30))))
-        self.threshold = float(p[int((1 - recall) * len(p))]) if len(p) else 2.0
-        return self
+            error = weight * (1 / (1 + np.exp(-np.clip(self.scale * score + self.shift, -30, 30))) - target)
+            self.scale = max(0.01, self.scale - 0.05 * (error * score).sum())
+            self.shift -= 0.05 * error.sum()
+        if n[1]:
+            order = np.argsort(score[truth])
+            missed = np.searchsorted(np.cumsum(count[truth][order]), int((1 - recall) * n[1]), "right")
+            least = score[truth][order][missed]
+            self.threshold = float(1 / (1 + np.exp(-np.clip(self.scale * least + self.shift, -30, 30))))
 
     def _gradients(self, codes: np.ndarray, secret: np.ndarray) -> list[np.ndarray]:
         embed, filters, _, out = self.parts
         spread, top, pooled, score = self._forward(codes)
-        error = (1 / (1 + np.exp(-np.clip(score, -30, 30))) - secret) / len(codes)
+        p = 1 / (1 + np.exp(-np.clip(score, -30, 30)))
+        # Counterexamples that look very much like secrets count little: they may be some that no pattern matches.
+        error = np.where(secret, p - 1, p * (1 - p)) / np.float32(len(codes))
         g_out = np.append(pooled.T @ error, error.sum())
         g_pool = error[:, None] * out[:-1] * (pooled > 0)
         row = np.arange(len(codes))[:, None]
@@ -185,56 +220,96 @@ def _value(text: bytes, span: Span) -> tuple[int, int]:
     return match.span(1) if match else (start, end)
 
 
-def _candidates(data: np.ndarray, offsets: np.ndarray, found: list[list[Span]]) -> tuple[list[tuple[int, int, int]], ...]:
-    """Runs of key characters outside the patterns' matches, as text, start and end: those that aren't
-    ordinary words (lower-case letters behind a first one of any case), and counterexamples.
-
-    These are chosen by their first characters, so they don't depend on the order of texts.
-    """
+def _candidates(data: np.ndarray, offsets: np.ndarray, found: list[list[Span]]) -> list[tuple[int, int, int]]:
+    """Runs of key characters outside the patterns' matches, as text, start and end, that aren't
+    ordinary words (lower-case letters behind a first one of any case)."""
     text, a, b = _runs(KEY, data, offsets, SHORTEST)
     if not len(text):
-        return [], []
-    edges = np.searchsorted(text, np.arange(len(found) + 1))
-    free = np.ones(len(text), bool)
-    for i in np.flatnonzero([bool(own) for own in found]):
-        free[edges[i]:edges[i + 1]] = ~overlapping(a[edges[i]:edges[i + 1]], b[edges[i]:edges[i + 1]], found[i])
-    text, a, b = text[free], a[free], b[free]
+        return []
     first, last = a + offsets[text], b + offsets[text]
     lower = np.concatenate(([0], np.cumsum(LOWER[data])))
     plain = (lower[last] - lower[first + 1] == b - a - 1) & (b - a <= LONG_WORD)
     plain &= LOWER[data[first] | 32]
-    mixed = np.zeros(len(first), np.uint32)
-    for k in range(SHORTEST):
-        mixed = (mixed ^ data[first + k]) * np.uint32(0x01000193)
-    chosen = (mixed >> np.uint32(8)) % np.where(plain, WORDS_PER_EXAMPLE, CANDIDATES_PER_EXAMPLE) == 0
-    return tuple(list(zip(text[m].tolist(), a[m].tolist(), b[m].tolist())) for m in (~plain, chosen))
-
+    text, a, b = text[~plain], a[~plain], b[~plain]
+    edges = np.searchsorted(text, np.arange(len(found) + 1))
+    free = np.ones(len(text), bool)
+    for i in np.flatnonzero([bool(own) for own in found]):
+        free[edges[i]:edges[i + 1]] = ~overlapping(a[edges[i]:edges[i + 1]], b[edges[i]:edges[i + 1]], found[i])
+    return list(zip(text[free].tolist(), a[free].tolist(), b[free].tolist()))
 
-def train_secret_network(docs: DataFrame, examples: int = 4000, recall: float = 0.95) -> SecretNetwork:
-    """Learn from the patterns' findings, and from candidates and words outside them as counterexamples.
 
-    At most ``examples`` of each are used, the first by a hash of what the network sees of
-    them. Without findings or without other words the network finds nothing.
-    """
+def _examples(docs: DataFrame) -> DataFrame:
+    """What the network sees of each pattern match (``secret`` 1) and each other candidate (0), and
+    its hash ``h``; equal ones once."""
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, data, offsets in text_slices(batches):
             texts = split_texts(data, offsets)
             found = find_patterns(data, offsets, texts)
             seen = [(_window(t, *_value(t, span)), 1) for t, own in zip(texts, found) for span in own]
-            seen += [(_window(texts[i], a, b), 0) for i, a, b in _candidates(data, offsets, found)[1]]
+            seen += [(_window(texts[i], a, b), 0) for i, a, b in _candidates(data, offsets, found)]
             if seen:
                 yield pa.RecordBatch.from_arrays(
                     [pa.array([zlib.crc32(w) for w, _ in seen], pa.int64()), pa.array([w for w, _ in seen]),
                      pa.array([s for _, s in seen], pa.int32())], ["h", "seen", "secret"])
 
-    rows = docs.select("text").mapInArrow(scan, "h long, seen binary, secret int").distinct()
-    chosen = [r for s in (0, 1) for r in
-              rows.where(f"secret = {s}").orderBy("h", "seen").limit(examples).collect()]
-    chosen.sort(key=lambda r: (r["h"], bytes(r["seen"])))
-    secret = np.array([r["secret"] == 1 for r in chosen])
-    if secret.sum() < 10 or (~secret).sum() < 10:
-        return SecretNetwork()
-    return SecretNetwork().fit([bytes(r["seen"]) for r in chosen], secret, recall)
+    return docs.select("text").mapInArrow(scan, "h long, seen binary, secret int").distinct()
+
+
+def _shares(examples: DataFrame, count: dict[int, int], size: int) -> DataFrame:
+    """Examples in rows of about ``size``, chosen by hash; the rarer kind is repeated where a row would
+    get too few."""
+    shares = -(-sum(count.values()) // size)
+    copies = [min(shares, -(-LEAST * shares // count[kind])) for kind in (0, 1)]
+
+    def gather(table: pa.Table) -> pa.Table:
+        table = table.sort_by([(c, "ascending") for c in ("h", "seen", "secret")])
+        return pa.table({"share": table["share"][:1], "seen": [b"".join(table["seen"].to_pylist())],
+                         "secret": [table["secret"].to_numpy().astype(np.uint8).tobytes()]})
+
+    copy = F.explode(F.sequence(F.lit(0), F.when(F.col("secret") == 1, copies[1] - 1).otherwise(copies[0] - 1)))
+    dealt = examples.withColumn("copy", copy).selectExpr(f"(h + copy) % {shares} share", "h", "seen", "secret")
+    return dealt.repartition(shares, "share").groupBy("share").applyInArrow(
+        gather, "share long, seen binary, secret binary")
+
+
+def train_secret_network(docs: DataFrame, recall: float = 0.95, passes: int = 6, share: int = SHARE) -> SecretNetwork:
+    """Learn from all findings of the patterns, and from all other candidates as counterexamples.
+
+    Ordinary words are none, as the network never judges them. The result doesn't depend on
+    the order of rows. With fewer than ten different examples of a kind the network finds nothing.
+    """
+    spark = docs.sparkSession
+    examples = stored(spark, _examples(docs), "examples")
+    count = dict(examples.where(f"not {HELD}").groupBy("secret").count().collect())
+    network = SecretNetwork()
+    if min(count.get(0, 0), count.get(1, 0)) < 10:
+        return network
+    shares = stored(spark, _shares(examples.where(f"not {HELD}"), count, share), "shares")
+    network.begin()
+
+    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                own = pickle.loads(start)
+                rng = np.random.default_rng([number, row["share"]])
+                own.train(row["seen"], np.frombuffer(row["secret"], bool), rng)
+                yield pa.RecordBatch.from_pylist([{"share": row["share"], "network": pickle.dumps(own)}])
+
+    for number in range(passes):
+        start = pickle.dumps(network)
+        trained = shares.mapInArrow(train, "share long, network binary").collect()
+        network.average([pickle.loads(n) for _, n in sorted(trained)])
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = np.floor(100 * network.scores(batch.column(0).to_pylist())).astype(np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(found), batch.column(1)], ["score", "secret"])
+
+    held = examples.where(HELD).select("seen", "secret").mapInArrow(score, "score long, secret int")
+    held = sorted(held.groupBy("score", "secret").count().collect())
+    values, secret, n = np.array(held, np.int64).reshape(-1, 3).T
+    network.calibrate(values / 100, secret == 1, n, recall)
+    return network
 
 
 def find_secrets(docs: DataFrame, network: SecretNetwork) -> DataFrame:
@@ -255,7 +330,7 @@ def find_secrets(docs: DataFrame, network: SecretNetwork) -> DataFrame:
             found = find_patterns(data, offsets, texts)
             every, least = [list(own) for own in found], [None] * len(texts)
             if judge.parts:
-                other, _ = _candidates(data, offsets, found)
+                other = _candidates(data, offsets, found)
                 p = judge.probabilities([_window(texts[i], a, b) for i, a, b in other])
                 for (i, a, b), own in zip(other, p):
                     if own >= judge.threshold:
