Ingest: deal table rows by document once

Symptom: tender_tables_ingest moved its rows through a shuffle six times: by table (twice, once to count them), by range, twice by stretch of a document, and by document.
Evidence: On 0.03 GB of input the profiler counted 416 MB of shuffle written and 484 MB read. The plan showed one exchange for each of these steps.
Fix: Rows are dealt by document first, and repairs, row numbers, widths and files follow in the same tasks. Only documents with more rows than an average task still go over ranges, so a very large one is spread over many tasks as before.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1411 -> 917 s, shuffle 4.16 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.69 GB, longest task 44 -> 31 s, peak JVM execution memory of a task 403 -> 604 MB; at 6 GB of input CPU 5711 -> 3510 s, shuffle 24.92 -> 6.13 GB, spill 0.00 -> 0.00 GB, read 6.02 -> 4.09 GB, longest task 37 -> 36 s, peak JVM execution memory of a task 403 -> 604 MB; with hot keys, at 1 GB of input CPU 978 -> 962 s, shuffle 4.16 -> 1.02 GB, spill 0.00 -> 0.00 GB, read 1.01 -> 0.69 GB, longest task 21 -> 31 s, peak JVM execution memory of a task 403 -> 604 MB.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from landlens.session import fresh_path
@@ -12,10 +12,31 @@ from landlens.session import fresh_path
 
 #: Rows that one task sorts, about.
 ROWS_PER_TASK = 500_000
+#: Rows up to which a group is not worth dividing.
+SMALL_GROUP = 10_000
+
+
+def _tasks(spark: SparkSession, rows: int) -> int:
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows // ROWS_PER_TASK)
+
+
+def deal_groups(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame | None]:
+    """``rows`` dealt to tasks by ``key``, and apart from them the rows of large groups, if there are any.
+
+    A group is large if it has more rows than an average task, so there are fewer of them than tasks.
+    Windows and aggregations within the other groups need no further shuffle.
+    """
+    total = rows.count()
+    tasks = _tasks(rows.sparkSession, total)
+    sizes = rows.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
+    found = [r[key] for r in sizes.where(F.col("rows") > max(total // tasks, SMALL_GROUP)).collect()]
+    large = F.coalesce(F.col(key).isin(found), F.lit(False))
+    whole = rows.where(~large) if found else rows
+    return whole.hint("rebalance", tasks, key), rows.where(large) if found else None
 
 
 def number_rows(rows: DataFrame, group: list[str], order: list[str], name: str = "number",
-                greatest: dict[str, Column] | None = None) -> DataFrame:
+                greatest: dict[str, Column] | None = None, whole: bool = False) -> DataFrame:
     """``rows`` with their place, from 0, among the rows of their group by ``order`` (NULLs first).
 
     All rows are dealt by ranges of group and order and written, so each task numbers a stretch of
@@ -23,15 +44,19 @@ def number_rows(rows: DataFrame, group: list[str], order: list[str], name: str =
     is a running sum of the stretches' counts, which is joined without sorting the rows again. The
     number of tasks grows with the rows. ``order`` should tell most rows of a group apart.
     ``greatest`` names columns to add, each with the greatest value of an expression in the group.
+    With ``whole``, each group is numbered by one task, which suits the groups of :func:`deal_groups`.
     """
     spark, greatest = rows.sparkSession, greatest or {}
+    every = Window.partitionBy(*group)
+    if whole:
+        return rows.select("*", (F.row_number().over(every.orderBy(*order)) - 1).cast("long").alias(name),
+                           *[F.max(c).over(every).alias(k) for k, c in greatest.items()])
     path = fresh_path(spark, "ranges")
-    parts = max(int(spark.conf.get("spark.sql.shuffle.partitions")), rows.count() // ROWS_PER_TASK)
+    parts = _tasks(spark, rows.count())
     rows.repartitionByRange(parts, *group, *order).withColumn("__part", F.spark_partition_id()).write.parquet(path)
     laid = spark.read.parquet(path)
     counts = laid.groupBy(*group, "__part").agg(F.count(F.lit(1)).alias("__rows"),
                                                 *[F.max(c).alias(k) for k, c in greatest.items()])
-    every = Window.partitionBy(*group)
     earlier = every.orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
     starts = counts.select(*[F.col(c).alias(f"__own_{c}") for c in group], F.col("__part").alias("__own_part"),
                            F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__start"),

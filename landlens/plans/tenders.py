@@ -11,6 +11,7 @@ from landlens.operators import schedule as SC
 from landlens.operators import tables as TB
 from landlens.operators import tender as TD
 from landlens.operators.matching import name_key, nearest_launch
+from landlens.operators.numbering import deal_groups
 from landlens.operators.records import latest_versions, master_schema
 from landlens.session import fresh_path
 from landlens.sinks.export import export_tables as export
@@ -115,14 +116,17 @@ def tables_combined(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tender_tables_ingest(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
     """Repair split rows, stack each document's tables and write them partitioned by document."""
-    repaired = TB.merge_split_rows(_rows(spark, data_dir), 0.7, drop=True)
-    combined = TB.combine_tables(repaired, keep_source=True)
+    rows, large = deal_groups(_rows(spark, data_dir), "doc_id")
+    combined = TB.combine_tables(TB.merge_split_rows(rows, 0.7, drop=True), keep_source=True, whole=True)
+    if large is not None:
+        # Rebalancing on the document gives each document's folder few files, while adaptive
+        # execution still splits a document too large for one task.
+        combined = combined.union(TB.combine_tables(TB.merge_split_rows(large, 0.7, drop=True), keep_source=True)
+                                    .hint("rebalance", "doc_id"))
     out = out or fresh_path(spark, "tender_tables")
     # What is at ``out`` is replaced, by an empty table first.
     combined.limit(0).write.mode("overwrite").partitionBy("doc_id").parquet(out)
-    # Rebalancing on the document gives each document's folder few files, while adaptive
-    # execution still splits a document too large for one task.
-    write_groups(combined.hint("rebalance", "doc_id").sortWithinPartitions("doc_id", "row_no"), out, ["doc_id"])
+    write_groups(combined.sortWithinPartitions("doc_id", "row_no"), out, ["doc_id"])
     columns = ", ".join(f"{c} {kind}" for c, kind in combined.drop("doc_id").dtypes)
     return read_groups(spark, out, columns).select(
         "doc_id", "row_no", "cells", "source_page_no", "source_table_no", "source_row_no")
