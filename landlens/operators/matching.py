Sale match: join parcels with the names and days they ask for

Symptom: tender_sale_match repeated every name that was ever sold 32 times and shuffled it, to join it with far fewer tendered parcels.
Evidence: On 0.04 GB of input the profiler counted 158 MB of shuffle written and 219 MB read. The plan had two such joins, and read the latest sales twice.
Fix: Candidates, their number and the nearest launch come from one grouping of sales and parcels by name and day. Only the names and days that parcels have are then joined with them.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 779 -> 495 s, shuffle 1.88 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.33 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 336 -> 151 MB; at 6 GB of input CPU 2884 -> 1068 s, shuffle 10.46 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 1.98 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 604 -> 671 MB; with hot keys, at 1 GB of input CPU 955 -> 447 s, shuffle 1.88 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.33 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 336 -> 151 MB.

@@ -24,27 +24,26 @@ def nearest_launch(parcels: DataFrame, sales: DataFrame) -> DataFrame:
     ``sales`` has ``name_key``, ``launched`` and ``row_id``; both dates are days. ``candidates`` counts
     the sales of the name. Sales or parcels without a date have no difference and come last; ties go
     to the smallest ``row_id``. No pairs are built: each name's days are put in order, and only the
-    sales before and after a parcel's day are looked at, so a name may be as common as it likes.
+    sales before and after a parcel's day are looked at, so a name may be as common as it likes. Only the
+    names and days that parcels have are joined with them, not every name that was ever sold.
     """
-    named = sales.where("name_key is not null")
-    totals = named.groupBy("name_key").agg(F.count(F.lit(1)).alias("candidates"), F.min("row_id").alias("any_id"))
-    days = named.where("launched is not null").groupBy("name_key", "launched").agg(F.min("row_id").alias("row_id"))
-    asked = parcels.select("name_key", "launched").where("name_key is not null and launched is not null").distinct()
-    timeline = (days.withColumn("asked", F.lit(False))
-                    .union(asked.select("name_key", "launched", F.lit(None).cast("long"), F.lit(True)))
-                    .groupBy("name_key", "launched").agg(F.max("row_id").alias("row_id"), F.max("asked").alias("asked")))
-    sale = F.when(F.col("row_id").isNotNull(), F.struct("launched", "row_id"))
+    sold = sales.select("name_key", "launched", "row_id", F.lit(False).alias("asked"))
+    asked = parcels.select("name_key", "launched", F.lit(None).cast("long"), F.lit(True))
+    timeline = sold.union(asked).where("name_key is not null").groupBy("name_key", "launched").agg(
+        F.min("row_id").alias("row_id"), F.count_if(~F.col("asked")).alias("sales"), F.max("asked").alias("asked"))
+    sale = F.when(F.col("row_id").isNotNull() & F.col("launched").isNotNull(), F.struct("launched", "row_id"))
     name = Window.partitionBy("name_key")
     around = [F.last(sale, ignorenulls=True).over(name.orderBy(day)) for day in (F.asc("launched"), F.desc("launched"))]
-    near = timeline.select("name_key", "launched", "asked", *[x.alias(c) for x, c in zip(around, ("before", "after"))])
-    gap = lambda c: F.when(F.col(c).isNotNull(), F.struct(
+    near = timeline.select("name_key", "launched", "asked", *[x.alias(c) for x, c in zip(around, ("before", "after"))],
+                           F.sum("sales").over(name).alias("candidates"), F.min("row_id").over(name).alias("any_id"))
+    gap = lambda c: F.when(F.col(c).isNotNull() & F.col("launched").isNotNull(), F.struct(
         F.abs(F.col(f"{c}.launched") - F.col("launched")).alias("days"), F.col(f"{c}.row_id").alias("row_id"),
         (F.col(f"{c}.launched") - F.col("launched")).alias("gap")))
-    best = near.where("asked").select(F.xxhash64("name_key", "launched").alias("place"), "name_key", "launched",
-                                      F.array_min(F.array(gap("before"), gap("after"))).alias("best"))
+    best = near.where("asked and candidates > 0").select(
+        F.xxhash64("name_key", "launched").alias("place"), "candidates", "any_id",
+        F.array_min(F.array(gap("before"), gap("after"))).alias("best"))
     placed = parcels.withColumn("place", F.xxhash64("name_key", "launched")).withColumn("spread", F.monotonically_increasing_id())
-    found = join_per_key(placed, totals, "name_key", "spread", how="left")
-    found = join_per_key(found, best.select("place", "best"), "place", "spread", how="left")
+    found = join_per_key(placed, best, "place", "spread", how="left")
     return found.select(*parcels.columns, F.coalesce("best.row_id", "any_id").alias("row_id"),
                         F.col("best.gap").cast("double").alias("launch_gap_days"),
                         F.coalesce("candidates", F.lit(0)).cast("long").alias("candidates"))

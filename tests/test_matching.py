@@ -56,6 +56,18 @@ def test_nearest_launch_by_brute_force(spark):
         assert got[i] == (best[0], gap(best[1]) if found else None, len(found)), (i, n, launched)
 
 
+def test_sales_without_a_parcel_are_not_joined(spark):
+    frame = lambda rows, key: spark.createDataFrame(rows, f"name_key string, launched int, {key} long")
+    # Made-up names: a repeated parcel, ones without a date or a name, and a sale without an id.
+    parcels = frame([("a", 5, 1), ("a", 5, 2), ("a", None, 3), (None, 5, 4), ("b", 5, 5), ("c", 5, 6), ("d", 5, 7)], "i")
+    sold = frame([("a", 9, 11), ("a", 1, 12), ("a", None, 10), ("b", None, 13), (None, 5, 14), ("c", 5, None), ("e", 5, 15)], "row_id")
+    found = nearest_launch(parcels, sold)
+    assert {r["i"]: (r["row_id"], r["launch_gap_days"], r["candidates"]) for r in found.collect()} == {
+        1: (11, 4, 3), 2: (11, 4, 3), 3: (10, None, 3), 4: (None, None, 0), 5: (13, None, 1), 6: (None, None, 1), 7: (None, None, 0)}
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Join " in line for line in plan.splitlines()) == 1  # names sold but not tendered stay out of it
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_parcels_of_tenders_have_one_row_each(spark, folder):
     parcels = tenders.page_summary(spark, folder).where("parcel_name is not null").select("doc_id", "page_no", "parcel_name")
