Sale match: shuffle only what ranks the versions, and read the pages once

Symptom: tender_sale_match carried all sixteen columns of every sale, twice each, to find its latest name and launch date, and searched the tender pages twice.
Evidence: Of the 94 MB of shuffle that the profiler counted on 0.04 GB of input, 60 MB were sale versions. The two page scans had different filters, so their shuffle was not shared.
Fix: Versions keep the eight columns that decide the latest name and launch date. Parcels without a name are left out by the join instead of by a filter, so both uses of the parcels share one scan and shuffle.
Effect, together with 4 more commits on this code: at 1 GB of input CPU 779 -> 495 s, shuffle 1.88 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.33 GB, longest task 12 -> 8 s, peak JVM execution memory of a task 336 -> 151 MB; at 6 GB of input CPU 2884 -> 1068 s, shuffle 10.46 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 3.39 -> 1.98 GB, longest task 35 -> 16 s, peak JVM execution memory of a task 604 -> 671 MB; with hot keys, at 1 GB of input CPU 955 -> 447 s, shuffle 1.88 -> 0.67 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.33 GB, longest task 18 -> 7 s, peak JVM execution memory of a task 336 -> 151 MB.

@@ -29,7 +29,7 @@ def nearest_launch(parcels: DataFrame, sales: DataFrame) -> DataFrame:
     """
     sold = sales.select("name_key", "launched", "row_id", F.lit(False).alias("asked"))
     asked = parcels.select("name_key", "launched", F.lit(None).cast("long"), F.lit(True))
-    timeline = sold.union(asked).where("name_key is not null").groupBy("name_key", "launched").agg(
+    timeline = sold.union(asked).groupBy("name_key", "launched").agg(
         F.min("row_id").alias("row_id"), F.count_if(~F.col("asked")).alias("sales"), F.max("asked").alias("asked"))
     sale = F.when(F.col("row_id").isNotNull() & F.col("launched").isNotNull(), F.struct("launched", "row_id"))
     name = Window.partitionBy("name_key")
@@ -42,7 +42,10 @@ def nearest_launch(parcels: DataFrame, sales: DataFrame) -> DataFrame:
     best = near.where("asked and candidates > 0").select(
         F.xxhash64("name_key", "launched").alias("place"), "candidates", "any_id",
         F.array_min(F.array(gap("before"), gap("after"))).alias("best"))
-    placed = parcels.withColumn("place", F.xxhash64("name_key", "launched")).withColumn("spread", F.monotonically_increasing_id())
+    # Parcels without a name have no place and so no candidates. Filters instead would reach one of the
+    # two uses of ``parcels`` only, and they would be worked out twice.
+    place = F.when(F.col("name_key").isNotNull(), F.xxhash64("name_key", "launched"))
+    placed = parcels.withColumn("place", place).withColumn("spread", F.monotonically_increasing_id())
     found = join_per_key(placed, best, "place", "spread", how="left")
     return found.select(*parcels.columns, F.coalesce("best.row_id", "any_id").alias("row_id"),
                         F.col("best.gap").cast("double").alias("launch_gap_days"),

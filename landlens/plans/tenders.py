@@ -12,7 +12,7 @@ from landlens.operators import tables as TB
 from landlens.operators import tender as TD
 from landlens.operators.matching import name_key, nearest_launch
 from landlens.operators.numbering import deal_groups
-from landlens.operators.records import latest_versions, master_schema
+from landlens.operators.records import SALE_ORDER, latest_versions, master_schema
 from landlens.session import fresh_path
 from landlens.sinks.export import export_tables as export
 from landlens.sinks.groups import read_groups, write_groups
@@ -157,7 +157,9 @@ def tender_sale_match(spark: SparkSession, data_dir: str) -> DataFrame:
     parcels = TD.tender_summary(_distinct_pages(spark, data_dir)).where("parcel_name is not null").select(
         "doc_id", "page_no", F.col("parcel_name").alias("land_parcel_name"), name_key("parcel_name").alias("name_key"),
         F.unix_date("launch_date").alias("launched"))
-    latest = latest_versions(read_table(spark, data_dir, "land_sale"), versions_col=None)
+    # The ranking of versions has these columns first, so they decide the latest name and launch date.
+    ranked = ["row_id", *SALE_ORDER, "latitude", "longitude", "date_award", "launch_date_index"]
+    latest = latest_versions(read_table(spark, data_dir, "land_sale").select(ranked), versions_col=None)
     sales = latest.select("row_id", name_key("land_parcel_name").alias("name_key"), F.unix_date(
         parse_date(F.col("launch_date_index").cast("string"), "%Y%m%d")).alias("launched"))
     return nearest_launch(parcels, sales).select("doc_id", "page_no", "land_parcel_name", "row_id", "launch_gap_days", "candidates")

@@ -68,6 +68,21 @@ def test_sales_without_a_parcel_are_not_joined(spark):
     assert sum("Join " in line for line in plan.splitlines()) == 1  # names sold but not tendered stay out of it
 
 
+def test_sale_match_reads_only_what_ranks_the_versions(spark, tmp_path):
+    # Made-up versions of one sale that differ in dates and price only; the later dates rank higher.
+    versions = spark.range(6).selectExpr(
+        "1L row_id", "'Sea Link' land_parcel_name", "1.3D latitude", "if(id = 0, null, 103.8D) longitude",
+        "if(id < 3, null, '01/02/2020') date_award", "int(20200101 + id % 5) launch_date_index", "100D - id successful_price",
+        "'a.csv' source_file", "timestamp_ntz'2020-03-01' ingested_at")
+    versions.union(versions).write.parquet(str(tmp_path / "land_sale.parquet"))
+    spark.sql("SELECT 7L doc_id, 1 page_no, 'LAND PARCEL AT SEA LINK \\nDATE OF LAUNCH : 1 January 2020 DATE' text, "
+              "timestamp_ntz'2020-03-01' extracted_at").write.parquet(str(tmp_path / "tender_page.parquet"))
+    found = tenders.tender_sale_match(spark, str(tmp_path))
+    assert [tuple(r) for r in found.collect()] == [(7, 1, "Sea Link", 1, 4.0, 1)]
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "launch_date_index" in plan and "successful_price" not in plan
+
+
 @pytest.mark.parametrize("folder", FOLDERS)
 def test_parcels_of_tenders_have_one_row_each(spark, folder):
     parcels = tenders.page_summary(spark, folder).where("parcel_name is not null").select("doc_id", "page_no", "parcel_name")
