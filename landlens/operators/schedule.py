Tender sale records: search for fields only on pages with a label

Symptom: tender_sale_records spent most of its time on pages that describe no parcel.
Evidence: On 0.02 GB of input one stage took 33 of 39 task seconds. Its filter on the extracted fields runs before repeated pages are removed and works out every field, and the cleaned page text, several times a page.
Fix: One search for the labels of all fields comes first, and pages without any are dropped there.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 722 -> 332 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 48 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3146 -> 839 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 134 -> 28 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 744 -> 328 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 48 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -10,7 +10,7 @@ from landlens.functions.categories import land_use_regroup
 from landlens.functions.text import extract_numbers, slug_id, strip_whitespace
 from landlens.operators.records import align_columns, balance_metrics
 from landlens.operators.tables import TABLE_KEYS, merge_split_rows
-from landlens.operators.tender import SUMMARY_FIELDS, tender_summary
+from landlens.operators.tender import SUMMARY_FIELDS, has_field_label, tender_summary
 
 #: Header names of a schedule and the column that each gives.
 HEADERS = {"item": "item", "description": "description", "area (sqm)": "area_sqm", "gfa (sqm)": "gfa_sqm",
@@ -57,7 +57,9 @@ def tender_sale_records(pages: DataFrame, schema: T.StructType) -> DataFrame:
     area complete each other. Tenders state neither coordinates nor an award, so both ids are the slug of
     the parcel's name, and what only an award decides is NULL. Works page by page.
     """
-    found = tender_summary(pages).where(F.coalesce(*[F.col(c).cast("string") for c in SUMMARY_FIELDS]).isNotNull())
+    # Spark works out every field several times in the second filter, so pages without a label leave before it.
+    labelled = pages.where(has_field_label("text"))
+    found = tender_summary(labelled).where(F.coalesce(*[F.col(c).cast("string") for c in SUMMARY_FIELDS]).isNotNull())
     slug = slug_id("parcel_name")
     records = balance_metrics(found).select(
         "doc_id", "page_no", slug.alias("sg_gls_id"), slug.alias("land_parcel_id"),

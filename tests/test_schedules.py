@@ -9,7 +9,7 @@ import pandas as pd
 import pytest
 
 import brute as B
-from landlens.operators.schedule import schedule_items, with_header
+from landlens.operators.schedule import schedule_items, tender_sale_records, with_header
 from landlens.operators.tables import TABLE_KEYS
 from landlens.plans import tenders
 from landlens.sinks.markup import read_markup, write_markup
@@ -72,6 +72,21 @@ ODD = ["a|b", "\\", "\\|", "*x* _y_ `z`", "<br>", "&#124; &amp;", "l1\nl2\r\nl3\
        "www.example.com a@b.example", "</td><td>", "| --- |", "[a](b)", "\x0b x \x0c", "é \u0085"]
 
 
+def test_only_pages_with_a_label_are_searched_for_fields(spark):
+    # Made-up pages: labels and values over line breaks, a label without a value, none at all, and a repeated page.
+    texts = ["LAND PARCEL AT SEA LINK \n", "DATE OF\nLAUNCH : 1 May\n 2008 DATE", "gross floor  area:1,2\n00 sqm", "GPR : 2.1",
+             "SITE AREA : none M GPR : x", "to be announced: M", "", None, " \n\u3000", "GPR : 2.1"]
+    pages = spark.createDataFrame([(i, 1, t) for i, t in enumerate(texts)] + [(3, 1, "GPR : 2.1")], "doc_id long, page_no int, text string")
+    schema = spark.createDataFrame([], "land_parcel_name string, gpr double, gfa_sqm double").schema
+    found = tender_sale_records(pages, schema)
+    assert sorted(map(tuple, found.collect()), key=lambda r: r[0]) == [
+        (0, 1, "Sea Link", None, None), (1, 1, None, None, None), (2, 1, None, None, 1200.0), (3, 1, None, 2.1, None),
+        (3, 1, None, 2.1, None), (9, 1, None, 2.1, None)]
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    fields = plan[plan.index("Filter "):]
+    assert -1 < fields.find("RLIKE(coalesce(text") < fields.find("regexp_extract_all")
+
+
 @pytest.mark.parametrize("fmt", ["html", "markdown"])
 def test_every_cell_comes_back_from_markup(spark, tmp_dir, fmt):
     rows = [(1, 1, 0, i, [c, "x"][:1 + i % 2]) for i, c in enumerate(ODD)] + [(1, 1, 1, 0, []), (1, 2, 0, 3, ODD), (1, 2, 0, 4, [])]
