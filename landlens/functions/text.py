Trim white space without a pattern

Symptom: tender_sale_records still spent most of its time on cleaning the text of pages.
Evidence: Timed one by one on 18,174 pages, trimming took 2.1 s of the 3.1 s for cleaning; its pattern is tried at every space of a text. Spark's own trim took 0.3 s.
Fix: White space is trimmed with Spark's trim and the same characters, and single spaces are no longer replaced by themselves. All columns that are trimmed this way gain from it.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 722 -> 332 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 48 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 3146 -> 839 s, shuffle 0.34 -> 0.34 GB, spill 0.00 -> 0.00 GB, read 1.04 -> 1.04 GB, longest task 134 -> 28 s, peak JVM execution memory of a task 68 -> 68 MB; with hot keys, at 1 GB of input CPU 744 -> 328 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.17 -> 0.17 GB, longest task 48 -> 13 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 # Characters Python's str.isspace() treats as whitespace, as a Java regex class.
 WHITESPACE = r"[\t\n\x0b\x0c\r\x1c-\x20\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]"
+# The same characters one by one.
+SPACES = ("\t\n\x0b\x0c\r\x1c\x1d\x1e\x1f \x85\xa0\u1680" + "".join(map(chr, range(0x2000, 0x200B)))
+          + "\u2028\u2029\u202f\u205f\u3000")
 
 # A whole text that reads as one decimal number: optional sign, ASCII digits with an
 # optional point, optional exponent, surrounding whitespace allowed.
@@ -23,7 +26,7 @@ def _col(c) -> Column:
 
 def strip_whitespace(c) -> Column:
     """Remove whitespace (Unicode, tabs and newlines included) from both ends."""
-    return F.regexp_replace(_col(c), f"^{WHITESPACE}+|{WHITESPACE}+$", "")
+    return F.btrim(_col(c), F.lit(SPACES))
 
 
 def reduce_space(c) -> Column:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from landlens.functions.categories import land_use_regroup, project_type_regroup
 from landlens.functions.dates import reformat_date, time_diff, time_index, time_index_inferred
 from landlens.functions.text import (double_text, extract_bracketed, extract_numbers, first_number,
-                                     reduce_space, remove_brackets, slug_id, split_gfa_gpr, title_case)
+                                     reduce_space, remove_brackets, slug_id, split_gfa_gpr, strip_whitespace, title_case)
 from landlens.operators.names import station_line_codes, station_line_counts
 from landlens.operators.quality import length_filter, text_case_audit, text_length_findings
 from landlens.operators.records import balance_metrics, derive_ids, parcel_id_col
@@ -237,3 +237,11 @@ def test_first_page_text(spark):
         "doc_id long, page_no int, text string, extracted_at timestamp_ntz")
     got = {r["doc_id"]: r["text"] for r in first_page_text(pages).collect()}
     assert got == {1: "new", 2: "", 3: "b", 4: ""}
+
+
+def test_white_space_is_trimmed_without_a_pattern(spark):
+    spaces = [chr(c) for c in range(0x110000) if chr(c).isspace()]
+    texts = [f"{s}\u200b a{s}b\x00{s}{s}" for s in spaces] + ["".join(spaces), "", "a", "\u00e9\u3000", None]
+    got = spark.createDataFrame([(t,) for t in texts], "t string").select("t", strip_whitespace("t").alias("own"))
+    assert {r["t"]: r["own"] for r in got.collect()} == {t: None if t is None else t.strip() for t in texts}
+    assert "regexp" not in got._jdf.queryExecution().optimizedPlan().toString()  # a pattern tries every space of a long text
